@@ -1,0 +1,8 @@
+"""DuckDB statements of what the simpler jobs return, used as independent checks.
+
+Each constant is the expected result of one job, written against the input
+tables registered as views under their own names.  They share no code with
+the Spark jobs.
+"""
+
+ORACLES: dict[str, str] = {}
