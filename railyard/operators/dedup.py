@@ -138,3 +138,31 @@ def refresh_routes(base: DataFrame, updates: DataFrame) -> DataFrame:
     both = b.unionByName(u).withColumn("_train_key", train_key("train_no"))
     agg = F.max_by(F.struct(*ROUTE_COLUMNS, "origin", "response_id"), F.col("_prio")).alias("_v")
     return both.groupBy("_train_key", *ROUTE_KEY).agg(agg).select("_v.*")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+TRAIN_KEY_SQL = "CASE WHEN regexp_full_match(train_no, '0+') THEN '0' ELSE regexp_replace(train_no, '^0+', '') END"
+
+UNION_SHARDS_SQL = """
+SELECT file_path, line_no, row_number() OVER (ORDER BY file_path, line_no) AS ingest_rank,
+       CAST(nullif(regexp_extract(file_path, 'shard_([0-9]+)_of_([0-9]+)/[^/]*$', 1), '') AS INTEGER) AS shard,
+       CAST(nullif(regexp_extract(file_path, 'shard_([0-9]+)_of_([0-9]+)/[^/]*$', 2), '') AS INTEGER) AS shards
+FROM shard_rows
+"""
+
+MERGED_SQL = f"""
+SELECT * EXCLUDE (k, rn) FROM (
+  SELECT *, {TRAIN_KEY_SQL} AS k,
+         row_number() OVER (PARTITION BY {TRAIN_KEY_SQL}, start_station_id, end_station_id
+                            ORDER BY file_path, line_no) AS rn
+  FROM shard_rows) WHERE rn = 1
+"""
+
+MERGE_ROUTES_SQL = MERGED_SQL
+
+MERGE_SUMMARY_SQL = f"""
+SELECT (SELECT count(DISTINCT file_path) FROM shard_rows) AS n_files,
+       (SELECT count(*) FROM shard_rows) AS n_input_rows,
+       (SELECT count(*) FROM ({MERGED_SQL})) AS n_rows
+"""

@@ -128,3 +128,69 @@ def retry_candidates(scanned: DataFrame, k: int = 3) -> DataFrame:
         .filter((F.col("fail_streak") >= k) & (F.col("n") >= k))
         .select(*PAIR, "fail_streak", "last_ok_ts", "last_source")
     )
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+SCAN_JOURNAL_SQL = """
+SELECT journal_file, line_no,
+       CASE WHEN regexp_full_match(logged_at, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}')
+            THEN try_strptime(logged_at, '%Y-%m-%dT%H:%M:%S') END AS logged_ts,
+       start_id, end_id, rows_written, source
+FROM crawl_journal
+"""
+
+LAST_ATTEMPT_SQL = f"""
+SELECT start_id, end_id, max(logged_ts) AS last_ts, count(*) AS n_lines
+FROM ({SCAN_JOURNAL_SQL}) GROUP BY start_id, end_id
+"""
+
+COMPACT_JOURNAL_SQL = f"""
+WITH s AS ({SCAN_JOURNAL_SQL}),
+o AS (SELECT *, row_number() OVER (PARTITION BY start_id, end_id
+                 ORDER BY logged_ts DESC NULLS LAST, journal_file DESC, line_no DESC) AS rn FROM s)
+SELECT start_id, end_id,
+       max(CASE WHEN rn = 1 THEN logged_ts END) AS last_logged_at,
+       max(CASE WHEN rn = 1 THEN source END) AS last_source,
+       max(CASE WHEN rn = 1 THEN rows_written END) AS last_rows,
+       count(*) AS attempts,
+       count(*) FILTER (WHERE source IN ('net', 'cache-new', 'cache-old')) AS ok_attempts,
+       count(*) FILTER (WHERE source = 'skip-recent') AS skips
+FROM o GROUP BY start_id, end_id
+"""
+
+RUNNING_PROGRESS_SQL = """
+SELECT * FROM (
+  SELECT journal_file,
+         row_number() OVER w AS idx,
+         count(*) OVER w AS done,
+         sum(CASE WHEN contains(source, 'cache') THEN 1 ELSE 0 END) OVER w AS cache,
+         sum(CASE WHEN source = 'net' THEN 1 ELSE 0 END) OVER w AS net,
+         sum(CASE WHEN source = 'timeout' THEN 1 ELSE 0 END) OVER w AS timeout,
+         sum(CASE WHEN source = 'http' THEN 1 ELSE 0 END) OVER w AS http,
+         sum(CASE WHEN source = 'error' THEN 1 ELSE 0 END) OVER w AS err,
+         sum(CASE WHEN source = 'skip-recent' THEN 1 ELSE 0 END) OVER w AS skipped,
+         sum(coalesce(rows_written, 0)) OVER w AS rows
+  FROM crawl_journal
+  WINDOW w AS (PARTITION BY journal_file ORDER BY line_no ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
+WHERE idx % 25 = 0
+"""
+
+CRAWL_THROUGHPUT_SQL = f"""
+SELECT date_trunc('hour', logged_ts) AS hour, source, count(*) AS lines,
+       coalesce(sum(rows_written), 0) AS rows, count(DISTINCT (start_id, end_id)) AS pairs
+FROM ({SCAN_JOURNAL_SQL}) WHERE logged_ts IS NOT NULL GROUP BY ALL
+"""
+
+RETRY_CANDIDATES_SQL = f"""
+WITH s AS (SELECT * FROM ({SCAN_JOURNAL_SQL}) WHERE logged_ts IS NOT NULL AND source <> 'skip-recent'),
+o AS (SELECT *, row_number() OVER (PARTITION BY start_id, end_id
+                 ORDER BY logged_ts DESC, journal_file DESC, line_no DESC) AS rk FROM s),
+a AS (SELECT start_id, end_id, count(*) AS n,
+             min(CASE WHEN source NOT IN ('timeout', 'http', 'error') THEN rk END) AS good_rk,
+             max(CASE WHEN source IN ('net', 'cache-new', 'cache-old') THEN logged_ts END) AS last_ok_ts,
+             max(CASE WHEN rk = 1 THEN source END) AS last_source
+      FROM o GROUP BY start_id, end_id)
+SELECT start_id, end_id, coalesce(good_rk - 1, n) AS fail_streak, last_ok_ts, last_source
+FROM a WHERE coalesce(good_rk - 1, n) >= 3 AND n >= 3
+"""

@@ -156,3 +156,62 @@ def resolve_responses(responses: DataFrame, as_of, lifetime_days: float = 14, of
     return resolved_responses(responses, as_of, lifetime_days, offline).select(
         *PAIR, "response_id", "tier", "reason"
     )
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_STATUS_SQL = """CASE WHEN from_cache THEN 'ok' WHEN timed_out THEN 'timeout' WHEN code IS NULL THEN 'error'
+            WHEN code >= 400 THEN 'http' ELSE 'ok' END"""
+
+CLASSIFY_OUTCOMES_SQL = f"""
+SELECT response_id, start_id, end_id, status,
+       CASE WHEN status = 'ok' THEN
+            CASE WHEN tier >= 2 THEN 'cache-old' WHEN tier = 1 OR from_cache THEN 'cache-new' ELSE 'net' END
+       END AS source,
+       status = 'ok' AS parse
+FROM (SELECT *, {_STATUS_SQL} AS status FROM route_responses)
+"""
+
+_CANDIDATES_SQL = f"""
+r AS (SELECT *, {_STATUS_SQL} AS status FROM route_responses
+      WHERE fetched_at <= TIMESTAMPTZ '{{as_of}}+00'),
+a AS (SELECT start_id, end_id, response_id, fetched_at, tier FROM (
+        SELECT *, row_number() OVER (PARTITION BY start_id, end_id ORDER BY fetched_at DESC, response_id DESC) rn
+        FROM r WHERE tier = 1) WHERE rn = 1),
+l AS (SELECT start_id, end_id, response_id, status, tier FROM (
+        SELECT *, row_number() OVER (PARTITION BY start_id, end_id ORDER BY fetched_at DESC, response_id DESC) rn
+        FROM r WHERE tier = 0) WHERE rn = 1),
+fos AS (
+  SELECT p.start_id, p.end_id,
+    CASE WHEN a.response_id IS NOT NULL AND TIMESTAMPTZ '{{as_of}}+00' - a.fetched_at < INTERVAL 14 DAY THEN a.response_id
+         WHEN l.response_id IS NOT NULL AND l.status = 'ok' THEN l.response_id
+         WHEN a.response_id IS NOT NULL THEN a.response_id
+         ELSE l.response_id END AS response_id,
+    CASE WHEN a.response_id IS NOT NULL AND TIMESTAMPTZ '{{as_of}}+00' - a.fetched_at < INTERVAL 14 DAY THEN a.tier
+         WHEN l.response_id IS NOT NULL AND l.status = 'ok' THEN l.tier
+         WHEN a.response_id IS NOT NULL THEN a.tier
+         ELSE l.tier END AS tier,
+    CASE WHEN a.response_id IS NOT NULL AND TIMESTAMPTZ '{{as_of}}+00' - a.fetched_at < INTERVAL 14 DAY THEN 'fresh'
+         WHEN l.response_id IS NOT NULL AND l.status = 'ok' THEN 'live'
+         WHEN a.response_id IS NOT NULL THEN 'stale'
+         WHEN l.response_id IS NOT NULL THEN 'failed'
+         ELSE 'miss' END AS reason
+  FROM (SELECT DISTINCT start_id, end_id FROM r WHERE tier IN (0, 1)) p
+  LEFT JOIN a USING (start_id, end_id) LEFT JOIN l USING (start_id, end_id))
+"""
+
+FRESH_OR_STALE_SQL = ("WITH " + _CANDIDATES_SQL + """
+SELECT start_id, end_id, response_id, reason FROM fos
+""").replace("{as_of}", "2026-07-01 00:00:00")
+
+RESOLVE_RESPONSES_SQL = ("WITH " + _CANDIDATES_SQL + """,
+o AS (SELECT start_id, end_id, response_id, tier FROM (
+        SELECT *, row_number() OVER (PARTITION BY start_id, end_id ORDER BY tier, fetched_at DESC, response_id DESC) rn
+        FROM r WHERE tier BETWEEN 2 AND 5 AND code < 400) WHERE rn = 1)
+SELECT p.start_id, p.end_id,
+       coalesce(o.response_id, f.response_id) AS response_id,
+       CASE WHEN o.response_id IS NOT NULL THEN o.tier ELSE f.tier END AS tier,
+       CASE WHEN o.response_id IS NOT NULL THEN 'old' ELSE coalesce(f.reason, 'miss') END AS reason
+FROM (SELECT DISTINCT start_id, end_id FROM r) p
+LEFT JOIN o USING (start_id, end_id) LEFT JOIN fos f USING (start_id, end_id)
+""").replace("{as_of}", "2026-07-01 00:00:00")

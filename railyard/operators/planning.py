@@ -117,3 +117,45 @@ def plan_requests(stations: DataFrame, scanned_journal: DataFrame, shards: int,
         "pair_idx", "shard_pos", "start_id", "end_id", "start_name", "end_name",
         request_url(F.col("start_id"), F.col("end_id")).alias("url"),
     )
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_RANKS_SQL = """ranks AS (SELECT station_id, row_number() OVER (ORDER BY min(station_pos), station_id) - 1 AS rk
+                  FROM station_list GROUP BY station_id),
+n AS (SELECT count(*) AS n FROM ranks),
+numbered AS (SELECT a.station_id AS start_id, b.station_id AS end_id,
+                    a.rk * (n.n - 1) + b.rk - CASE WHEN b.rk > a.rk THEN 1 ELSE 0 END AS pair_idx
+             FROM ranks a, ranks b, n WHERE a.station_id <> b.station_id)"""
+
+STATION_PAIRS_SQL = """
+SELECT a.station_id AS start_id, b.station_id AS end_id
+FROM (SELECT DISTINCT station_id FROM station_list) a, (SELECT DISTINCT station_id FROM station_list) b
+WHERE a.station_id <> b.station_id
+"""
+
+NUMBER_PAIRS_SQL = f"""
+WITH {_RANKS_SQL}
+SELECT start_id, end_id, pair_idx, pair_idx % 16 AS shard, pair_idx // 16 + 1 AS shard_pos FROM numbered
+"""
+
+ASSIGN_SHARDS_SQL = f"""
+WITH {_RANKS_SQL}
+SELECT start_id, end_id, pair_idx, pair_idx % 16 AS shard FROM numbered
+"""
+
+PLAN_REQUESTS_SQL = f"""
+WITH {_RANKS_SQL},
+scan AS (SELECT start_id, end_id,
+                CASE WHEN regexp_full_match(logged_at, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
+                     THEN try_strptime(logged_at, '%Y-%m-%dT%H:%M:%S') END AS ts FROM crawl_journal),
+recent AS (SELECT start_id, end_id FROM scan GROUP BY start_id, end_id
+           HAVING max(ts) > TIMESTAMP '2026-07-01 00:00:00' - INTERVAL 7 DAY),
+names AS (SELECT station_id, arg_max(station_name, station_pos) AS name FROM station_list GROUP BY station_id)
+SELECT p.pair_idx, p.pair_idx + 1 AS shard_pos, p.start_id, p.end_id, s.name AS start_name, e.name AS end_name,
+       '{SEARCH_URL}?' || '{"&".join(f"{k}={v}" for k, v in SEARCH_PARAMS)}'
+       || '&searchCriteria.startStationID=' || p.start_id || '&searchCriteria.endStationID=' || p.end_id AS url
+FROM numbered p
+LEFT JOIN names s ON s.station_id = p.start_id LEFT JOIN names e ON e.station_id = p.end_id
+WHERE NOT EXISTS (SELECT 1 FROM recent r WHERE r.start_id = p.start_id AND r.end_id = p.end_id)
+"""

@@ -100,3 +100,14 @@ def station_renames(forms: DataFrame, stations: DataFrame) -> DataFrame:
         "page_id", "fetched_at", "station_id", change.alias("change"),
         F.get(F.col("old_names"), 0).alias("old_name"), F.get(F.col("names"), 0).alias("new_name"),
     ).filter(F.col("change").isNotNull())
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+NORMALIZE_TEXT_SQL = r"""
+SELECT station_id, station_pos, station_name,
+       trim(regexp_replace(coalesce(station_name, ''),
+            '[\t\n\x{0B}\f\r \x{1C}-\x{1F}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+',
+            ' ', 'g')) AS name_norm
+FROM station_list
+"""
