@@ -17,6 +17,7 @@ from railyard.functions.html import decode_refs, strip_markup
 from railyard.functions.text import collapse_ws, train_key
 from railyard.operators.outcomes import with_outcome
 from railyard.schemas import ROUTE_COLUMNS
+from railyard.session import spread_over_cores
 
 # Train marker: 'Train No:' in any case, optional white space, digits.
 MARKER = r"(?i)Train No:\s*([0-9]+)"
@@ -32,9 +33,14 @@ ENDS_AT_RX = r"(?is)Train ends at\s+([A-Z \-()/&.]+?)\s+at\s+([0-9]{2}:[0-9]{2}:
 # cannot hold ':' so a time never becomes part of it.
 _NAME = r"([A-Za-z][A-Za-z0-9 \-()'/&.]*?)"
 _TIME = r"([0-9]{2}:[0-9]{2}:[0-9]{2})"
-ROW_RX = (
-    rf"(?is){_NAME}\s+{_TIME}\s+{_TIME}\s+{_NAME}\s+{_TIME}\s+{_NAME}\s+{_TIME}\s+(.+)$"
-)
+_ROW_BODY = rf"{_NAME}\s+{_TIME}\s+{_TIME}\s+{_NAME}\s+{_TIME}\s+{_NAME}\s+{_TIME}\s+(.+)$"
+ROW_RX = rf"(?is){_ROW_BODY}"
+# The same leftmost match, found in one pass: a match never starts right after
+# a letter (starting one character earlier would match too), so only word
+# starts are tried; the whole head is rewritten into the eight groups joined by
+# NUL, a character visible page text does not hold.
+_ROW_PACKED_RX = rf"(?is)^.*?(?<![A-Za-z]){_ROW_BODY}"
+_ROW_PACKED_TO = "\u0000" + "\u0000".join(f"${i}" for i in range(1, 9))
 
 # Train types, matched in any case without word boundaries.
 TRAIN_TYPES = ["EXPRESS TRAIN", "LOCAL TRAINS", "INTERCITY", "MIXED", "COMMUTER", "SPECIAL"]
@@ -81,6 +87,7 @@ def with_page_text(df: DataFrame, body: str = "body", out: str = "text") -> Data
     The markup is stripped in its own projection so the (costly) stripped text
     is computed once and shared by the native and the Python decoding paths.
     """
+    df = spread_over_cores(df)
     df = df.withColumn("_stripped", strip_markup(decode_body(body))).drop(body)
     return df.withColumn(out, collapse_ws(decode_refs(F.col("_stripped")))).drop("_stripped")
 
@@ -152,10 +159,11 @@ def explode_mentions(pages: DataFrame, *keep: str) -> DataFrame:
 
 def tail_fields(tail: Column) -> list[Column]:
     classes = _extract(tail, CLASSES_RX, 1)
+    ends = F.regexp_substr(tail, F.lit(ENDS_AT_RX))
     return [
         F.replace(collapse_ws(classes), F.lit(" ,"), F.lit(",")).alias("available_classes"),
-        collapse_ws(_extract(tail, ENDS_AT_RX, 1)).alias("train_ends_at"),
-        _extract(tail, ENDS_AT_RX, 2).alias("train_ends_time"),
+        collapse_ws(_extract(ends, ENDS_AT_RX, 1)).alias("train_ends_at"),
+        _extract(ends, ENDS_AT_RX, 2).alias("train_ends_time"),
     ]
 
 
@@ -173,10 +181,26 @@ def _same_name_suffix(n1: Column, start_name: Column) -> Column:
     return start_name.isNotNull() & (F.length(b) > 0) & F.endswith(a, b)
 
 
+def packed_row(head: Column) -> Column:
+    """Groups of the leftmost timetable row of ``head`` as an array, null when none matches.
+
+    A head holding NUL itself takes the plain per-group route.
+    """
+    packed = F.split(F.regexp_replace(head, _ROW_PACKED_RX, _ROW_PACKED_TO), "\u0000", -1)
+    plain = F.array(*[F.regexp_extract(head, ROW_RX, i) for i in range(1, 9)])
+    fast = F.when(F.size(packed) == 9, F.slice(packed, 2, 8))
+    slow = F.when(head.rlike(ROW_RX), F.array(F.lit(""), *[plain[i] for i in range(8)]))
+    return F.when(head.contains("\u0000"), F.slice(slow, 2, 8)).otherwise(fast)
+
+
 def row_fields(head: Column, start_name: Column) -> list[Column]:
-    """Fields of the leftmost timetable row in ``head``; all null when none matches."""
-    g = {i: _extract(head, ROW_RX, i) for i in range(1, 9)}
-    matched = head.rlike(ROW_RX)
+    """Fields of the leftmost timetable row in ``head``; all null when none matches.
+
+    ``head`` must be a column reference (the packed groups are projected once).
+    """
+    row = F.col("_row")
+    matched = row.isNotNull()
+    g = {i: F.get(row, i - 1) for i in range(1, 9)}
     n1 = g[1]
     your = F.when(_same_name_suffix(n1, start_name), start_name).otherwise(n1)
     return [
@@ -248,7 +272,8 @@ def route_mentions(responses: DataFrame, stations: DataFrame, *keep: str) -> Dat
     fare_names = [n for _, n in FARE_CLASSES] + ["total_distance_km"]
     m = explode_mentions(pages, "start_id", "end_id", *keep, *fare_names)
     m = with_pair_names(m, stations)
-    m = m.select("*", *tail_fields(F.col("tail")), *row_fields(F.col("head"), F.col("start_station_name")))
+    m = m.withColumn("_row", packed_row(F.col("head")))
+    m = m.select("*", *tail_fields(F.col("tail")), *row_fields(F.col("head"), F.col("start_station_name"))).drop("_row")
     m = m.select("*", *type_fields(F.col("rest")))
     m = m.select("*", *frequency_fields(F.col("rest_wo_type")))
     return m.withColumn("train_pos", F.col("train_pos").cast("int")).drop("head", "tail")

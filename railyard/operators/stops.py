@@ -15,6 +15,7 @@ from railyard.functions.text import collapse_ws
 from railyard.operators.extract import decode_body, usable_result_flag, with_page_text
 from railyard.operators.outcomes import as_timestamp, with_outcome
 from railyard.schemas import STOP_LIST
+from railyard.session import spread_over_cores
 
 STOP_FIELDS = ["stop_seq", "arrival", "departure", "station"]
 
@@ -36,7 +37,7 @@ def distinct_pages(details: DataFrame) -> DataFrame:
 
 def parsed_details(details: DataFrame) -> DataFrame:
     """One row per distinct capture with its first table's rows and usability."""
-    d = distinct_pages(details)
+    d = spread_over_cores(distinct_pages(details))
     return d.select("page_id", "url", "fetched_at", table_udf("html").alias("t")).select(
         "page_id", "url", "fetched_at", F.col("t.usable").alias("usable"), F.col("t.rows").alias("rows")
     )

@@ -13,6 +13,7 @@ from railyard.operators import stops as S
 from railyard.operators.extract import usable_result_flag, with_page_text
 from railyard.operators.outcomes import as_timestamp, with_outcome
 from railyard.schemas import STOP_LIST
+from railyard.session import cut_lineage
 
 
 def chosen_result_pages(responses: DataFrame, routes: DataFrame, as_of) -> DataFrame:
@@ -28,12 +29,15 @@ def chosen_result_pages(responses: DataFrame, routes: DataFrame, as_of) -> DataF
 
 def build_stops(routes: DataFrame, responses: DataFrame, details: DataFrame, as_of) -> DataFrame:
     """Per train: the stop list of its last non-empty capture by (route_pos, card_pos)."""
-    chosen = chosen_result_pages(responses, routes, as_of)
+    # Small intermediates (one row per listed pair, per card, per linked page)
+    # are written to the checkpoint folder once instead of being recomputed
+    # for each of their uses.
+    chosen = cut_lineage(chosen_result_pages(responses, routes, as_of))
     pages = S.card_pages(responses.join(chosen.select("response_id"), "response_id", "left_semi"))
     cards = S.train_cards(pages.drop("start_id", "end_id", "fetched_at"))
-    cards = cards.withColumn("link", S.resolve_url(F.col("url"), F.col("href")))
+    cards = cut_lineage(cards.withColumn("link", S.resolve_url(F.col("url"), F.col("href"))))
     linked_urls = cards.select(F.col("link").alias("url")).filter(F.col("url").isNotNull()).distinct()
-    parsed = S.parsed_details(details.join(linked_urls, "url", "left_semi"))
+    parsed = cut_lineage(S.parsed_details(details.join(linked_urls, "url", "left_semi")))
     caps = S.capture_by_url(parsed, as_of, usable_only=True)
     lists = S.stop_arrays(parsed).select("page_id", "stops")
     per_card = (

@@ -33,3 +33,45 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` to reliable storage so later iterations start from it."""
     ensure_context_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def spread_over_cores(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over all cores when its scan yields fewer splits than cores.
+
+    Page parsing is CPU-bound per row.  A large archive already arrives in
+    thousands of splits and is left alone (no shuffle); a small one, such as
+    a single file with one or two row groups, would otherwise run on one or
+    two cores.
+    """
+    if df.isStreaming:
+        return df
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if estimated_splits(df) < cores:
+        return df.repartition(cores)
+    return df
+
+
+def estimated_splits(df: DataFrame) -> int:
+    """Scan splits of ``df``'s input files, estimated from their sizes (nothing is executed)."""
+    spark = df.sparkSession
+    files = df.inputFiles()
+    if not files:
+        return 0
+    max_bytes = _parse_bytes(spark.conf.get("spark.sql.files.maxPartitionBytes", "128m"))
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    splits = 0
+    for f in files:
+        path = jvm.org.apache.hadoop.fs.Path(f)
+        size = path.getFileSystem(conf).getFileStatus(path).getLen()
+        splits += max(1, -(-size // max_bytes))
+    return splits
+
+
+def _parse_bytes(text: str) -> int:
+    text = str(text).strip().lower().rstrip("b")
+    units = {"k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40}
+    if text and text[-1] in units:
+        return int(float(text[:-1]) * units[text[-1]])
+    return int(text)
