@@ -30,9 +30,16 @@ def work_dir(spark: SparkSession, name: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` to reliable storage so later iterations start from it."""
-    ensure_context_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Materialise ``df`` as a table in the shared checkpoint folder and read it back.
+
+    Later steps start from the written files, so a lost executor never replays
+    the plan that produced them.  Writing a table computes the plan once (an
+    unpersisted reliable checkpoint would compute it twice).
+    """
+    spark = df.sparkSession
+    path = os.path.join(checkpoint_root(spark), "railyard", "tables", uuid.uuid4().hex)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def spread_over_cores(df: DataFrame) -> DataFrame:
@@ -75,3 +82,13 @@ def _parse_bytes(text: str) -> int:
     if text and text[-1] in units:
         return int(float(text[:-1]) * units[text[-1]])
     return int(text)
+
+
+def broadcast_if_bounded(df: DataFrame, max_rows: int = 2_000_000) -> DataFrame:
+    """Hint a broadcast only after counting the (already materialised, small) table.
+
+    Above ``max_rows`` the table is returned as is and Spark shuffle-joins it.
+    """
+    from pyspark.sql import functions as F
+
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
