@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import DataFrame, functions as F
 
 from railyard.functions.text import train_key
 from railyard.schemas import ROUTE_COLUMNS
@@ -63,21 +63,17 @@ def with_shard_tag(rows: DataFrame) -> DataFrame:
     return rows.withColumn("shard", part(1)).withColumn("shards", part(2))
 
 
-def ingest_rank(rows: DataFrame) -> DataFrame:
+def ingest_rank(rows: DataFrame, lines_per_bucket: int = 10_000) -> DataFrame:
     """1-based rank of every row by (file_path, line_no) without a global sort.
 
-    Each file's lines are ranked in a window partitioned by file; files get an
-    offset from a running count over the per-file totals, a table with one row
-    per file.
+    Rows are ranked inside buckets of ``lines_per_bucket`` lines of a file;
+    each bucket adds the row count of all buckets before it, taken from the
+    small table of one row per bucket.  A large file is spread over many tasks.
     """
-    per_file = rows.groupBy("file_path").agg(F.count(F.lit(1)).alias("_n"))
-    w_files = Window.orderBy("file_path").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_file.select("file_path", F.coalesce(F.sum("_n").over(w_files), F.lit(0)).alias("_off"))
-    w_lines = Window.partitionBy("file_path").orderBy("line_no")
-    ranked = rows.withColumn("_r", F.row_number().over(w_lines))
-    return ranked.join(offsets, "file_path").withColumn(
-        "ingest_rank", (F.col("_off") + F.col("_r")).cast("long")
-    ).drop("_off", "_r")
+    from railyard.operators.ordered import running_totals
+
+    bucket = F.struct("file_path", F.floor(F.col("line_no") / lines_per_bucket).alias("b"))
+    return running_totals(rows, [], ["file_path", "line_no"], bucket, {}, position="ingest_rank")
 
 
 def union_shards(shard_rows: DataFrame) -> DataFrame:

@@ -75,17 +75,20 @@ def _counters(prefix_window=None):
     return defs
 
 
-def running_progress(journal: DataFrame, every: int = 25) -> DataFrame:
+def running_progress(journal: DataFrame, every: int = 25, lines_per_bucket: int = 10_000) -> DataFrame:
     """Cumulative counters of each journal file at every ``every``-th line.
 
-    A window partitioned by file and ordered by line number; files are many,
-    so the window is spread over tasks.
+    Running sums are taken per bucket of lines and carried across buckets,
+    so a large journal file is spread over many tasks.
     """
-    w = Window.partitionBy("journal_file").orderBy("line_no")
-    cum = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cols = [F.sum(expr).over(cum).cast("long").alias(name) for name, expr in _counters()]
-    df = journal.select("journal_file", F.row_number().over(w).cast("long").alias("idx"), *cols)
-    return df.filter(F.col("idx") % every == 0)
+    from railyard.operators.ordered import running_totals
+
+    sums = {name: expr for name, expr in _counters()}
+    bucket = F.floor(F.col("line_no") / lines_per_bucket)
+    df = running_totals(journal, ["journal_file"], ["line_no"], bucket, sums, position="idx")
+    return df.filter(F.col("idx") % every == 0).select(
+        "journal_file", "idx", *[F.col(n).cast("long").alias(n) for n in sums]
+    )
 
 
 def crawl_throughput(scanned: DataFrame) -> DataFrame:

@@ -37,9 +37,12 @@ def station_pairs(stations: DataFrame) -> DataFrame:
 
 
 def _pairs_of(a: DataFrame, b: DataFrame) -> DataFrame:
-    # A theta join (start != end) of the station list with itself; the right
-    # side is the bounded station dimension and is broadcast.
-    return a.join(F.broadcast(b), F.col("start_id") != F.col("end_id"), "inner")
+    # A theta join (start != end) of the station list with itself: the pair
+    # space is the feature.  The right side is the bounded station dimension
+    # and is broadcast; the left side is spread first so the n(n-1) output
+    # rows are produced by all tasks, not one.
+    spread = a.repartition(a.sparkSession.sparkContext.defaultParallelism)
+    return spread.join(F.broadcast(b), F.col("start_id") != F.col("end_id"), "inner")
 
 
 def number_pairs(stations: DataFrame, shards: int = 1) -> DataFrame:

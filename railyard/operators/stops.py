@@ -36,11 +36,16 @@ def distinct_pages(details: DataFrame) -> DataFrame:
 
 
 def parsed_details(details: DataFrame) -> DataFrame:
-    """One row per distinct capture with its first table's rows and usability."""
-    d = spread_over_cores(distinct_pages(details))
-    return d.select("page_id", "url", "fetched_at", table_udf("html").alias("t")).select(
+    """One row per distinct capture with its first table's rows and usability.
+
+    Repeated captures are identical rows, so they are dropped after the parse:
+    the shuffle by page_id then moves the extracted rows, not the raw HTML.
+    """
+    d = spread_over_cores(details)
+    parsed = d.select("page_id", "url", "fetched_at", table_udf("html").alias("t")).select(
         "page_id", "url", "fetched_at", F.col("t.usable").alias("usable"), F.col("t.rows").alias("rows")
     )
+    return distinct_pages(parsed)
 
 
 def table_rows(parsed: DataFrame) -> DataFrame:

@@ -25,6 +25,7 @@ from railyard.functions.text import format_journal_time
 from railyard.operators.extract import route_columns, route_mentions
 from railyard.operators.outcomes import PAIR, as_timestamp, resolved_responses
 from railyard.operators.planning import due_pairs
+from railyard.session import broadcast_if_bounded, cut_lineage
 
 
 @dataclass
@@ -47,8 +48,11 @@ def route_run(responses: DataFrame, stations: DataFrame, scanned_journal: DataFr
     )
     considered = fetched.select(*pairs.columns, "response_id", "status", "source").unionByName(skipped)
 
-    chosen = fetched.filter(F.col("status") == "ok").select("response_id", "pair_idx", "shard")
-    pages = responses.join(chosen, "response_id", "left_semi")
+    # One chosen page per pair: bounded by the pair space, so after a size check
+    # it is broadcast into the body scan and no page body is shuffled.
+    chosen = cut_lineage(fetched.filter(F.col("status") == "ok").select("response_id", "pair_idx", "shard"))
+    chosen = broadcast_if_bounded(chosen)
+    pages = responses.join(chosen.select("response_id"), "response_id", "left_semi")
     m = route_mentions(pages, stations).join(chosen, "response_id")
     routes = m.filter(F.col("first_of_key")).select(*route_columns(m), "pair_idx", "train_pos", "shard")
     return RouteRun(pairs=pairs, considered=considered, mentions=m, routes=routes)

@@ -13,7 +13,7 @@ from railyard.operators import stops as S
 from railyard.operators.extract import usable_result_flag, with_page_text
 from railyard.operators.outcomes import as_timestamp, with_outcome
 from railyard.schemas import STOP_LIST
-from railyard.session import cut_lineage
+from railyard.session import broadcast_if_bounded, cut_lineage
 
 
 def chosen_result_pages(responses: DataFrame, routes: DataFrame, as_of) -> DataFrame:
@@ -33,7 +33,7 @@ def build_stops(routes: DataFrame, responses: DataFrame, details: DataFrame, as_
     # are written to the checkpoint folder once instead of being recomputed
     # for each of their uses.
     chosen = cut_lineage(chosen_result_pages(responses, routes, as_of))
-    pages = S.card_pages(responses.join(chosen.select("response_id"), "response_id", "left_semi"))
+    pages = S.card_pages(responses.join(broadcast_if_bounded(chosen.select("response_id")), "response_id", "left_semi"))
     cards = S.train_cards(pages.drop("start_id", "end_id", "fetched_at"))
     cards = cut_lineage(cards.withColumn("link", S.resolve_url(F.col("url"), F.col("href"))))
     linked_urls = cards.select(F.col("link").alias("url")).filter(F.col("url").isNotNull()).distinct()

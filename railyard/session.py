@@ -65,6 +65,10 @@ def estimated_splits(df: DataFrame) -> int:
     files = df.inputFiles()
     if not files:
         return 0
+    cores = spark.sparkContext.defaultParallelism
+    if len(files) >= cores:
+        # Every file is at least one split: enough, without asking for sizes.
+        return len(files)
     max_bytes = _parse_bytes(spark.conf.get("spark.sql.files.maxPartitionBytes", "128m"))
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
