@@ -96,3 +96,28 @@ def broadcast_if_bounded(df: DataFrame, max_rows: int = 2_000_000) -> DataFrame:
     from pyspark.sql import functions as F
 
     return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+
+
+def add_to_workers(spark: SparkSession) -> None:
+    """Ship this package to the Python workers (``addPyFile`` of a zip), once per context.
+
+    Jobs with Arrow UDFs need the package importable on executors; a cluster
+    deployment would pass the same zip with ``--py-files``.
+    """
+    import tempfile
+    import zipfile
+
+    sc = spark.sparkContext
+    if getattr(sc, "_railyard_shipped", False):
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    fd, path = tempfile.mkstemp(prefix="railyard-", suffix=".zip")
+    os.close(fd)
+    with zipfile.ZipFile(path, "w", zipfile.ZIP_DEFLATED) as z:
+        for folder, _, files in os.walk(pkg_dir):
+            for f in files:
+                if f.endswith(".py"):
+                    full = os.path.join(folder, f)
+                    z.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    sc.addPyFile(path)
+    sc._railyard_shipped = True
