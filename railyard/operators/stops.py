@@ -126,13 +126,19 @@ def usable_pages(responses: DataFrame, parsed_detail: DataFrame) -> DataFrame:
     return r.unionByName(d)
 
 
-def card_pages(responses: DataFrame) -> DataFrame:
-    """Ok, usable result pages with their decoded HTML (input of the card parse)."""
+def card_pages(responses: DataFrame, check_usable: bool = True) -> DataFrame:
+    """Ok, usable result pages with their decoded HTML (input of the card parse).
+
+    ``check_usable=False`` is for pages already chosen as usable.
+    """
     r = with_outcome(responses).filter(F.col("parse") & F.col("body").isNotNull())
-    r = r.select("response_id", "url", "start_id", "end_id", "fetched_at", "body",
-                 decode_body("body").alias("html"))
-    r = with_page_text(r)
-    return r.filter(usable_result_flag(F.col("text"))).drop("text")
+    r = r.select("response_id", "url", "start_id", "end_id", "fetched_at", "body")
+    if not check_usable:
+        return r.select("*", decode_body("body").alias("html")).drop("body")
+    r = with_page_text(r.withColumn("_b", F.col("body")), body="_b")
+    return r.filter(usable_result_flag(F.col("text"))).select(
+        "response_id", "url", "start_id", "end_id", "fetched_at", decode_body("body").alias("html")
+    )
 
 
 def train_cards(pages: DataFrame) -> DataFrame:

@@ -22,9 +22,12 @@ def chosen_result_pages(responses: DataFrame, routes: DataFrame, as_of) -> DataF
     r = with_outcome(responses.join(pairs, ["start_id", "end_id"], "left_semi"))
     r = r.filter(F.col("parse") & F.col("body").isNotNull() & (F.col("fetched_at") <= as_timestamp(as_of)))
     r = with_page_text(r.select("response_id", "start_id", "end_id", "fetched_at", "body"))
-    r = r.filter(usable_result_flag(F.col("text")))
-    best = F.max_by("response_id", F.struct("fetched_at", "response_id"))
-    return r.groupBy("start_id", "end_id").agg(best.alias("response_id"))
+    # Usability is decided inside the aggregate rather than by a filter, so the
+    # optimizer cannot move the text work below the pair semi join.
+    usable = usable_result_flag(F.col("text"))
+    best = F.max_by(F.when(usable, F.col("response_id")), F.when(usable, F.struct("fetched_at", "response_id")))
+    chosen = r.groupBy("start_id", "end_id").agg(best.alias("response_id"))
+    return chosen.filter(F.col("response_id").isNotNull())
 
 
 def build_stops(routes: DataFrame, responses: DataFrame, details: DataFrame, as_of) -> DataFrame:
@@ -33,7 +36,10 @@ def build_stops(routes: DataFrame, responses: DataFrame, details: DataFrame, as_
     # are written to the checkpoint folder once instead of being recomputed
     # for each of their uses.
     chosen = cut_lineage(chosen_result_pages(responses, routes, as_of))
-    pages = S.card_pages(responses.join(broadcast_if_bounded(chosen.select("response_id")), "response_id", "left_semi"))
+    pages = S.card_pages(
+        responses.join(broadcast_if_bounded(chosen.select("response_id")), "response_id", "left_semi"),
+        check_usable=False,
+    )
     cards = S.train_cards(pages.drop("start_id", "end_id", "fetched_at"))
     cards = cut_lineage(cards.withColumn("link", S.resolve_url(F.col("url"), F.col("href"))))
     linked_urls = cards.select(F.col("link").alias("url")).filter(F.col("url").isNotNull()).distinct()

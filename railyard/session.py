@@ -55,29 +55,41 @@ def spread_over_cores(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     cores = spark.sparkContext.defaultParallelism
     if estimated_splits(df) < cores:
-        return df.repartition(cores)
+        # The spread copy is written out (it is small by definition), so filters
+        # placed above it are pushed into its scan and stay on all cores.
+        return cut_lineage(df.repartition(cores))
     return df
 
 
-def estimated_splits(df: DataFrame) -> int:
-    """Scan splits of ``df``'s input files, estimated from their sizes (nothing is executed)."""
+def estimated_splits(df: DataFrame, many_files: int = 1000) -> int:
+    """Scan splits of ``df``'s largest input table, estimated from file sizes (nothing is executed).
+
+    Input files are grouped by folder; a folder with ``many_files`` or more
+    files is large enough without asking for sizes.
+    """
     spark = df.sparkSession
     files = df.inputFiles()
     if not files:
         return 0
-    cores = spark.sparkContext.defaultParallelism
-    if len(files) >= cores:
-        # Every file is at least one split: enough, without asking for sizes.
-        return len(files)
+    by_table: dict[str, list[str]] = {}
+    for f in files:
+        by_table.setdefault(f.rsplit("/", 1)[0], []).append(f)
+    if any(len(v) >= many_files for v in by_table.values()):
+        return max(len(v) for v in by_table.values())
     max_bytes = _parse_bytes(spark.conf.get("spark.sql.files.maxPartitionBytes", "128m"))
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
-    splits = 0
-    for f in files:
-        path = jvm.org.apache.hadoop.fs.Path(f)
-        size = path.getFileSystem(conf).getFileStatus(path).getLen()
-        splits += max(1, -(-size // max_bytes))
-    return splits
+    best_bytes, best_splits = -1, 0
+    for table_files in by_table.values():
+        sizes = []
+        for f in table_files:
+            path = jvm.org.apache.hadoop.fs.Path(f)
+            sizes.append(path.getFileSystem(conf).getFileStatus(path).getLen())
+        total = sum(sizes)
+        if total > best_bytes:
+            best_bytes = total
+            best_splits = sum(max(1, -(-size // max_bytes)) for size in sizes)
+    return best_splits
 
 
 def _parse_bytes(text: str) -> int:
