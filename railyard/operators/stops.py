@@ -153,7 +153,7 @@ def train_cards(pages: DataFrame) -> DataFrame:
 def resolve_url(base: Column, ref: Column) -> Column:
     """RFC 3986 resolution of a reference against an absolute http(s) base URL.
 
-    Covers the reference forms found in pages: absolute (with a scheme),
+    Covers the URI reference forms found in pages: absolute (with a scheme),
     network-path (//host), absolute-path (/x), query-only (?q), fragment-only
     (#f), and relative paths with ``.``/``..`` segments.
     """

@@ -1,4 +1,4 @@
-"""Stream sources, idempotent batch sinks and the run-to-completion driver loop."""
+"""Stream sources, idempotent batch sinks, and running a query until its source is drained."""
 
 from __future__ import annotations
 
