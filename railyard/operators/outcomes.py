@@ -94,16 +94,9 @@ def pair_candidates(responses: DataFrame, as_of) -> DataFrame:
 
 def _fresh_or_stale_choice(c: DataFrame, as_of, lifetime_days: float, offline: bool) -> DataFrame:
     a, live = F.col("archived"), F.col("live")
-    fresh = a.isNotNull() & (
-        as_timestamp(as_of) - a["fetched_at"] < F.expr(f"INTERVAL {lifetime_days} DAYS")
-        if float(lifetime_days).is_integer()
-        else F.lit(False)
-    )
-    if not float(lifetime_days).is_integer():
-        secs = float(lifetime_days) * 86400.0
-        fresh = a.isNotNull() & (
-            F.unix_micros(as_timestamp(as_of)) - F.unix_micros(a["fetched_at"]) < F.lit(int(secs * 1e6))
-        )
+    lifetime_us = int(round(float(lifetime_days) * 86400 * 1_000_000))
+    age_us = F.unix_micros(as_timestamp(as_of)) - F.unix_micros(a["fetched_at"])
+    fresh = a.isNotNull() & (age_us < F.lit(lifetime_us))
     if offline:
         choice = (
             F.when(fresh, F.struct(a.alias("c"), F.lit("fresh").alias("reason")))

@@ -229,3 +229,38 @@ def test_resolve_url(spark):
     df = spark.createDataFrame([(k, v) for k, v in cases.items()], "ref string, exp string")
     for r in df.select("exp", S.resolve_url(F.lit(base), F.col("ref")).alias("got")).collect():
         assert r.got == r.exp
+
+
+def test_retry_streaks(spark):
+    lines = [
+        ("a.csv", 1, "2026-05-01T00:00:00", 1, 2, 0, "net"),
+        ("a.csv", 2, "2026-05-02T00:00:00", 1, 2, 0, "timeout"),
+        ("a.csv", 3, "2026-05-03T00:00:00", 1, 2, 0, "skip-recent"),   # skips are ignored
+        ("a.csv", 4, "2026-05-04T00:00:00", 1, 2, 0, "http"),
+        ("b.csv", 1, "2026-05-05T00:00:00", 1, 2, 0, "error"),
+        ("a.csv", 5, "nan", 1, 2, 0, "net"),                           # no time: ignored
+        ("a.csv", 6, "2026-05-01T00:00:00", 2, 1, 0, "timeout"),
+        ("a.csv", 7, "2026-05-02T00:00:00", 2, 1, 0, "timeout"),
+        ("a.csv", 8, "2026-05-03T00:00:00", 3, 1, 0, "timeout"),
+        ("a.csv", 9, "2026-05-04T00:00:00", 3, 1, 0, "timeout"),
+        ("a.csv", 10, "2026-05-05T00:00:00", 3, 1, 0, "cache-new"),
+    ]
+    j = spark.createDataFrame(lines, schemas.CRAWL_JOURNAL)
+    got = {(r.start_id, r.end_id): r for r in J.retry_candidates(J.scan_journal(j), 2).collect()}
+    assert set(got) == {(1, 2), (2, 1)}
+    assert (got[(1, 2)].fail_streak, got[(1, 2)].last_source) == (3, "error")
+    assert got[(1, 2)].last_ok_ts == dt.datetime(2026, 5, 1, 0, 0)
+    assert got[(2, 1)].fail_streak == 2 and got[(2, 1)].last_ok_ts is None
+    assert set(r.start_id for r in J.retry_candidates(J.scan_journal(j), 3).collect()) == {1}
+
+
+def test_near_duplicates_group_copies(spark):
+    from railyard.operators import archive as A
+
+    base = "<p>Direct Trains:</p>" + "".join(f"<p>ROW {i} A 0{i % 9}:00:00 B</p><p>Train No: {100 + i}</p>" for i in range(30))
+    other = "<p>Something else entirely with many different words " + " ".join(f"w{i}" for i in range(200)) + "</p>"
+    pages = [(1, 1, 2, base, {}), (2, 1, 2, base, {}), (3, 5, 6, base.replace("ROW 3 ", "ROW 33 "), {}),
+             (4, 7, 8, other, {})]
+    groups = {r.response_id: (r.group_id, r.group_size) for r in A.near_duplicate_pages(responses(spark, pages)).collect()}
+    assert groups[1] == groups[2] == groups[3] == (1, 3)
+    assert groups[4] == (4, 1)
