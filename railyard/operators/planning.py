@@ -96,6 +96,17 @@ def request_url(start_id, end_id):
     )
 
 
+def request_manifest(pairs: DataFrame) -> DataFrame:
+    """Search parameters of each pair as a map, and the request URL carrying them."""
+    fixed = F.create_map(*[x for k, v in SEARCH_PARAMS for x in (F.lit(k), F.lit(v))])
+    ids = F.create_map(
+        F.lit("searchCriteria.startStationID"), F.col("start_id").cast("string"),
+        F.lit("searchCriteria.endStationID"), F.col("end_id").cast("string"),
+    )
+    return pairs.select("*", F.map_concat(fixed, ids).alias("params"),
+                        request_url(F.col("start_id"), F.col("end_id")).alias("url"))
+
+
 def due_pairs(stations: DataFrame, scanned_journal: DataFrame, shards: int,
               shard_index: int | None, as_of, ttl_days: float = 7) -> DataFrame:
     """Numbered pairs of a shard (or of all shards) with a ``recent`` flag."""

@@ -164,3 +164,21 @@ def write_stops_by_train(stops: DataFrame, path: str) -> None:
         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy("train_no").options(**CSV_WRITE_OPTIONS).csv(path)
     )
+
+
+STATION_CSV = T.StructType([
+    T.StructField("station_id", T.StringType()),
+    T.StructField("station_name", T.StringType()),
+])
+
+
+def scan_stations_csv(spark: SparkSession, pattern: str) -> DataFrame:
+    """A published station CSV in file order: station_pos is the 0-based data line.
+
+    Ids that are not plain integers are left out; names are kept as written.
+    """
+    rows = scan_route_csv(spark, pattern, STATION_CSV)
+    sid = F.when(F.col("station_id").rlike(r"^\s*[0-9]+\s*$"), F.trim("station_id").try_cast("int"))
+    return rows.select(
+        sid.alias("station_id"), "station_name", (F.col("line_no") - 1).cast("long").alias("station_pos")
+    ).filter(F.col("station_id").isNotNull())

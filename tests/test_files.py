@@ -133,3 +133,22 @@ def test_compaction_publish(spark):
     PF.run_compact_journal(J.scan_journal(t.crawl_journal), out)
     PF.run_compact_journal(J.scan_journal(t.crawl_journal), out)
     assert csv_io.read_versioned(spark, out).count() == J.compact_journal(J.scan_journal(t.crawl_journal)).count()
+
+
+def test_station_csv_keeps_file_order(spark):
+    out = os.path.join(tmp(), "stations")
+    rows = spark.createDataFrame([("502", "BOBO"), ("x", "BAD ID"), ("64", "BODAHA  JUNCTION"), ("7", "Arivial Nagar")],
+                                 "station_id string, station_name string")
+    csv_io.publish_csv(rows.coalesce(1), out)
+    got = [(r.station_id, r.station_name, r.station_pos)
+           for r in csv_io.scan_stations_csv(spark, os.path.join(out, "*.csv")).orderBy("station_pos").collect()]
+    assert got == [(502, "BOBO", 0), (64, "BODAHA  JUNCTION", 2), (7, "Arivial Nagar", 3)]
+
+
+def test_request_manifest(spark):
+    from railyard.operators import planning as P
+
+    pairs = spark.createDataFrame([(1, 2)], "start_id int, end_id int")
+    r = P.request_manifest(pairs).first()
+    assert r.params["searchCriteria.startStationID"] == "1" and r.params["lang"] == "en"
+    assert r.url.endswith("searchCriteria.startStationID=1&searchCriteria.endStationID=2")
