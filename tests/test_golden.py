@@ -264,3 +264,28 @@ def test_near_duplicates_group_copies(spark):
     groups = {r.response_id: (r.group_id, r.group_size) for r in A.near_duplicate_pages(responses(spark, pages)).collect()}
     assert groups[1] == groups[2] == groups[3] == (1, 3)
     assert groups[4] == (4, 1)
+
+
+def test_refresh_newest_capture_wins(spark):
+    cols = schemas.ROUTE_COLUMNS
+
+    def route(train, dest, **kw):
+        r = dict.fromkeys(cols)
+        r.update(start_station_id=1, end_station_id=2, train_no=train, dest_station=dest, **kw)
+        return r
+
+    base = spark.createDataFrame([route("42", "old"), route("7", "keep")], schemas.ROUTE_CSV)
+    from pyspark.sql import types as T
+
+    upd_schema = T.StructType(schemas.ROUTE_FIELDS + [
+        T.StructField("response_id", T.LongType()), T.StructField("train_pos", T.IntegerType()),
+        T.StructField("fetched_at", T.TimestampType()),
+    ])
+    updates = spark.createDataFrame([
+        {**route("0042", "newer"), "response_id": 10, "train_pos": 0, "fetched_at": T0 + dt.timedelta(days=2)},
+        {**route("42", "newer-second-on-page"), "response_id": 10, "train_pos": 3, "fetched_at": T0 + dt.timedelta(days=2)},
+        {**route("42", "older"), "response_id": 11, "train_pos": 0, "fetched_at": T0 + dt.timedelta(days=1)},
+        {**route("9", "fresh"), "response_id": 12, "train_pos": 0, "fetched_at": T0},
+    ], upd_schema)
+    got = {(r.train_no, r.dest_station, r.origin, r.response_id) for r in D.refresh_routes(base, updates).collect()}
+    assert got == {("0042", "newer", "update", 10), ("7", "keep", "base", None), ("9", "fresh", "update", 12)}
