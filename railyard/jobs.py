@@ -90,7 +90,7 @@ def frequency_and_name(spark, base_dir):
 
 
 def page_fares(spark, base_dir):
-    return X.page_fares(_ok_pages(spark, base_dir))
+    return X.page_fares(X.ok_pages(_t(spark, base_dir).route_responses, with_empty=True))
 
 
 def project_routes(spark, base_dir):

@@ -97,9 +97,13 @@ def page_text(responses: DataFrame) -> DataFrame:
     return with_page_text(responses.filter(F.col("body").isNotNull()).select("response_id", "body"))
 
 
-def ok_pages(responses: DataFrame, *keep: str) -> DataFrame:
-    """Text of every response classified ok, with the given columns kept."""
-    r = with_outcome(responses).filter(F.col("parse") & F.col("body").isNotNull())
+def ok_pages(responses: DataFrame, *keep: str, with_empty: bool = False) -> DataFrame:
+    """Text of every response classified ok, with the given columns kept.
+
+    ``with_empty`` keeps ok responses stored without a body (their text is null).
+    """
+    ok = F.col("parse") if with_empty else F.col("parse") & F.col("body").isNotNull()
+    r = with_outcome(responses).filter(ok)
     return with_page_text(r.select("response_id", *keep, "body"))
 
 

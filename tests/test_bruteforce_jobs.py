@@ -178,25 +178,27 @@ def test_departure_quantiles(spark, merged):
             assert any(abs(rk - target) <= tol for rk in ranks)
 
 
-def test_unchanged_captures_and_changes(spark):
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_unchanged_captures(spark, scale):
     from tests import bruteforce as B
     from railyard.operators.outcomes import with_outcome
 
-    t = Tables(spark, scale_dir(SCALE))
+    t = Tables(spark, scale_dir(scale))
     ok = with_outcome(t.route_responses).filter("parse").select("response_id", "start_id", "end_id", "fetched_at", "body").collect()
     by_pair = collections.defaultdict(list)
     for r in ok:
         by_pair[(r.start_id, r.end_id)].append(r)
     expected = {}
     for rows in by_pair.values():
-        rows = [r for r in rows if r.body is not None]
         rows.sort(key=lambda r: (r.fetched_at, r.response_id))
         prev = None
         for r in rows:
-            text = B.page_text(B.decode(bytes(r.body)))
-            expected[r.response_id] = (prev[0] if prev else None, prev is not None and prev[1] == text)
+            # An ok response stored without a body has no text and never equals another.
+            text = B.page_text(B.decode(bytes(r.body))) if r.body is not None else None
+            same = prev is not None and text is not None and prev[1] == text
+            expected[r.response_id] = (prev[0] if prev else None, same)
             prev = (r.response_id, text)
-    got = {r.response_id: (r.prev_response_id, r.unchanged) for r in jobs.unchanged_captures(spark, scale_dir(SCALE)).collect()}
+    got = {r.response_id: (r.prev_response_id, r.unchanged) for r in jobs.unchanged_captures(spark, scale_dir(scale)).collect()}
     assert got == expected
 
 

@@ -64,3 +64,21 @@ def test_project_routes_matches_rules(spark, scale):
             if g[c] != e[c]:
                 bad.append((k, c, g[c], e[c]))
     assert not bad, f"{len(bad)} fields differ, e.g. {bad[:8]}"
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_page_fares_one_row_per_ok_response(spark, scale):
+    from railyard import jobs
+
+    t = Tables(spark, scale_dir(scale))
+    ok = with_outcome(t.route_responses).filter(F.col("parse")).select("response_id", "body").collect()
+    got = {r.response_id: r for r in jobs.page_fares(spark, scale_dir(scale)).collect()}
+    assert set(got) == {r.response_id for r in ok}
+    for r in ok:
+        if r.body is None:
+            assert got[r.response_id].total_distance_km is None
+        else:
+            f = B.fares(B.page_text(B.decode(bytes(r.body))))
+            g = got[r.response_id]
+            assert (g.price_1st_rs, g.price_2nd_rs, g.price_3rd_rs, g.total_distance_km) == (
+                f["price_1st_rs"], f["price_2nd_rs"], f["price_3rd_rs"], f["total_distance_km"])
