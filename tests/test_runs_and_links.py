@@ -150,3 +150,51 @@ def test_links_resolve_like_urljoin(spark):
         assert r.url == (urljoin(pages[r.response_id], href) if href is not None else None)
         caps = [c for c in captures.get(r.url, [])]
         assert r.page_id == (max(caps)[1] if caps else None)
+
+
+def test_build_stops_matches_plain_python(spark):
+    from railyard.functions import htmltree
+
+    base = scale_dir(SCALE)
+    t = Tables(spark, base)
+    routes = t.stop_routes.collect()
+    pairs = {(r.start_id, r.end_id) for r in routes}
+    resp = with_outcome(t.route_responses).filter("parse AND body IS NOT NULL").select(
+        "response_id", "url", "start_id", "end_id", "fetched_at", "body").collect()
+    chosen = {}
+    for r in resp:
+        if (r.start_id, r.end_id) not in pairs:
+            continue
+        text = B.page_text(B.decode(bytes(r.body)))
+        if "direct trains" not in text.lower():
+            continue
+        key = (r.fetched_at, r.response_id)
+        if (r.start_id, r.end_id) not in chosen or key > chosen[(r.start_id, r.end_id)][0]:
+            chosen[(r.start_id, r.end_id)] = (key, r)
+    pages = {}
+    for d in t.detail_pages.collect():
+        pages.setdefault(d.page_id, d)
+    by_url = {}
+    stops_of = {}
+    for d in pages.values():
+        usable, rows = htmltree.first_table_rows(d.html)
+        kept = [c for c in rows if len(c) >= 3 and not c[0].lower().startswith("arrival") and c[2].lower() != "station"]
+        stops_of[d.page_id] = [(i, c[0], c[1], c[2]) for i, c in enumerate(kept)] if usable else []
+        if usable:
+            k = (d.fetched_at, d.page_id)
+            if d.url not in by_url or k > by_url[d.url]:
+                by_url[d.url] = k
+    best = {}
+    for rt in routes:
+        if (rt.start_id, rt.end_id) not in chosen:
+            continue
+        page = chosen[(rt.start_id, rt.end_id)][1]
+        for pos, (no, href) in enumerate(htmltree.train_cards(B.decode(bytes(page.body)))):
+            link = urljoin(page.url, href) if href is not None else None
+            cap = by_url.get(link)
+            stops = stops_of[cap[1]] if cap else []
+            if stops and (no not in best or (rt.route_pos, pos) > best[no][0]):
+                best[no] = ((rt.route_pos, pos), stops)
+    got = {r.train_no: ((r.route_pos, r.card_pos), [(s.stop_seq, s.arrival, s.departure, s.station) for s in r.stops])
+           for r in jobs.build_stops(spark, base).collect()}
+    assert got == best
