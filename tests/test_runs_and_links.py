@@ -5,6 +5,7 @@ from __future__ import annotations
 import collections
 from urllib.parse import urljoin
 
+import pytest
 from pyspark.sql import functions as F
 
 from railyard import jobs
@@ -71,8 +72,9 @@ def test_offline_cache_never_uses_live(spark):
     assert all(tiers[r.response_id] == 1 for r in got.filter("response_id IS NOT NULL").collect())
 
 
-def test_timetable_changes(spark):
-    t = Tables(spark, scale_dir(SCALE))
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_timetable_changes(spark, scale):
+    t = Tables(spark, scale_dir(scale))
     names = {}
     for r in t.station_list.collect():
         if r.station_id not in names or r.station_pos > names[r.station_id][0]:
@@ -111,7 +113,7 @@ def test_timetable_changes(spark):
                             expected[(r.response_id, b["train_no"])] = ("changed", diff)
             prev = (r.response_id, trains)
     got = {(r.response_id, r.train_no): (r.change, tuple(r.changed_columns))
-           for r in jobs.timetable_changes(spark, scale_dir(SCALE)).collect()}
+           for r in jobs.timetable_changes(spark, scale_dir(scale)).collect()}
     assert got == expected
 
 
