@@ -55,9 +55,12 @@ def spread_over_cores(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     cores = spark.sparkContext.defaultParallelism
     if estimated_splits(df) < cores:
+        spread = df.repartition(cores)
+        if not spark.conf.get("spark.checkpoint.dir", None):
+            return spread
         # The spread copy is written out (it is small by definition), so filters
         # placed above it are pushed into its scan and stay on all cores.
-        return cut_lineage(df.repartition(cores))
+        return cut_lineage(spread)
     return df
 
 
