@@ -124,8 +124,12 @@ def read_stream_dedup(spark: SparkSession, out_dir: str) -> DataFrame:
 GATE_OUT = "journal_file string, line_no long, start_id int, end_id int, logged_ts timestamp, decision string"
 
 
-def _gate(ttl_seconds: float):
+def _gate(ttl_seconds: float, lateness_seconds: float | None = None):
     ttl = pd.Timedelta(seconds=ttl_seconds)
+    # With a lateness bound, lines older than (newest - ttl - lateness) can no
+    # longer be anyone's predecessor except the last of them, so state keeps
+    # that one line and everything newer.  Without a bound nothing is pruned.
+    horizon = None if lateness_seconds is None else ttl + pd.Timedelta(seconds=lateness_seconds)
 
     def decide(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         """Per pair: decisions for new lines, and new decisions for lines whose predecessor changed.
@@ -154,6 +158,11 @@ def _gate(ttl_seconds: float):
         is_new = allrows["_new"].astype(bool)
         emit = is_new | is_new.shift(1, fill_value=False)
         out = allrows[emit]
+        if horizon is not None and len(allrows) > 1:
+            cutoff = allrows["logged_ts"].iloc[-1] - horizon
+            older = allrows.index[allrows["logged_ts"] < cutoff]
+            if len(older) > 1:
+                allrows = allrows.loc[older[-1]:]
         state.update((
             [t.to_pydatetime() for t in allrows["logged_ts"]],
             allrows["journal_file"].tolist(),
@@ -170,12 +179,19 @@ def _gate(ttl_seconds: float):
     return decide
 
 
-def start_stream_resume_gate(journal_stream: DataFrame, out_dir: str, checkpoint: str, ttl_days: float = 7):
+def start_stream_resume_gate(journal_stream: DataFrame, out_dir: str, checkpoint: str, ttl_days: float = 7,
+                             allowed_lateness_days: float | None = None):
+    """Run/skip per journal line, keyed by pair.
+
+    ``allowed_lateness_days`` bounds the state kept per pair; a line arriving
+    later than that behind the pair's newest line is decided against the
+    pruned history.  The default keeps every line and is exact for any order.
+    """
     lines = journal_stream.select(
         "journal_file", "line_no", "start_id", "end_id", parse_journal_time("logged_at").alias("logged_ts")
     ).filter(F.col("logged_ts").isNotNull())
     decided = lines.groupBy("start_id", "end_id").applyInPandasWithState(
-        _gate(ttl_days * 86400.0), GATE_OUT,
+        _gate(ttl_days * 86400.0, None if allowed_lateness_days is None else allowed_lateness_days * 86400.0), GATE_OUT,
         "ts array<timestamp>, files array<string>, lines array<long>", "append", GroupStateTimeout.NoTimeout,
     )
     return (
