@@ -45,16 +45,30 @@ def routes_batch(batch: DataFrame, batch_id: int, stations: DataFrame, out_dir:
     spark = batch.sparkSession
     routes_dir = os.path.join(out_dir, "routes")
     journal_dir = os.path.join(out_dir, "journal")
+    keys_dir = os.path.join(out_dir, "keys")
     m = route_mentions(batch, stations)
     rows = m.filter(F.col("first_of_key")).select(
         *route_columns(m), "response_id", "train_pos", train_key("train_no").alias("_train_key")
     )
     firsts = keep_first(rows, ROUTE_KEY, ["response_id", "train_pos"], [*ROUTE_COLUMNS, "response_id", "train_pos", "_train_key"])
-    earlier = read_batches(spark, routes_dir, before=batch_id)
+    firsts = firsts.withColumn("key_bucket", _key_bucket()).cache()
+    earlier = read_batches(spark, keys_dir, before=batch_id)
     if earlier is not None:
-        seen = earlier.select(train_key("train_no").alias("_train_key"), "start_station_id", "end_station_id")
-        firsts = firsts.join(seen, ROUTE_KEY, "left_anti")
-    write_batch(firsts.drop("_train_key"), routes_dir, batch_id)
+        # Only the key buckets this batch touches are read (at most KEY_BUCKETS values).
+        touched = [r[0] for r in firsts.select("key_bucket").distinct().collect()]
+        seen = earlier.filter(F.col("key_bucket").isin(touched)).select(*ROUTE_KEY, "key_bucket")
+        firsts = firsts.join(seen, [*ROUTE_KEY, "key_bucket"], "left_anti")
+    new_rows = firsts.drop("_train_key", "key_bucket")
+    write_batch(new_rows, routes_dir, batch_id)
+    mine_keys = spark.read.parquet(routes_dir).filter(F.col("batch_id") == batch_id).select(
+        train_key("train_no").alias("_train_key"), "start_station_id", "end_station_id"
+    ).withColumn("key_bucket", _key_bucket())
+    (
+        mine_keys.withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
+        .repartition("key_bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        .partitionBy("batch_id", "key_bucket").parquet(keys_dir)
+    )
+    firsts.unpersist()
     # Count what this batch actually committed, read back from its partition.
     mine = spark.read.parquet(routes_dir).filter(F.col("batch_id") == batch_id)
     written = mine.groupBy("response_id").agg(F.count(F.lit(1)).alias("n"))
@@ -67,6 +81,13 @@ def routes_batch(batch: DataFrame, batch_id: int, stations: DataFrame, out_dir:
     write_batch(entries, journal_dir, batch_id)
 
 
+KEY_BUCKETS = 64
+
+
+def _key_bucket():
+    return F.pmod(F.xxhash64(*ROUTE_KEY), F.lit(KEY_BUCKETS)).cast("int")
+
+
 def start_stream_routes(responses_stream: DataFrame, stations: DataFrame, out_dir: str, checkpoint: str):
     return (
         responses_stream.writeStream
