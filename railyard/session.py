@@ -8,9 +8,17 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
+def checkpoint_root_or_none(spark: SparkSession) -> str | None:
+    """``spark.checkpoint.dir``, else the context's checkpoint folder, else None."""
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root:
+        root = spark.sparkContext.getCheckpointDir()
+    return root or None
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = checkpoint_root_or_none(spark)
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; iterative and streaming jobs need a shared folder"
@@ -56,7 +64,7 @@ def spread_over_cores(df: DataFrame) -> DataFrame:
     cores = spark.sparkContext.defaultParallelism
     if estimated_splits(df) < cores:
         spread = df.repartition(cores)
-        if not spark.conf.get("spark.checkpoint.dir", None):
+        if checkpoint_root_or_none(spark) is None:
             return spread
         # The spread copy is written out (it is small by definition), so filters
         # placed above it are pushed into its scan and stay on all cores.
