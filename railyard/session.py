@@ -3,33 +3,27 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import DataFrame, SparkSession
 
 
-def checkpoint_root_or_none(spark: SparkSession) -> str | None:
-    """``spark.checkpoint.dir``, else the context's checkpoint folder, else None."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    return root or None
-
-
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``."""
-    root = checkpoint_root_or_none(spark)
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; iterative and streaming jobs need a shared folder"
-        )
-    return root
-
+    """The shared folder that the cluster names in ``spark.checkpoint.dir``, or else the context's.
 
-def ensure_context_checkpoint_dir(spark: SparkSession) -> None:
-    sc = spark.sparkContext
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(checkpoint_root(spark))
+    Where neither is set, a local session gets a temporary folder; on a
+    cluster, whose machines share no such folder, this raises.
+    """
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if root:
+        return root
+    if not context.master.startswith("local[") and context.master != "local":
+        raise RuntimeError("spark.checkpoint.dir is not set; it must name a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="railyard-checkpoints-"))
+    return context.getCheckpointDir()
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
@@ -42,12 +36,28 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 
     Later steps start from the written files, so a lost executor never replays
     the plan that produced them.  Writing a table computes the plan once (an
-    unpersisted reliable checkpoint would compute it twice).
+    unpersisted reliable checkpoint would compute it twice).  The table goes
+    when the application ends; ``drop_table`` removes it earlier.
     """
     spark = df.sparkSession
-    path = os.path.join(checkpoint_root(spark), "railyard", "tables", uuid.uuid4().hex)
+    path = f"{checkpoint_root(spark)}/railyard/tables/{uuid.uuid4().hex}"
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    target, fs = _file_system(spark, path)
+    fs.deleteOnExit(target)
+    table = spark.read.schema(df.schema).parquet(path)
+    table._written_to = path
+    return table
+
+
+def drop_table(table: DataFrame) -> None:
+    """Remove the files of a table that ``cut_lineage`` returned; nothing may read it afterwards."""
+    target, fs = _file_system(table.sparkSession, table._written_to)
+    fs.delete(target, True)
+
+
+def _file_system(spark: SparkSession, path: str):
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target, target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
 def spread_over_cores(df: DataFrame) -> DataFrame:
@@ -127,9 +137,6 @@ def add_to_workers(spark: SparkSession) -> None:
     Jobs with Arrow UDFs need the package importable on executors; a cluster
     deployment would pass the same zip with ``--py-files``.
     """
-    import tempfile
-    import zipfile
-
     sc = spark.sparkContext
     if getattr(sc, "_railyard_shipped", False):
         return
