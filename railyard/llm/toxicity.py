@@ -27,7 +27,7 @@ MAX_LABELLED = 20_000
 #: Most terms in the lexicon.
 MAX_TERMS = 4_000
 #: Lengths of the word beginnings that may be terms, so that inflected forms share one.
-STEMS = (5, 6, 7)
+STEMS = (4, 5, 6, 7)
 
 #: Words that address the reader, in English, German, French and Spanish.
 SECOND_PERSON = {"you", "your", "yours", "yourself", "du", "dich", "dir", "dein", "deine", "ihr", "euch", "tu", "te", "toi", "ton", "ta", "vous", "votre", "tú", "ti", "usted", "ustedes", "vosotros"}
