@@ -17,7 +17,6 @@ from railyard.functions.html import decode_refs, strip_markup
 from railyard.functions.text import collapse_ws, train_key
 from railyard.operators.outcomes import with_outcome
 from railyard.schemas import ROUTE_COLUMNS
-from railyard.session import spread_over_cores
 
 # Train marker: 'Train No:' in any case, optional white space, digits.
 MARKER = r"(?i)Train No:\s*([0-9]+)"
@@ -87,7 +86,6 @@ def with_page_text(df: DataFrame, body: str = "body", out: str = "text") -> Data
     The markup is stripped in its own projection so the (costly) stripped text
     is computed once and shared by the native and the Python decoding paths.
     """
-    df = spread_over_cores(df)
     df = df.withColumn("_stripped", strip_markup(decode_body(body))).drop(body)
     return df.withColumn(out, collapse_ws(decode_refs(F.col("_stripped")))).drop("_stripped")
 

@@ -15,7 +15,6 @@ from railyard.functions.text import collapse_ws
 from railyard.operators.extract import decode_body, usable_result_flag, with_page_text
 from railyard.operators.outcomes import as_timestamp, with_outcome
 from railyard.schemas import STOP_LIST
-from railyard.session import spread_over_cores
 
 STOP_FIELDS = ["stop_seq", "arrival", "departure", "station"]
 
@@ -41,7 +40,7 @@ def parsed_details(details: DataFrame) -> DataFrame:
     Repeated captures are identical rows, so they are dropped after the parse:
     the shuffle by page_id then moves the extracted rows, not the raw HTML.
     """
-    d = spread_over_cores(details)
+    d = details
     parsed = d.select("page_id", "url", "fetched_at", table_udf("html").alias("t")).select(
         "page_id", "url", "fetched_at", F.col("t.usable").alias("usable"), F.col("t.rows").alias("rows")
     )

@@ -13,7 +13,7 @@ from railyard.operators import stops as S
 from railyard.operators.extract import usable_result_flag, with_page_text
 from railyard.operators.outcomes import as_timestamp, with_outcome
 from railyard.schemas import STOP_LIST
-from railyard.session import broadcast_if_bounded, cut_lineage
+from railyard.session import cut_lineage
 
 
 def chosen_result_pages(responses: DataFrame, routes: DataFrame, as_of) -> DataFrame:
@@ -37,7 +37,7 @@ def build_stops(routes: DataFrame, responses: DataFrame, details: DataFrame, as_
     # for each of their uses.
     chosen = cut_lineage(chosen_result_pages(responses, routes, as_of))
     pages = S.card_pages(
-        responses.join(broadcast_if_bounded(chosen.select("response_id")), "response_id", "left_semi"),
+        responses.join(chosen.select("response_id"), "response_id", "left_semi"),
         check_usable=False,
     )
     cards = S.train_cards(pages.drop("start_id", "end_id", "fetched_at"))

@@ -60,77 +60,6 @@ def _file_system(spark: SparkSession, path: str):
     return target, target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def spread_over_cores(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over all cores when its scan yields fewer splits than cores.
-
-    Page parsing is CPU-bound per row.  A large archive already arrives in
-    thousands of splits and is left alone (no shuffle); a small one, such as
-    a single file with one or two row groups, would otherwise run on one or
-    two cores.
-    """
-    if df.isStreaming:
-        return df
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if estimated_splits(df) < cores:
-        spread = df.repartition(cores)
-        if checkpoint_root_or_none(spark) is None:
-            return spread
-        # The spread copy is written out (it is small by definition), so filters
-        # placed above it are pushed into its scan and stay on all cores.
-        return cut_lineage(spread)
-    return df
-
-
-def estimated_splits(df: DataFrame, many_files: int = 1000) -> int:
-    """Scan splits of ``df``'s largest input table, estimated from file sizes (nothing is executed).
-
-    Input files are grouped by folder; a folder with ``many_files`` or more
-    files is large enough without asking for sizes.
-    """
-    spark = df.sparkSession
-    files = df.inputFiles()
-    if not files:
-        return 0
-    by_table: dict[str, list[str]] = {}
-    for f in files:
-        by_table.setdefault(f.rsplit("/", 1)[0], []).append(f)
-    if any(len(v) >= many_files for v in by_table.values()):
-        return max(len(v) for v in by_table.values())
-    max_bytes = _parse_bytes(spark.conf.get("spark.sql.files.maxPartitionBytes", "128m"))
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    best_bytes, best_splits = -1, 0
-    for table_files in by_table.values():
-        sizes = []
-        for f in table_files:
-            path = jvm.org.apache.hadoop.fs.Path(f)
-            sizes.append(path.getFileSystem(conf).getFileStatus(path).getLen())
-        total = sum(sizes)
-        if total > best_bytes:
-            best_bytes = total
-            best_splits = sum(max(1, -(-size // max_bytes)) for size in sizes)
-    return best_splits
-
-
-def _parse_bytes(text: str) -> int:
-    text = str(text).strip().lower().rstrip("b")
-    units = {"k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40}
-    if text and text[-1] in units:
-        return int(float(text[:-1]) * units[text[-1]])
-    return int(text)
-
-
-def broadcast_if_bounded(df: DataFrame, max_rows: int = 2_000_000) -> DataFrame:
-    """Hint a broadcast only after counting the (already materialised, small) table.
-
-    Above ``max_rows`` the table is returned as is and Spark shuffle-joins it.
-    """
-    from pyspark.sql import functions as F
-
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
-
-
 def add_to_workers(spark: SparkSession) -> None:
     """Ship this package to the Python workers (``addPyFile`` of a zip), once per context.
 
