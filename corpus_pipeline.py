@@ -14,7 +14,7 @@ from railyard.llm.line_dedup import remove_spread_lines
 from railyard.llm.ngram_join import keep_one_of_each
 from railyard.llm.tables import table
 from railyard.llm.toxicity import remove_toxic
-from railyard.session import cut_lineage
+from railyard.session import add_to_workers, cut_lineage
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -29,6 +29,7 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near copies."""
+    add_to_workers(spark)
     return keep_one_of_each(docs)
 
 
@@ -39,6 +40,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, with their digests."""
+    add_to_workers(spark)
     return encode_documents(docs, default_vocabulary())
 
 

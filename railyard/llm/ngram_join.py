@@ -2,11 +2,12 @@
 
 Every distinct shingle set belongs to one group, named by its two least
 shingle hashes under different orders, so similar texts mostly share a group.
-The matrix has a row for each token of a group's union.  A text visits a group
-only if one of the text's rarest tokens, few enough that every partner must
-share one, is in the group's row and the sizes allow a link.  A visited group
-is opened only if the text's overlap with the whole union reaches the least
-overlap that a link needs; then the members are compared exactly.
+A text visits a group only if they share one of the text's rarest tokens, few
+enough that every partner must have one of them, and the sizes allow a link.
+The matrix marks each group's tokens in bitmaps: tokens of the visitor whose
+bits are unset can't be shared, which bounds the overlap.  Only where the bound
+reaches what a link needs are whole token sets fetched and the group opened;
+there the overlap with the exact union is tested, then that with each member.
 """
 
 from __future__ import annotations
@@ -23,17 +24,19 @@ from railyard.llm import bloom
 from railyard.llm.components import connected_components
 from railyard.llm.shingles import set_id, shingle_set
 from railyard.llm.tables import table
-from railyard.session import cut_lineage
+from railyard.session import cut_lineage, drop_table
 
 #: Most tokens whose frequency is kept for ordering; the order affects speed only.
-FREQUENT_TOKENS = 1 << 18
+FREQUENT_TOKENS = 1 << 20
 #: Texts compared with one another in one task.
 BLOCK = 512
+#: Sets handed to a task's function at once; whole blocks, so up to a block more.
+ROWS_AT_ONCE = 2048
 _TOKENS_AT_ONCE = 1 << 21
 
 
-def linked(shared: np.ndarray | int, size_a: np.ndarray | int, size_b: int, percent: int):
-    """True where two sets' Jaccard similarity is at least ``percent`` per cent."""
+def linked(shared, size_a, size_b, percent: int):
+    """True where two sets' Jaccard similarity is at least ``percent`` per cent; for numbers, arrays and columns."""
     return shared * (100 + percent) >= percent * (size_a + size_b)
 
 
@@ -46,7 +49,7 @@ def _frequent_tokens(texts: DataFrame, k: int) -> tuple[np.ndarray, np.ndarray]:
     """The most frequent tokens, sorted, and their approximate document counts.
 
     Every task counts tokens over a few thousand texts at a time and reports
-    those in at least four of them.
+    those in at least three of them.
     """
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -54,7 +57,7 @@ def _frequent_tokens(texts: DataFrame, k: int) -> tuple[np.ndarray, np.ndarray]:
 
         def flush():
             tokens, counts = np.unique(np.concatenate(held), return_counts=True)
-            often = counts >= 4
+            often = counts >= 3
             return pa.RecordBatch.from_arrays([pa.array(tokens[often].view(np.int64)), pa.array(counts[often])], ["token", "n"])
 
         for batch in batches:
@@ -76,16 +79,17 @@ def _frequent_tokens(texts: DataFrame, k: int) -> tuple[np.ndarray, np.ndarray]:
             break
         least = row["level"]
     found = counts.where(level >= least).toPandas()
+    drop_table(counts)
     tokens = found["token"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(tokens)
     return tokens[order], found["n"].to_numpy(np.int64)[order]
 
 
 def _signatures(texts: DataFrame, k: int, percent: int) -> DataFrame:
-    """``id, n_shingles, set_id, home, prefix`` per text.
+    """``id, n_shingles, set_id, home, prefix, bits`` per text.
 
-    ``prefix`` holds the set's rarest tokens, for the first text of each set in
-    a partition; null for its copies there.
+    ``prefix`` holds the set's rarest tokens and ``bits`` its bitmap, for the
+    first text of each set in a partition; null for its copies there.
     """
     common = texts.sparkSession.sparkContext.broadcast(_frequent_tokens(texts, k))
 
@@ -93,20 +97,21 @@ def _signatures(texts: DataFrame, k: int, percent: int) -> DataFrame:
         tokens, counts = common.value
         seen: set[int] = set()
         for batch in batches:
-            sizes, ids, homes, prefixes = [], [], [], []
+            sizes, ids, homes, prefixes, bits = [], [], [], [], []
             for text in batch.column(1):
                 own = shingle_set(text.as_py(), k)
                 sizes.append(len(own))
                 if not len(own):
-                    ids.append(None), homes.append(None), prefixes.append(None)
+                    ids.append(None), homes.append(None), prefixes.append(None), bits.append(None)
                     continue
                 ids.append(key := set_id(own))
                 other = own * np.uint64(0xD6E8FEB86659FD93)
                 homes.append(int((own[0] ^ (other.min() >> np.uint64(1))).view(np.int64)))
                 if key in seen:
-                    prefixes.append(None)
+                    prefixes.append(None), bits.append(None)
                     continue
                 seen.add(key)
+                bits.append(bitmap(own).tobytes())
                 often = np.zeros(len(own), np.int64)
                 if len(tokens):
                     at = np.minimum(np.searchsorted(tokens, own), len(tokens) - 1)
@@ -114,25 +119,127 @@ def _signatures(texts: DataFrame, k: int, percent: int) -> DataFrame:
                 first = np.argsort(often, kind="stable")[: prefix_length(len(own), percent)]
                 prefixes.append(own[first].view(np.int64))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()), pa.array(homes, pa.int64()), pa.array(prefixes, pa.list_(pa.int64()))],
-                ["id", "n_shingles", "set_id", "home", "prefix"],
+                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()), pa.array(homes, pa.int64()), pa.array(prefixes, pa.list_(pa.int64())), pa.array(bits, pa.binary())],
+                ["id", "n_shingles", "set_id", "home", "prefix", "bits"],
             )
 
-    return texts.select("id", "text").mapInArrow(signed, "id long, n_shingles long, set_id long, home long, prefix array<long>")
+    return texts.select("id", "text").mapInArrow(signed, "id long, n_shingles long, set_id long, home long, prefix array<long>, bits binary")
 
 
 def _visits(signatures: DataFrame, percent: int) -> DataFrame:
     """``group, set_id, member, n_sets``: which sets meet in which groups, for groups where two or more do."""
-    rows = signatures.where("prefix is not null").select("set_id", "home", F.col("n_shingles").alias("n"), F.explode("prefix").alias("token"))
-    shared = rows.groupBy("token").agg(F.min("set_id").alias("a"), F.max("set_id").alias("b")).where("a <> b").select("token")
+    first = signatures.where("prefix is not null")
+    rows = first.select("set_id", F.posexplode("prefix").alias("rank", "token"))
+    shared = rows.groupBy("token").count().where("count > 1").select("token")
     hits = cut_lineage(rows.join(shared, "token", "left_semi").distinct())
-    matrix = hits.groupBy("token", F.col("home").alias("group")).agg(F.min("n").alias("least"), F.max("n").alias("most"))
+    sizes = first.select("set_id", "home", F.col("n_shingles").alias("n")).distinct()
+    # A linked pair's first common token leaves each set as many tokens, itself included, as the two must share.
+    sized = hits.join(sizes, "set_id").withColumn("rest", F.col("n") - F.col("rank"))
+    matrix = sized.groupBy("token", F.col("home").alias("group")).agg(F.min("n").alias("least"), F.max("n").alias("most"), F.max("rest").alias("most_rest"))
+    fits = (F.col("most") * 100 >= F.col("n") * percent) & linked(F.least("rest", "most_rest"), F.col("n"), F.col("least"), percent)
     # A pair in two groups meets in the lower-numbered one.
-    fits = (F.col("n") * 100 >= F.col("least") * percent) & (F.col("most") * 100 >= F.col("n") * percent)
-    visits = hits.join(matrix, "token").where(fits & (F.col("group") <= F.col("home")))
+    visits = sized.join(matrix, "token").where(fits & (F.col("group") <= F.col("home")))
     visits = cut_lineage(visits.select("group", "set_id", (F.col("group") == F.col("home")).alias("member")).distinct())
-    sizes = visits.groupBy("group").agg(F.count("*").alias("n_sets")).where("n_sets > 1")
-    return visits.join(sizes, "group")
+    drop_table(hits)
+    return _crowded(visits)
+
+
+def _crowded(visits: DataFrame) -> DataFrame:
+    """Visits of groups where two sets or more meet, with their number."""
+    return visits.join(visits.groupBy("group").agg(F.count("*").alias("n_sets")).where("n_sets > 1"), "group")
+
+
+def _blocks(visits: DataFrame) -> DataFrame:
+    """``visits`` dealt to blocks ``group, i, j``, in which members of part ``i`` meet visitors of part ``j``.
+
+    A group with up to ``BLOCK`` sets is one block; a larger one is cut into
+    parts, and each set goes to the blocks of its part.
+    """
+    parts = F.ceil(F.col("n_sets") / BLOCK).cast("int")
+    own = visits.withColumn("parts", parts).withColumn("part", F.pmod(F.xxhash64("set_id"), F.col("parts")).cast("int"))
+    every = F.sequence(F.lit(0), F.col("parts") - 1)
+    column = F.transform(every, lambda i: F.struct(i.alias("i"), F.col("part").alias("j")))
+    row = F.transform(every, lambda j: F.struct(F.col("part").alias("i"), j.alias("j")))
+    places = F.when(F.col("member"), F.array_union(row, column)).otherwise(column)
+    return own.withColumn("place", F.explode(places)).select("*", "place.i", "place.j").drop("place", "parts", "n_sets")
+
+
+def _in_tasks(visits: DataFrame, columns: DataFrame, work, schema: str) -> DataFrame:
+    """Run ``work`` on all blocks of ``visits`` joined with each set's ``columns``.
+
+    A task's call gets many whole blocks, about ``ROWS_AT_ONCE`` rows, because
+    most blocks hold a few sets only.  ``work`` gets those rows and, for each
+    block, the positions of its members and of its visitors.
+    """
+    n_buckets = 1 + visits.count() // ROWS_AT_ONCE
+    held = _blocks(visits).withColumn("bucket", F.pmod(F.xxhash64("group", "i", "j"), F.lit(n_buckets))).join(columns, "set_id")
+
+    def unpacked(rows: pd.DataFrame) -> pd.DataFrame:
+        keys = rows[["group", "i", "j"]].to_numpy(np.int64)
+        order = np.lexsort(keys.T)
+        edges = np.flatnonzero(np.any(np.diff(keys[order], axis=0), axis=1)) + 1
+        part = rows["part"].to_numpy()
+        member = rows["member"].to_numpy(bool) & (part == keys[:, 1])
+        visitor = part == keys[:, 2]
+        blocks = ((at[member[at]], at[visitor[at]]) for at in np.split(order, edges))
+        return work(rows, [(m, v) for m, v in blocks if len(m) and len(v) and len(m) + len(v) > 2])
+
+    # A stated number of partitions keeps small but slow work spread.
+    return held.repartition(n_buckets, "bucket").groupBy("bucket").applyInPandas(unpacked, schema)
+
+
+def bitmap(tokens: np.ndarray) -> np.ndarray:
+    """A bit for each token's hash, in 64-bit words; four to eight bits of room per token, so unrelated sets differ clearly."""
+    n_bits = max(64, 1 << (4 * len(tokens) - 1).bit_length())
+    bits = np.zeros(n_bits, np.uint8)
+    bits[(tokens >> np.uint64(20)) & np.uint64(n_bits - 1)] = 1
+    return np.packbits(bits, bitorder="little").view(np.uint64)
+
+
+def _folded(bits: np.ndarray, words: int) -> np.ndarray:
+    """Bitmaps, one in each row, brought to a smaller number of words."""
+    return np.bitwise_or.reduce(bits.reshape(len(bits), -1, words), axis=1)
+
+
+def may_link(members: list[np.ndarray], visitors: list[np.ndarray], member_sizes: np.ndarray, visitor_sizes: np.ndarray, percent: int) -> np.ndarray:
+    """A matrix of visitors and members: false where their bitmaps rule a link out."""
+    possible = np.zeros((len(visitors), len(members)), bool)
+    widths = np.array([len(m) for m in members])
+    for width in np.unique(widths):
+        at = np.flatnonzero(widths == width)
+        own = np.stack([members[x] for x in at])
+        union = np.bitwise_or.reduce(own, axis=0)
+        sizes = member_sizes[at]
+        narrow: dict[int, np.ndarray] = {}
+        for v, bits in enumerate(visitors):
+            common = min(len(bits), width)
+            bits = _folded(bits[None], common)[0]
+            absent = int(np.bitwise_count(bits & ~_folded(union[None], common)[0]).sum())
+            if linked(visitor_sizes[v] - absent, sizes.min(), visitor_sizes[v], percent):
+                if common not in narrow:
+                    narrow[common] = _folded(own, common)
+                absent = np.bitwise_count(bits & ~narrow[common]).sum(axis=1, dtype=np.int64)
+                possible[v, at] = linked(visitor_sizes[v] - absent, sizes, visitor_sizes[v], percent)
+    return possible
+
+
+def _qualified(visits: DataFrame, signatures: DataFrame, percent: int) -> DataFrame:
+    """The visits that may bring a link, by the groups' bitmaps."""
+    marks = signatures.where("bits is not null").groupBy("set_id").agg(F.first("n_shingles").alias("n"), F.first("bits").alias("bits"))
+
+    def bounded(rows: pd.DataFrame, blocks: list[tuple[np.ndarray, np.ndarray]]) -> pd.DataFrame:
+        found = np.zeros(len(rows), bool)
+        bits = [np.frombuffer(b, np.uint64) for b in rows["bits"]]
+        sizes, ids = rows["n"].to_numpy(), rows["set_id"].to_numpy()
+        for members, visitors in blocks:
+            possible = may_link([bits[x] for x in members], [bits[x] for x in visitors], sizes[members], sizes[visitors], percent)
+            possible &= ids[visitors][:, None] != ids[members][None]
+            found[visitors[possible.any(axis=1)]] = True
+            found[members[possible.any(axis=0)]] = True
+        return rows.loc[found, ["group", "set_id", "member"]]
+
+    found = _in_tasks(visits, marks, bounded, "group long, set_id long, member boolean")
+    return _crowded(cut_lineage(found.distinct()))
 
 
 def _sets(texts: DataFrame, wanted: DataFrame, k: int) -> DataFrame:
@@ -183,23 +290,18 @@ def open_group(members: list[np.ndarray], visitors: list[np.ndarray], percent: i
 
 def _links(visits: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """``a, b``: linked set ids, enough of them to join every component."""
-    n_blocks = F.ceil(F.col("n_sets") / BLOCK).cast("int")
-    own = F.pmod(F.xxhash64("set_id"), n_blocks).cast("int")
-    visits = visits.select("group", "set_id", "member", own.alias("own"), n_blocks.alias("blocks"))
-    held = visits.join(sets, "set_id")
-    every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    as_member = held.where("member").select("group", F.col("own").alias("i"), every.alias("j"), "set_id", "tokens", F.lit(True).alias("member"))
-    as_visitor = held.select("group", every.alias("i"), F.col("own").alias("j"), "set_id", "tokens", F.lit(False).alias("member"))
 
-    def compared(block: pd.DataFrame) -> pd.DataFrame:
-        unpacked = [np.frombuffer(t, np.uint64) for t in block["tokens"]]
-        is_member = block["member"].to_numpy(bool)
-        ids = block["set_id"].to_numpy()
-        m, v = np.flatnonzero(is_member), np.flatnonzero(~is_member)
-        pairs = list(open_group([unpacked[x] for x in m], [unpacked[x] for x in v], percent)) if len(m) and len(v) else []
-        return pd.DataFrame({"a": [ids[v[x]] for x, _ in pairs], "b": [ids[m[y]] for _, y in pairs]}, dtype="int64")
+    def compared(rows: pd.DataFrame, blocks: list[tuple[np.ndarray, np.ndarray]]) -> pd.DataFrame:
+        ids = rows["set_id"].to_numpy()
+        tokens = [np.frombuffer(t, np.uint64) for t in rows["tokens"]]
+        pairs = [
+            (ids[visitors[v]], ids[members[m]])
+            for members, visitors in blocks
+            for v, m in open_group([tokens[x] for x in members], [tokens[x] for x in visitors], percent)
+        ]
+        return pd.DataFrame(pairs, columns=["a", "b"], dtype="int64")
 
-    return as_member.unionAll(as_visitor).groupBy("group", "i", "j").applyInPandas(compared, "a long, b long").where("a <> b")
+    return _in_tasks(visits, sets, compared, "a long, b long").where("a <> b")
 
 
 def jaccard_groups(docs: DataFrame, k: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -217,7 +319,7 @@ def jaccard_groups(docs: DataFrame, k: int = 5, percent: int = 80, id_col: str =
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("text"))
     signatures = cut_lineage(_signatures(texts, k, percent))
-    visits = cut_lineage(_visits(signatures, percent))
+    visits = _qualified(_visits(signatures, percent), signatures, percent)
     links = _links(visits, _sets(texts, visits.select("set_id").distinct(), k), percent)
     found = connected_components(links)
     least = signatures.where("set_id is not null").groupBy("set_id").agg(F.min("id").alias("id"))
