@@ -20,7 +20,7 @@ from railyard.functions.text import col_, collapse_ws
 
 # Comments (an unclosed one runs to the end) and raw-text elements, matched in
 # one pass so whichever starts first wins, as an HTML tokenizer would.
-HIDDEN = r"(?is)<!--.*?(?:-->|$)|<(script|style)\b[^>]*+>.*?(?:</\1\s*>|$)"
+HIDDEN = r"(?is)<!--.*?(?:-->|$)|<(script|style)\b[^>]*+>.*?(?:(</\1\s*>)|$)"
 # Start and end tags (quoted attribute values may hold '>'), declarations and
 # processing instructions.
 TAG = r"""</?[A-Za-z](?:=\s*"[^"]*"|=\s*'[^']*'|[^>])*+>|<![^>]*>|<\?[^>]*>"""
@@ -50,8 +50,12 @@ def _unescape(s: pd.Series) -> pd.Series:
 
 
 def strip_markup(c) -> Column:
-    """Drop hidden content and replace every tag by a space."""
-    no_hidden = F.regexp_replace(col_(c), HIDDEN, " ")
+    """Drop hidden content and replace every tag by a space.
+
+    A comment leaves nothing, so it doesn't split a word; a script or style
+    leaves its end tag, which then separates like any tag.
+    """
+    no_hidden = F.regexp_replace(col_(c), HIDDEN, "$2")
     return F.regexp_replace(no_hidden, TAG, " ")
 
 

@@ -255,7 +255,7 @@ def validate_routes(spark, base_dir):
 
 
 def _merged(spark, base_dir):
-    return D.merge_routes(_t(spark, base_dir).shard_rows)
+    return D.merged_view(_t(spark, base_dir).shard_rows)
 
 
 def journey_times(spark, base_dir):
@@ -305,7 +305,7 @@ def fare_from_distance(spark, base_dir):
 # ------------------------------------------------------------ network
 
 def _edges(spark, base_dir):
-    return G.direct_edges(_merged(spark, base_dir))
+    return G.direct_edges(_t(spark, base_dir).shard_rows)
 
 
 def fewest_changes(spark, base_dir):

@@ -98,6 +98,18 @@ def merge_routes(shard_rows: DataFrame, pattern: str | None = None, check: bool
     )
 
 
+def merged_view(shard_rows: DataFrame) -> DataFrame:
+    """``merge_routes`` for queries that need few columns.
+
+    Every column is an aggregate of its own, so the optimizer drops those that
+    the query doesn't use, down to the scan.
+    """
+    order = F.struct("file_path", "line_no")
+    values = [F.min_by(c, order).alias(c) for c in ROUTE_COLUMNS if c not in ROUTE_KEY]
+    first = shard_rows.groupBy(train_key("train_no").alias("_train_key"), *ROUTE_KEY).agg(*values, F.min(order).alias("_first"))
+    return first.select(*ROUTE_COLUMNS, "_first.file_path", "_first.line_no")
+
+
 def merge_summary(shard_rows: DataFrame, pattern: str | None = None) -> DataFrame:
     """Files read, input rows and merged rows; fails when no file matches."""
     rows = select_files(shard_rows, pattern)

@@ -95,7 +95,7 @@ def crawl_throughput(scanned: DataFrame) -> DataFrame:
     """Journal lines, rows written and distinct pairs per hour and source."""
     return (
         scanned.filter(F.col("logged_ts").isNotNull())
-        .groupBy(F.date_trunc("hour", "logged_ts").alias("hour"), "source")
+        .groupBy(F.timestamp_seconds(F.floor(F.unix_seconds("logged_ts") / 3600) * 3600).alias("hour"), "source")
         .agg(
             F.count(F.lit(1)).alias("lines"),
             F.coalesce(F.sum("rows_written"), F.lit(0)).cast("long").alias("rows"),

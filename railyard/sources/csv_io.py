@@ -9,6 +9,7 @@ sorted in one task.
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window, functions as F
@@ -91,46 +92,27 @@ def publish_csv(df: DataFrame, path: str) -> None:
 
 
 def publish_versioned(df: DataFrame, path: str, fmt: str = "parquet") -> str:
-    """Write a new version under ``path`` and switch readers to it in one rename.
+    """Write a new version under ``path``; readers switch to it when it is complete.
 
-    Readers resolve ``path/_LATEST`` (a one-line file naming the version
-    folder).  The pointer is written next to it and renamed over it, which is
-    atomic on HDFS-like file systems; earlier versions are left in place.
+    Version folders sort by time, and the writer's success marker appears in
+    one step, so there is no moment without a current version.
     """
-    spark = df.sparkSession
-    version = f"v-{uuid.uuid4().hex[:12]}"
-    target = f"{path.rstrip('/')}/{version}"
+    target = f"{path.rstrip('/')}/v-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
     df.write.format(fmt).options(**(CSV_WRITE_OPTIONS if fmt == "csv" else {})).save(target)
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    Path = jvm.org.apache.hadoop.fs.Path
-    latest = Path(f"{path.rstrip('/')}/_LATEST")
-    staging = Path(f"{path.rstrip('/')}/_LATEST.{version}")
-    fs = latest.getFileSystem(conf)
-    out = fs.create(staging, True)
-    out.write(bytearray(version.encode("utf-8")))
-    out.close()
-    if fs.exists(latest):
-        fs.delete(latest, False)
-    fs.rename(staging, latest)
     return target
 
 
 def read_versioned(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """The version of a table that ``publish_versioned`` last switched readers to."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    latest = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/_LATEST")
-    stream = latest.getFileSystem(conf).open(latest)
-    try:
-        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        version = reader.readLine().strip()
-    finally:
-        stream.close()
+    """The newest complete version that ``publish_versioned`` wrote."""
+    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/v-*/_SUCCESS")
+    found = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(root)
+    if not found:
+        raise FileNotFoundError(f"no complete version under {path}")
+    newest = max(f.getPath().getParent().toString() for f in found)
     reader = spark.read.format(fmt)
     if fmt == "csv":
         reader = reader.option("header", "true")
-    return reader.load(f"{path.rstrip('/')}/{version}")
+    return reader.load(newest)
 
 
 def append_rows(df: DataFrame, path: str, fmt: str = "csv") -> int:

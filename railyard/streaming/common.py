@@ -31,16 +31,17 @@ def write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
     )
 
 
-def read_batches(spark: SparkSession, folder: str, before: int | None = None) -> DataFrame | None:
-    """All batch partitions written so far (optionally only those before ``before``)."""
-    try:
-        df = spark.read.parquet(folder)
-    except Exception:
-        # No batch has been committed yet.
-        return None
-    if before is not None:
-        df = df.filter(F.col("batch_id") < before)
-    return df
+def read_batches(spark: SparkSession, folder: str, schema: str, before: int | None = None) -> DataFrame:
+    """All batch partitions written so far, or those before ``before``; empty where none was written.
+
+    Any other failure to read raises, so that no batch takes written rows for missing.
+    """
+    schema = f"{schema}, batch_id long"
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    if not path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
+        return spark.createDataFrame([], schema)
+    df = spark.read.schema(schema).parquet(folder)
+    return df if before is None else df.filter(F.col("batch_id") < before)
 
 
 def run_to_completion(writer) -> None:

@@ -31,6 +31,13 @@ from railyard.streaming.common import read_batches, write_batch
 
 ROUTE_KEY = ["_train_key", "start_station_id", "end_station_id"]
 
+ROUTES_OUT = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in ROUTE_FIELDS) + ", response_id long, train_pos int"
+STOPS_OUT = (
+    "train_no string, page_id long, fetched_at timestamp, "
+    "stops array<struct<stop_seq:int,arrival:string,departure:string,station:string>>"
+)
+KEYS_OUT = "_train_key string, start_station_id int, end_station_id int, key_bucket int"
+
 
 # ---------------------------------------------------------------- stream_routes
 
@@ -52,15 +59,15 @@ def routes_batch(batch: DataFrame, batch_id: int, stations: DataFrame, out_dir:
     )
     firsts = keep_first(rows, ROUTE_KEY, ["response_id", "train_pos"], [*ROUTE_COLUMNS, "response_id", "train_pos", "_train_key"])
     firsts = firsts.withColumn("key_bucket", _key_bucket()).cache()
-    earlier = read_batches(spark, keys_dir, before=batch_id)
-    if earlier is not None:
-        # Only the key buckets this batch touches are read (at most KEY_BUCKETS values).
-        touched = [r[0] for r in firsts.select("key_bucket").distinct().collect()]
-        seen = earlier.filter(F.col("key_bucket").isin(touched)).select(*ROUTE_KEY, "key_bucket")
-        firsts = firsts.join(seen, [*ROUTE_KEY, "key_bucket"], "left_anti")
+    # Only the key buckets this batch touches are read (at most KEY_BUCKETS values).
+    touched = [r[0] for r in firsts.select("key_bucket").distinct().collect()]
+    seen = read_batches(spark, keys_dir, KEYS_OUT, before=batch_id).filter(F.col("key_bucket").isin(touched))
+    firsts = firsts.join(seen.select(*ROUTE_KEY, "key_bucket"), [*ROUTE_KEY, "key_bucket"], "left_anti")
     new_rows = firsts.drop("_train_key", "key_bucket")
     write_batch(new_rows, routes_dir, batch_id)
-    mine_keys = spark.read.parquet(routes_dir).filter(F.col("batch_id") == batch_id).select(
+    # What this batch committed, read back from its partition.
+    mine = read_batches(spark, routes_dir, ROUTES_OUT).filter(F.col("batch_id") == batch_id)
+    mine_keys = mine.select(
         train_key("train_no").alias("_train_key"), "start_station_id", "end_station_id"
     ).withColumn("key_bucket", _key_bucket())
     (
@@ -69,8 +76,6 @@ def routes_batch(batch: DataFrame, batch_id: int, stations: DataFrame, out_dir:
         .partitionBy("batch_id", "key_bucket").parquet(keys_dir)
     )
     firsts.unpersist()
-    # Count what this batch actually committed, read back from its partition.
-    mine = spark.read.parquet(routes_dir).filter(F.col("batch_id") == batch_id)
     written = mine.groupBy("response_id").agg(F.count(F.lit(1)).alias("n"))
     entries = with_outcome(batch).join(written, "response_id", "left").select(
         "response_id", F.col("start_id"), F.col("end_id"),
@@ -97,7 +102,7 @@ def start_stream_routes(responses_stream: DataFrame, stations: DataFrame, out_di
 
 
 def read_stream_routes(spark: SparkSession, out_dir: str) -> DataFrame:
-    df = read_batches(spark, os.path.join(out_dir, "routes"))
+    df = read_batches(spark, os.path.join(out_dir, "routes"), ROUTES_OUT)
     return df.select(*ROUTE_COLUMNS, "response_id", F.col("train_pos").cast("int"))
 
 
@@ -137,83 +142,40 @@ def start_stream_dedup(shard_stream: DataFrame, out_dir: str, checkpoint: str):
 
 
 def read_stream_dedup(spark: SparkSession, out_dir: str) -> DataFrame:
-    return read_batches(spark, out_dir).select("start_station_id", "end_station_id", "train_no", "file_path", "line_no")
+    return read_batches(spark, out_dir, DEDUP_OUT).select("start_station_id", "end_station_id", "train_no", "file_path", "line_no")
 
 
 # ---------------------------------------------------------------- stream_resume_gate
 
-GATE_OUT = "journal_file string, line_no long, start_id int, end_id int, logged_ts timestamp, decision string"
-
+GATE_OUT = "journal_file string, line_no long, start_id int, end_id int, logged_us long, decision string"
 
-def _gate(ttl_seconds: float, lateness_seconds: float | None = None):
-    ttl = pd.Timedelta(seconds=ttl_seconds)
-    # With a lateness bound, lines older than (newest - ttl - lateness) can no
-    # longer be anyone's predecessor except the last of them, so state keeps
-    # that one line and everything newer.  Without a bound nothing is pruned.
-    horizon = None if lateness_seconds is None else ttl + pd.Timedelta(seconds=lateness_seconds)
 
+def _gate(ttl: int):
     def decide(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        """Per pair: decisions for new lines, and new decisions for lines whose predecessor changed.
-
-        State keeps the pair's lines seen so far, in event-time order, so a late
-        line can be placed and its successor re-decided.
-        """
-        new = pd.concat(list(pdfs), ignore_index=True)
-        if state.exists:
-            old_ts, old_f, old_l = state.get
-            old = pd.DataFrame({"logged_ts": pd.to_datetime(list(old_ts), utc=True),
-                                "journal_file": list(old_f), "line_no": list(old_l)})
-        else:
-            old = pd.DataFrame({"logged_ts": pd.to_datetime([], utc=True), "journal_file": [], "line_no": []})
-        if new.empty:
-            return
-        new = new.assign(logged_ts=pd.to_datetime(new["logged_ts"], utc=True))
-        old = old.assign(_new=False, _prev_old=None)
-        allrows = pd.concat([old, new[["logged_ts", "journal_file", "line_no"]].assign(_new=True)], ignore_index=True)
-        allrows = allrows.drop_duplicates(["journal_file", "line_no"], keep="first")
-        allrows = allrows.sort_values(["logged_ts", "journal_file", "line_no"], kind="mergesort").reset_index(drop=True)
-        prev_ts = allrows["logged_ts"].shift(1)
-        decision = (prev_ts.notna() & (prev_ts > allrows["logged_ts"] - ttl)).map({True: "skip", False: "run"})
-        allrows["decision"] = decision
-        # Lines to (re-)emit: new lines, and the line right after each new line.
-        is_new = allrows["_new"].astype(bool)
-        emit = is_new | is_new.shift(1, fill_value=False)
-        out = allrows[emit]
-        if horizon is not None and len(allrows) > 1:
-            cutoff = allrows["logged_ts"].iloc[-1] - horizon
-            older = allrows.index[allrows["logged_ts"] < cutoff]
-            if len(older) > 1:
-                allrows = allrows.loc[older[-1]:]
-        state.update((
-            [t.to_pydatetime() for t in allrows["logged_ts"]],
-            allrows["journal_file"].tolist(),
-            [int(x) for x in allrows["line_no"]],
-        ))
-        yield pd.DataFrame({
-            "journal_file": out["journal_file"].values,
-            "line_no": out["line_no"].astype("int64").values,
-            "start_id": key[0], "end_id": key[1],
-            "logged_ts": out["logged_ts"].values,
-            "decision": out["decision"].values,
-        })
+        """Decide a pair's new lines in order of time; the state holds the pair's last time in microseconds."""
+        last = state.get[0] if state.exists else None
+        new = pd.concat(list(pdfs), ignore_index=True).sort_values(["logged_us", "journal_file", "line_no"], kind="mergesort")
+        times = new["logged_us"].tolist()
+        before = [last, *times[:-1]]
+        new["decision"] = ["skip" if b is not None and t - b < ttl else "run" for t, b in zip(times, before)]
+        state.update((max(times[-1], times[-1] if last is None else last),))
+        yield new[["journal_file", "line_no", "start_id", "end_id", "logged_us", "decision"]]
 
     return decide
 
 
-def start_stream_resume_gate(journal_stream: DataFrame, out_dir: str, checkpoint: str, ttl_days: float = 7,
-                             allowed_lateness_days: float | None = None):
-    """Run/skip per journal line, keyed by pair.
+def start_stream_resume_gate(journal_stream: DataFrame, out_dir: str, checkpoint: str, ttl_days: float = 7):
+    """Run/skip per journal line as it arrives, keyed by pair.
 
-    ``allowed_lateness_days`` bounds the state kept per pair; a line arriving
-    later than that behind the pair's newest line is decided against the
-    pruned history.  The default keeps every line and is exact for any order.
+    Each pair's state is one number, so all state is bounded by the number of
+    station pairs.  A late line is judged against the newest time seen;
+    ``read_stream_resume_gate`` settles it and its successor.
     """
     lines = journal_stream.select(
-        "journal_file", "line_no", "start_id", "end_id", parse_journal_time("logged_at").alias("logged_ts")
-    ).filter(F.col("logged_ts").isNotNull())
+        "journal_file", "line_no", "start_id", "end_id", F.unix_micros(parse_journal_time("logged_at")).alias("logged_us")
+    ).filter(F.col("logged_us").isNotNull())
     decided = lines.groupBy("start_id", "end_id").applyInPandasWithState(
-        _gate(ttl_days * 86400.0, None if allowed_lateness_days is None else allowed_lateness_days * 86400.0), GATE_OUT,
-        "ts array<timestamp>, files array<string>, lines array<long>", "append", GroupStateTimeout.NoTimeout,
+        _gate(int(ttl_days * 86_400_000_000)), GATE_OUT, "last long", "append", GroupStateTimeout.NoTimeout
     )
     return (
         decided.writeStream.foreachBatch(lambda df, bid: write_batch(df, out_dir, bid))
@@ -221,12 +183,14 @@ def start_stream_resume_gate(journal_stream: DataFrame, out_dir: str, checkpoint
     )
 
 
-def read_stream_resume_gate(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Latest decision per line (a later batch may revise a line after a late arrival)."""
-    df = read_batches(spark, out_dir)
-    best = F.max_by(F.struct("start_id", "end_id", "logged_ts", "decision"), "batch_id")
-    return df.groupBy("journal_file", "line_no").agg(best.alias("b")).select(
-        "journal_file", "line_no", "b.start_id", "b.end_id", "b.logged_ts", "b.decision"
+def read_stream_resume_gate(spark: SparkSession, out_dir: str, ttl_days: float = 7) -> DataFrame:
+    """The settled decision of every line: ``skip`` if the pair's previous line is less than ``ttl_days`` older."""
+    lines = read_batches(spark, out_dir, GATE_OUT).dropDuplicates(["journal_file", "line_no"])
+    before = F.lag("logged_us").over(Window.partitionBy("start_id", "end_id").orderBy("logged_us", "journal_file", "line_no"))
+    recent = F.col("logged_us") - before < int(ttl_days * 86_400_000_000)
+    return lines.withColumn("recent", recent).select(
+        "journal_file", "line_no", "start_id", "end_id", F.timestamp_micros("logged_us").alias("logged_ts"),
+        F.when(F.col("recent"), "skip").otherwise("run").alias("decision"),
     )
 
 
@@ -259,8 +223,8 @@ def start_stream_progress(journal_stream: DataFrame, out_dir: str, checkpoint: s
 
 def read_stream_progress(spark: SparkSession, out_dir: str) -> DataFrame:
     """Latest counters per (file, window) with running totals over the file's windows."""
-    df = read_batches(spark, out_dir)
     cols = ["done", "cache", "net", "timeout", "http", "err", "skipped", "rows"]
+    df = read_batches(spark, out_dir, "journal_file string, window_start timestamp, " + ", ".join(f"{c} long" for c in cols))
     latest = df.groupBy("journal_file", "window_start").agg(
         F.max_by(F.struct(*cols), "batch_id").alias("c")
     ).select("journal_file", "window_start", *[F.col(f"c.{c}").cast("long").alias(c) for c in cols])
@@ -295,6 +259,6 @@ def parsed_details_stream(detail_stream: DataFrame) -> DataFrame:
 
 
 def read_stream_latest_stops(spark: SparkSession, out_dir: str) -> DataFrame:
-    df = read_batches(spark, out_dir)
+    df = read_batches(spark, out_dir, STOPS_OUT)
     best = F.max_by(F.struct("page_id", "fetched_at", "stops"), F.struct("fetched_at", "page_id"))
     return df.groupBy("train_no").agg(best.alias("b")).select("train_no", "b.page_id", "b.fetched_at", "b.stops")

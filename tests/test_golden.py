@@ -289,3 +289,11 @@ def test_refresh_newest_capture_wins(spark):
     ], upd_schema)
     got = {(r.train_no, r.dest_station, r.origin, r.response_id) for r in D.refresh_routes(base, updates).collect()}
     assert got == {("0042", "newer", "update", 10), ("7", "keep", "base", None), ("9", "fresh", "update", 12)}
+
+
+def test_comment_inside_a_word_leaves_no_gap(spark):
+    from railyard.functions.html import html_to_text
+
+    pages = ["Ka<!-- x -->ndy", "a<script>var t='<!--';</script>b --> c", "a<style>p{}</style>b", "x<!-- <script> -->y</p>z"]
+    got = spark.createDataFrame([(i, p) for i, p in enumerate(pages)], "i int, html string").orderBy("i").select(html_to_text("html"))
+    assert [r[0] for r in got.collect()] == ["Kandy", "a b --> c", "a b", "xy z"]
