@@ -29,11 +29,12 @@ from pyspark.sql import functions as F
 from railyard.llm.tables import table
 
 #: Encoded words that a task remembers.
-WORDS_HELD = 400_000
+WORDS_HELD = 150_000
 #: Token pairs that a task remembers.
-PAIRS_HELD = 1_000_000
+PAIRS_HELD = 200_000
 _NO_MERGE = 1 << 60
 _IDS_AT_ONCE = 1 << 16
+_ROWS_AT_ONCE = 256
 _WHITE = "\t-\r \x85\xa0  -     　"
 _ASCII_WORDS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^\t-\r a-z0-9]+")
 _WORDS = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|\p{{L}}+|\p{{N}}|[^{_WHITE}\p{{L}}\p{{N}}]+")
@@ -174,7 +175,7 @@ def encode_documents(docs: DataFrame, vocabulary_path: str, with_tokens: bool =
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = _encoder(vocabulary.value)
-        for batch in batches:
+        for batch in (b.slice(a, _ROWS_AT_ONCE) for b in batches for a in range(0, max(1, b.num_rows), _ROWS_AT_ONCE)):
             out = {name: [] for name in columns}
             for doc, text in zip(batch.column(0), batch.column(1)):
                 ids = bpe.encode(text.as_py() or "")

@@ -137,8 +137,8 @@ def _visits(signatures: DataFrame, percent: int) -> DataFrame:
     sized = hits.join(sizes, "set_id").withColumn("rest", F.col("n") - F.col("rank"))
     matrix = sized.groupBy("token", F.col("home").alias("group")).agg(F.min("n").alias("least"), F.max("n").alias("most"), F.max("rest").alias("most_rest"))
     fits = (F.col("most") * 100 >= F.col("n") * percent) & linked(F.least("rest", "most_rest"), F.col("n"), F.col("least"), percent)
-    # A pair in two groups meets in the lower-numbered one.
-    visits = sized.join(matrix, "token").where(fits & (F.col("group") <= F.col("home")))
+    # A pair in two groups meets in the lower-numbered one; a member is always at home.
+    visits = sized.join(matrix, "token").where((F.col("group") == F.col("home")) | fits & (F.col("group") < F.col("home")))
     visits = cut_lineage(visits.select("group", "set_id", (F.col("group") == F.col("home")).alias("member")).distinct())
     drop_table(hits)
     return _crowded(visits)
