@@ -12,12 +12,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from railyard.llm.tables import table
 from railyard.session import cut_lineage
@@ -109,17 +111,22 @@ def learn_lexicon(labelled: DataFrame) -> dict[str, float]:
 
 
 def with_features(docs: DataFrame, lexicon: dict[str, float]) -> DataFrame:
-    """``docs``, which has a column ``text``, with the ``FEATURES`` in its place."""
+    """``docs`` with the ``FEATURES`` of its texts.
+
+    The texts are a column ``text``, which isn't returned, or a field ``text``
+    of a struct column ``row``, which is returned whole.
+    """
     held = docs.sparkSession.sparkContext.broadcast(lexicon)
     others = [c for c in docs.columns if c != "text"]
 
     def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            table = np.array([features_of(t.as_py(), held.value) for t in batch.column(len(others))], np.float64).reshape(-1, len(FEATURES))
-            yield pa.RecordBatch.from_arrays([*batch.columns[: len(others)], *map(pa.array, table.T)], [*others, *FEATURES])
+            texts = batch.column("text") if "text" in batch.schema.names else pc.struct_field(batch.column("row"), "text")
+            table = np.array([features_of(t.as_py(), held.value) for t in texts], np.float64).reshape(-1, len(FEATURES))
+            yield pa.RecordBatch.from_arrays([*map(batch.column, others), *map(pa.array, table.T)], [*others, *FEATURES])
 
-    schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema if f.name != "text"), *(f"{n} double" for n in FEATURES)])
-    return docs.select(*others, "text").mapInArrow(measured, schema)
+    schema = StructType([*(f for f in docs.schema if f.name != "text"), *(StructField(n, DoubleType()) for n in FEATURES)])
+    return docs.mapInArrow(measured, schema)
 
 
 class ToxicityModel:
@@ -153,7 +160,7 @@ class ToxicityModel:
         return scored.withColumn("raw", vector_to_array("probability")[1])
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """``docs``, which has a column ``text``, with a ``score`` from 0 to 1 in its place."""
+        """``docs`` with a ``score`` from 0 to 1; its texts stand where ``with_features`` reads them."""
         kept = [c for c in docs.columns if c != "text"]
         if self.constant in (0.0, 1.0):
             return docs.select(*kept, F.lit(float(self.constant)).alias("score"))
@@ -190,5 +197,5 @@ def toxicity_scores(spark, sf_dir: str) -> DataFrame:
 
 def remove_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.5) -> DataFrame:
     """``docs`` without the rows whose text scores ``threshold`` or more."""
-    scored = fit_toxicity(docs, labels).score(docs.select(F.struct("*").alias("row"), "text"))
+    scored = fit_toxicity(docs, labels).score(docs.select(F.struct("*").alias("row")))
     return scored.where(F.col("score") < threshold).select("row.*")
