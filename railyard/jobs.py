@@ -112,6 +112,10 @@ def timetable_changes(spark, base_dir):
     return A.timetable_changes(t.route_responses, t.station_list)
 
 
+def fare_changes(spark, base_dir):
+    return A.fare_changes(_t(spark, base_dir).route_responses)
+
+
 def approx_busy_pairs(spark, base_dir, phi=0.01):
     return A.approx_busy_pairs(_t(spark, base_dir).route_responses, phi)
 
@@ -353,6 +357,10 @@ def latest_stop_list(spark, base_dir, as_of=AS_OF):
     return S.latest_stop_list(S.nest_stops(_parsed_details(spark, base_dir)), as_of)
 
 
+def stop_times_board(spark, base_dir, as_of=AS_OF):
+    return S.stop_times_board(latest_stop_list(spark, base_dir, as_of), _t(spark, base_dir).station_list)
+
+
 def all_stops(spark, base_dir, as_of=AS_OF):
     return S.all_stops(_parsed_details(spark, base_dir), as_of)
 

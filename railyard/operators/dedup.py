@@ -81,20 +81,21 @@ def union_shards(shard_rows: DataFrame) -> DataFrame:
     return ranked.select("file_path", "line_no", "ingest_rank", "shard", "shards")
 
 
-def keep_first(rows: DataFrame, key: list, order: list, values: list) -> DataFrame:
-    """Per key, the ``values`` of the row that is smallest by ``order``."""
-    agg = F.min_by(F.struct(*values), F.struct(*order)).alias("_v")
+def keep_first(rows: DataFrame, key: list, order: list, values: list, keep: str = "first") -> DataFrame:
+    """Per key, the ``values`` of the row that is smallest by ``order``, or with ``keep='last'`` largest."""
+    agg = {"first": F.min_by, "last": F.max_by}[keep](F.struct(*values), F.struct(*order)).alias("_v")
     return rows.groupBy(*key).agg(agg).select("_v.*")
 
 
-def merge_routes(shard_rows: DataFrame, pattern: str | None = None, check: bool = True) -> DataFrame:
-    """One row per route key: the first by (file_path, line_no), values as written."""
+def merge_routes(shard_rows: DataFrame, pattern: str | None = None, check: bool = True,
+                 keep: str = "first") -> DataFrame:
+    """One row per route key: the first, or last, by (file_path, line_no), values as written."""
     rows = select_files(shard_rows, pattern)
     if check and pattern is not None and rows.select("file_path").limit(1).count() == 0:
         raise FileNotFoundError(f"no shard file matches {pattern!r}")
     keyed = rows.withColumn("_train_key", train_key("train_no"))
     return keep_first(
-        keyed, ["_train_key", *ROUTE_KEY], ["file_path", "line_no"], [*ROUTE_COLUMNS, "file_path", "line_no"]
+        keyed, ["_train_key", *ROUTE_KEY], ["file_path", "line_no"], [*ROUTE_COLUMNS, "file_path", "line_no"], keep
     )
 
 

@@ -234,14 +234,29 @@ def fold_name(c) -> Column:
     return F.lower(F.upper(collapse_ws(c)))
 
 
+def _name_matches(stations: DataFrame) -> DataFrame:
+    """Per folded station name: how many ids it stands for, and the least."""
+    return stations.groupBy(fold_name("station_name").alias("_k")).agg(
+        F.count_distinct("station_id").alias("n_matches"), F.min("station_id").alias("_sid")
+    )
+
+
+def stop_times_board(latest: DataFrame, stations: DataFrame) -> DataFrame:
+    """Every call of every train, from the trains' latest stop lists, with the station's id where its name has one.
+
+    A train that calls at a station twice has two rows; stops whose name
+    matches no station or several stay, with a null id.
+    """
+    calls = latest.filter(F.col("train_no").isNotNull()).select("train_no", F.inline("stops"))
+    named = calls.withColumn("_k", fold_name("station")).join(_name_matches(stations), "_k", "left")
+    station_id = F.when(F.col("n_matches") == 1, F.col("_sid")).alias("station_id")
+    return named.select(station_id, "station", "train_no", "stop_seq", "arrival", "departure")
+
+
 def resolve_stop_stations(stops: DataFrame, stations: DataFrame) -> DataFrame:
     """Each distinct station text of the stop table mapped to a station id when unique."""
     texts = stops.groupBy("station").agg(F.count(F.lit(1)).alias("n_stops"))
-    names = stations.select(fold_name("station_name").alias("_k"), "station_id").distinct()
-    matches = names.groupBy("_k").agg(
-        F.count_distinct("station_id").alias("n_matches"), F.min("station_id").alias("_sid")
-    )
-    j = texts.withColumn("_k", fold_name("station")).join(matches, "_k", "left")
+    j = texts.withColumn("_k", fold_name("station")).join(_name_matches(stations), "_k", "left")
     n = F.coalesce(F.col("n_matches"), F.lit(0)).cast("int")
     return j.select(
         "station",

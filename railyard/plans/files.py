@@ -38,16 +38,19 @@ def run_route_shard(responses: DataFrame, stations: DataFrame, scanned_journal:
     entries = R.journal_entries(run, as_of)
     csv_io.append_rows(entries.orderBy("pair_idx").select("logged_at", "start_id", "end_id", "rows_written", "source"),
                        os.path.join(base, "journal"))
-    partial = csv_io.scan_route_csv(responses.sparkSession, os.path.join(base, "routes.partial", "*.csv"))
+    partial = csv_io.scan_route_csv(responses.sparkSession, os.path.join(base, "routes.partial", "*", "*.csv"))
     final = D.merge_routes(partial, check=False).select(*ROUTE_COLUMNS)
     csv_io.publish_csv(final, os.path.join(base, "routes"))
     return R.run_summary(run, entries).filter(F.col("shard").isNotNull())
 
 
-def run_merge(spark: SparkSession, pattern: str, out_csv: str) -> dict:
-    """Merge shard route files into one table; returns files read and rows written."""
+def run_merge(spark: SparkSession, pattern: str, out_csv: str, keep: str = "first") -> dict:
+    """Merge shard route files into one table; returns files read and rows written.
+
+    ``keep='last'`` lets a later crawl's rows replace earlier ones.
+    """
     rows = csv_io.scan_route_csv(spark, pattern)
-    merged = D.merge_routes(rows, check=False)
+    merged = D.merge_routes(rows, check=False, keep=keep)
     csv_io.publish_csv(merged.select(*ROUTE_COLUMNS), out_csv)
     summary = D.merge_summary(rows).first()
     if summary is None or summary["n_files"] == 0:

@@ -1,10 +1,9 @@
 """Route and journal CSV files: scans that keep file order, and writers.
 
 Shard CSV files differ in their headers (older runs lack ``train_type``), so a
-scan reads every file as lines, takes each file's first line as its header,
-and picks fields by column name; a column a file lacks is null.  Line numbers
-come from block offsets and each split's running row id, so no file is ever
-sorted in one task.
+scan takes each file's first row as its header and picks fields by column
+name; a column a file lacks is null.  Row numbers come from the running row
+id of the task that reads the file, so nothing is sorted.
 """
 
 from __future__ import annotations
@@ -12,10 +11,12 @@ from __future__ import annotations
 import time
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window, functions as F
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
 from pyspark.sql import types as T
 
 from railyard import schemas
+from railyard.operators.dedup import ingest_rank
 
 CSV_WRITE_OPTIONS = {
     "header": "true",
@@ -28,54 +29,46 @@ CSV_WRITE_OPTIONS = {
 }
 
 
-def _lines_with_position(spark: SparkSession, pattern: str) -> DataFrame:
-    """Every physical line of the matching files with file_path and 0-based line index."""
-    raw = spark.read.text(pattern).select(
-        F.col("_metadata.file_path").alias("file_path"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("mid"),
-        F.col("value"),
-    )
-    blocks = raw.groupBy("file_path", "block").agg(F.min("mid").alias("first_mid"), F.count(F.lit(1)).alias("n"))
-    w = Window.partitionBy("file_path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = blocks.select("file_path", "block", "first_mid", F.coalesce(F.sum("n").over(w), F.lit(0)).alias("off"))
-    return raw.join(offsets, ["file_path", "block"]).select(
-        "file_path", (F.col("off") + F.col("mid") - F.col("first_mid")).alias("line_idx"), "value"
-    )
-
-
 def scan_route_csv(spark: SparkSession, pattern: str, schema: T.StructType = schemas.ROUTE_CSV,
                    require_match: bool = True) -> DataFrame:
-    """Rows of route CSV files matching ``pattern``: file_path, line_no (1-based data line), typed columns.
+    """Rows of route CSV files matching ``pattern``: file_path, line_no (1-based data row), typed columns.
 
-    Fields are matched by header name; empty fields read as null.  With
+    Fields are matched by header name; empty fields read as null.  A quoted
+    field may hold newlines, so each file is read by one task.  With
     ``require_match`` a pattern that matches no file raises.
     """
     try:
-        lines = _lines_with_position(spark, pattern)
-    except Exception as e:
+        physical = spark.read.text(pattern)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         if require_match:
             raise FileNotFoundError(f"no route file matches {pattern!r}") from e
         empty = T.StructType([T.StructField("file_path", T.StringType()), T.StructField("line_no", T.LongType()),
                               *schema.fields])
         return spark.createDataFrame([], empty)
-    width = 64
-    raw_ddl = ", ".join(f"c{i} STRING" for i in range(width))
-    parsed = lines.select(
-        "file_path", "line_idx",
-        F.from_csv("value", F.lit(raw_ddl),
-                   {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
-                    "mode": "PERMISSIVE"}).alias("f"),
-    ).select("file_path", "line_idx", F.array(*[F.col(f"f.c{i}") for i in range(width)]).alias("fields"))
-    headers = parsed.filter(F.col("line_idx") == 0).select("file_path", F.col("fields").alias("header"))
-    data = parsed.filter(F.col("line_idx") > 0).join(headers, "file_path")
+    # Every header that matters names a wanted column, so these lines bound the width.
+    names_one = F.lit(False)
+    for name in schema.names:
+        names_one = names_one | F.col("value").contains(name)
+    width = physical.filter(names_one).agg(F.max(F.size(F.split("value", ",")))).first()[0] or 1
+    columns = [f"c{i}" for i in range(width)]
+    records = (
+        spark.read.schema(", ".join(f"{c} STRING" for c in columns))
+        .options(escape='"', multiLine=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+        .csv(pattern)
+        .select(F.col("_metadata.file_path").alias("file_path"), F.monotonically_increasing_id().alias("mid"),
+                F.array(*columns).alias("fields"))
+    )
+    headers = records.groupBy("file_path").agg(F.min("mid").alias("first"), F.min_by("fields", "mid").alias("header"))
+    data = records.join(headers, "file_path").filter(F.col("mid") > F.col("first"))
     cols = []
     for field in schema.fields:
         pos = F.array_position(F.col("header"), F.lit(field.name))
         text = F.when(pos > 0, F.element_at(F.col("fields"), pos.cast("int")))
         text = F.nullif(text, F.lit(""))
         cols.append((text if isinstance(field.dataType, T.StringType) else text.try_cast(field.dataType)).alias(field.name))
-    return data.select("file_path", F.col("line_idx").alias("line_no"), *cols)
+    return data.select("file_path", (F.col("mid") - F.col("first")).alias("line_no"), *cols)
 
 
 def scan_journal_csv(spark: SparkSession, pattern: str) -> DataFrame:
@@ -118,15 +111,16 @@ def read_versioned(spark: SparkSession, path: str, fmt: str = "parquet") -> Data
 def append_rows(df: DataFrame, path: str, fmt: str = "csv") -> int:
     """Append rows to a table; an empty batch writes nothing.  Returns the rows written.
 
-    The count is observed while the rows are written, not by a second pass.
+    Each batch gets a folder named by its time, ``<path>/append-<time>/``, so
+    that file paths sort in the order of writing.  The count is observed while the rows are written, not by a second pass.
     """
     if df.isEmpty():
         return 0
     obs = Observation("append_rows")
-    writer = df.observe(obs, F.count(F.lit(1)).alias("n")).write.mode("append")
+    writer = df.observe(obs, F.count(F.lit(1)).alias("n")).write
     if fmt == "csv":
         writer = writer.options(**CSV_WRITE_OPTIONS)
-    writer.format(fmt).save(path)
+    writer.format(fmt).save(f"{path.rstrip('/')}/append-{time.time_ns():020d}")
     return int(obs.get["n"])
 
 
@@ -155,12 +149,12 @@ STATION_CSV = T.StructType([
 
 
 def scan_stations_csv(spark: SparkSession, pattern: str) -> DataFrame:
-    """A published station CSV in file order: station_pos is the 0-based data line.
+    """A published station CSV in file order: station_pos is the 0-based data row, counted over its part files.
 
     Ids that are not plain integers are left out; names are kept as written.
     """
-    rows = scan_route_csv(spark, pattern, STATION_CSV)
+    rows = ingest_rank(scan_route_csv(spark, pattern, STATION_CSV))
     sid = F.when(F.col("station_id").rlike(r"^\s*[0-9]+\s*$"), F.trim("station_id").try_cast("int"))
     return rows.select(
-        sid.alias("station_id"), "station_name", (F.col("line_no") - 1).cast("long").alias("station_pos")
+        sid.alias("station_id"), "station_name", (F.col("ingest_rank") - 1).alias("station_pos")
     ).filter(F.col("station_id").isNotNull())

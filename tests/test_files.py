@@ -73,7 +73,7 @@ def test_append_empty_writes_nothing(spark):
     one = spark.createDataFrame([("2026-01-01T00:00:00", 1, 2, 3, "net")], schemas.JOURNAL_CSV)
     assert csv_io.append_rows(one, out) == 1
     assert csv_io.append_rows(one, out) == 1
-    assert csv_io.scan_journal_csv(spark, os.path.join(out, "*.csv")).count() == 2
+    assert csv_io.scan_journal_csv(spark, os.path.join(out, "*", "*.csv")).count() == 2
 
 
 def test_missing_journal_is_empty(spark):
@@ -111,7 +111,7 @@ def test_route_shard_job(spark):
     s = summary[0]
     assert s.done == s.skipped_recent + s.cache_hits + s.net_hits + s.timeouts + s.errors + s.http
     base = os.path.join(out, "shard_1_of_4")
-    journal = csv_io.scan_journal_csv(spark, os.path.join(base, "journal", "*.csv"))
+    journal = csv_io.scan_journal_csv(spark, os.path.join(base, "journal", "*", "*.csv"))
     assert journal.count() == s.done
     final = csv_io.scan_route_csv(spark, os.path.join(base, "routes", "*.csv"))
     assert final.count() == s.rows_written
@@ -145,6 +145,33 @@ def test_station_csv_keeps_file_order(spark):
     assert got == [(502, "BOBO", 0), (64, "BODAHA  JUNCTION", 2), (7, "Arivial Nagar", 3)]
 
 
+def test_station_positions_run_over_part_files(spark):
+    out = os.path.join(tmp(), "stations")
+    rows = spark.range(40).select(F.col("id").cast("string").alias("station_id"), F.lit("X").alias("station_name"))
+    csv_io.publish_csv(rows.repartitionByRange(4, F.col("station_id").cast("int")), out)
+    got = csv_io.scan_stations_csv(spark, os.path.join(out, "*.csv")).collect()
+    assert len(got) == 40 and all(r.station_id == r.station_pos for r in got)
+
+
+def test_quoted_newlines_and_wide_files(spark):
+    out = os.path.join(tmp(), "wide")
+    wide = [F.lit(str(i)).alias(f"extra_{i}") for i in range(80)]
+    rows = spark.createDataFrame([("1", 'A\nB, "C"'), ("2", "\n\nD")], "station_id string, station_name string")
+    csv_io.publish_csv(rows.coalesce(1).select(*wide, "station_id", "station_name"), out)
+    got = csv_io.scan_stations_csv(spark, os.path.join(out, "*.csv")).orderBy("station_pos").collect()
+    assert [(r.station_id, r.station_name) for r in got] == [(1, 'A\nB, "C"'), (2, "\n\nD")]
+
+
+def test_appends_keep_their_order(spark):
+    out = os.path.join(tmp(), "routes")
+    for name in ("first", "second", "third"):
+        row = spark.range(1).select(*[F.lit({"train_no": "7", "start_station_id": "1", "end_station_id": "2", "train_name": name}.get(c)).cast("string").alias(c) for c in schemas.ROUTE_COLUMNS])
+        csv_io.append_rows(row, out)
+    rows = csv_io.scan_route_csv(spark, os.path.join(out, "*", "*.csv"))
+    assert [r.train_name for r in D.merge_routes(rows).collect()] == ["first"]
+    assert [r.train_name for r in D.merge_routes(rows, keep="last").collect()] == ["third"]
+
+
 def test_request_manifest(spark):
     from railyard.operators import planning as P
 
