@@ -23,7 +23,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, without the lines that ten or more sites show."""
+    """All documents, without the lines that ten or more sites show in different texts."""
+    add_to_workers(spark)
     return remove_spread_lines(docs)
 
 

@@ -1,16 +1,22 @@
-"""Removal of boilerplate lines: lines that many different sites show."""
+"""Removal of boilerplate lines: lines that many different sites show in different texts."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from railyard.llm.ngram_join import jaccard_groups
 from railyard.llm.tables import table
+from railyard.session import cut_lineage
 
 #: log2 of the sketch's registers: a relative error of 1.6 per cent; small counts are nearly exact.
 SKETCH_LG_K = 12
 #: Estimates within this share of the threshold are counted exactly: six standard errors.
 NEAR = 0.1
+#: Texts whose lengths differ by more than this factor are no copies of each other.
+COPY_LENGTHS = 1.25
+#: Every other bit of a long.
+EVEN_BITS = 0x5555555555555555
 
 
 def _let(value: Column, use) -> Column:
@@ -19,41 +25,69 @@ def _let(value: Column, use) -> Column:
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """``id, text_hash, pos, line, site, size`` for every line that isn't blank."""
-    lines = docs.select(
-        F.col("doc_id").alias("id"), F.xxhash64("text").alias("text_hash"), F.col("source").alias("site"), F.posexplode(F.split("text", "\n")).alias("pos", "line")
+    """``id, text_hash, length_class, site, pos, line`` for every line that isn't blank."""
+    length_class = F.least(F.floor(F.log(COPY_LENGTHS, F.length("text"))), F.lit(62)).cast("int")
+    texts = docs.select(
+        F.col("doc_id").alias("id"), F.xxhash64("text").alias("text_hash"), length_class.alias("length_class"), F.col("source").alias("site"), F.split("text", "\n").alias("parts")
     )
-    return lines.where("trim(line) <> ''").select("id", "text_hash", "site", "pos", F.xxhash64(F.trim("line")).alias("line"), F.length("line").alias("size"))
+    lines = texts.select("id", "text_hash", "length_class", "site", F.posexplode("parts").alias("pos", "line"))
+    return lines.where("trim(line) <> ''").withColumn("line", F.xxhash64(F.trim("line")))
 
 
-def spread_lines(docs: DataFrame, min_sites: int = 10) -> DataFrame:
-    """``line``: hashes of the trimmed lines that at least ``min_sites`` distinct ``source`` values show.
+def _widespread(lines: DataFrame, min_sites: int) -> DataFrame:
+    """``line, lengths``: lines of at least ``min_sites`` sites, and how many clearly different lengths their texts have.
 
     One HyperLogLog sketch of sites per line is merged by aggregation.  Where
-    its estimate is near the threshold, the sites are counted exactly.  A null
-    source is no site; blank lines are no lines.
+    its estimate is near the threshold, the sites are counted exactly.
     """
-    lines = _lines(docs)
-    sites = lines.groupBy("line").agg(F.hll_sketch_estimate(F.hll_sketch_agg("site", F.lit(SKETCH_LG_K))).alias("sites"))
-    candidates = sites.where(F.col("sites") >= min_sites * (1 - NEAR))
-    clear = candidates.where(F.col("sites") > min_sites * (1 + NEAR)).select("line")
-    near = candidates.where(F.col("sites") <= min_sites * (1 + NEAR)).select("line")
-    exact = lines.join(near, "line", "left_semi").select("line", "site").distinct().groupBy("line").agg(F.count("site").alias("sites"))
-    return clear.unionAll(exact.where(F.col("sites") >= min_sites).select("line"))
+    classes = F.bit_or(F.expr("shiftleft(1L, length_class)"))
+    sites = lines.groupBy("line").agg(F.hll_sketch_estimate(F.hll_sketch_agg("site", F.lit(SKETCH_LG_K))).alias("sites"), classes.alias("classes"))
+    # Lengths in neighbouring classes may be close, so only every other class counts.
+    lengths = F.greatest(F.bit_count(F.col("classes").bitwiseAND(F.lit(EVEN_BITS))), F.bit_count(F.col("classes").bitwiseAND(F.lit(EVEN_BITS << 1 & (1 << 63) - 1))))
+    candidates = cut_lineage(sites.where(F.col("sites") >= min_sites * (1 - NEAR)).select("line", "sites", lengths.alias("lengths")))
+    clear = candidates.where(F.col("sites") > min_sites * (1 + NEAR)).select("line", "lengths")
+    near = candidates.where(F.col("sites") <= min_sites * (1 + NEAR)).select("line", "lengths")
+    exact = lines.join(near, "line").select("line", "lengths", "site").distinct().groupBy("line", "lengths").agg(F.count("site").alias("sites"))
+    return clear.unionAll(exact.where(F.col("sites") >= min_sites).select("line", "lengths"))
 
 
-def remove_spread_lines(docs: DataFrame, min_sites: int = 10) -> DataFrame:
-    """``docs`` with boilerplate lines taken out of ``text``; every row and column stays.
-
-    A document of which such lines make up more than half is a copy found on
-    many sites rather than a page with boilerplate: its text stays whole, for
-    the near-copy stage.  A null text stays null.  Rows that repeat an id are
-    each treated by their own text.  ``n_chars``, where there is such a column,
-    keeps describing the text.
+def spread_lines(docs: DataFrame, min_sites: int = 10) -> DataFrame:
+    """``line``: hashes of the trimmed lines that at least ``min_sites`` distinct ``source`` values show, in as many different texts.
+
+    Versions of one text count once, so the lines of an article that many
+    sites copied are not boilerplate, while a notice under different articles
+    is.  Texts are versions of each other if their five-word shingles are 80
+    per cent alike, or if what remains of them without widespread lines is
+    half alike in three-word shingles, as after edits all over an article.
+    Only lines whose texts don't differ by their lengths already need that
+    comparison.  A null source is no site; blank lines are no lines.
     """
-    found = _lines(docs).join(spread_lines(docs, min_sites), "line", "left_semi")
-    found = found.groupBy("id", "text_hash").agg(F.collect_set(F.struct("pos", "size")).alias("lines"))
-    found = found.select("id", "text_hash", F.sort_array("lines.pos").alias("gone"), F.aggregate("lines.size", F.lit(0), lambda a, x: a + x).alias("gone_chars"))
+    lines = _lines(docs)
+    found = cut_lineage(_widespread(lines, min_sites))
+    clear = found.where(F.col("lengths") >= min_sites).select("line")
+    doubtful = found.where(F.col("lengths") < min_sites).select("line")
+    if doubtful.isEmpty():
+        return clear
+    shown = cut_lineage(lines.join(doubtful, "line", "left_semi").select("line", "id", "text_hash").distinct())
+    texts = docs.select("doc_id", "source", "text", F.xxhash64("text").alias("own_hash"))
+    same_row = F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("own_hash") == F.col("text_hash"))
+    texts = cut_lineage(texts.join(shown.select("id", "text_hash").distinct(), same_row, "left_semi"))
+
+    def versions(of: DataFrame, k: int, percent: int, name: str) -> DataFrame:
+        groups = jaccard_groups(of, k, percent, id_col="own_hash")
+        return groups.select(F.col("doc_id").alias("text_hash"), F.col("component_id").alias(name)).distinct()
+
+    whole = versions(texts, 5, 80, "whole")
+    rest = versions(cut_lineage(_without_lines(texts, found.select("line"))), 3, 50, "rest")
+    different = shown.select("line", "text_hash").distinct().join(whole, "text_hash").join(rest, "text_hash")
+    different = different.groupBy("line").agg(F.least(F.count_distinct("whole"), F.count_distinct("rest")).alias("texts"))
+    return clear.unionAll(different.where(F.col("texts") >= min_sites).select("line"))
+
+
+def _without_lines(docs: DataFrame, gone: DataFrame) -> DataFrame:
+    """``docs`` with the lines of ``gone`` taken out of ``text``."""
+    found = _lines(docs).join(gone, "line", "left_semi")
+    found = found.groupBy("id", "text_hash").agg(F.sort_array(F.collect_set("pos")).alias("gone"))
 
     rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("own_id"), F.xxhash64("text").alias("own_hash"))
     rows = rows.join(found, F.col("own_id").eqNullSafe(F.col("id")) & (F.col("own_hash") == F.col("text_hash")), "left")
@@ -65,8 +99,7 @@ def remove_spread_lines(docs: DataFrame, min_sites: int = 10) -> DataFrame:
         return _let(cuts, lambda c: F.flatten(F.transform(F.sequence(F.lit(1), F.size(c) - 1), lambda i: F.slice(parts[0], F.element_at(c, i) + 2, F.element_at(c, i + 1) - F.element_at(c, i) - 1))))
 
     shorter = F.array_join(_let(F.array(F.split(text, "\n")), kept), "\n")
-    changed = F.col("gone").isNotNull() & (F.col("gone_chars") * 2 <= F.length(text))
-    rows = rows.select("row", F.when(changed, shorter).otherwise(text).alias("new_text"))
+    rows = rows.select("row", F.when(F.col("gone").isNotNull(), shorter).otherwise(text).alias("new_text"))
     columns = []
     for name in docs.columns:
         value = {"text": F.col("new_text"), "n_chars": F.when(F.col("row.text").eqNullSafe(F.col("new_text")), F.col("row.n_chars")).otherwise(F.length("new_text")) if "n_chars" in docs.columns else None}.get(name)
@@ -74,6 +107,17 @@ def remove_spread_lines(docs: DataFrame, min_sites: int = 10) -> DataFrame:
     return rows.select(*columns)
 
 
+def remove_spread_lines(docs: DataFrame, min_sites: int = 10) -> DataFrame:
+    """``docs`` with boilerplate lines taken out of ``text``; every row and column stays.
+
+    The lines go from every document, however much of it they make up; one
+    that holds nothing else is left with an empty text.  A null text stays
+    null.  Rows that repeat an id are each treated by their own text.
+    ``n_chars``, where there is such a column, keeps describing the text.
+    """
+    return _without_lines(docs, cut_lineage(spread_lines(docs, min_sites)))
+
+
 def site_wide_lines(spark, sf_dir: str) -> DataFrame:
-    """All documents without the lines that ten or more sites show."""
+    """All documents without the lines that ten or more sites show in different texts."""
     return remove_spread_lines(table(spark, sf_dir, "documents"))

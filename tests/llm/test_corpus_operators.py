@@ -69,6 +69,18 @@ def test_spread_lines_go_and_copies_stay(spark):
     assert line_dedup.remove_spread_lines(one_site, 10).exceptAll(one_site).count() == 0
 
 
+def test_boilerplate_goes_from_short_pages_and_near_copies_stay(spark):
+    notice = " ".join(words(70, 30))
+    short = [" ".join(words(100 + i, 12)) for i in range(12)]
+    article = [" ".join(words(80 + i, 12)) for i in range(10)]
+    copies = ["\n".join(edited(t, [3]) if j == i % 10 else t for j, t in enumerate(article)) for i in range(14)]
+    long = [" ".join(words(120 + i, 40)) for i in range(5)]
+    copies += ["\n".join(["A short heading", *(edited(t, [5 + i, 22 + i]) for t in long)]) for i in range(14)]
+    docs = corpus(spark, [*(f"{t}\n{notice}" for t in short), notice, *(f"{t}\n{notice}" for t in copies)])
+    got = {r.doc_id: r.text for r in line_dedup.remove_spread_lines(docs, 10).collect()}
+    assert [got[i] for i in range(41)] == [*short, "", *copies]
+
+
 def test_edit_distance_matches_dynamic_programming():
     rng = random.Random(3)
     for _ in range(200):
