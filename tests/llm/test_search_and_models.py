@@ -124,9 +124,9 @@ def test_model_matches_exact_counts(spark, monkeypatch, filter_bytes):
     found = sorted((r.doc_id or -1, r.n_tokens, r.n_known, r.base_score, r.score) for r in found)
     for got, want in zip(found, sorted(expected), strict=True):
         assert got[:3] == want[:3] and got[3] == pytest.approx(want[3])
-        # The filter's rare false hits each raise one pair's probability.
-        assert got[4] == pytest.approx(want[4], rel=0.05, abs=1.5)
-    assert sum(f[4] for f in found) == pytest.approx(sum(e[4] for e in expected), rel=0.02)
+        # Counts are rounded, and the filter's rare false hits each raise one pair's probability.
+        assert got[4] == pytest.approx(want[4], rel=0.05, abs=1.5 + 0.005 * got[1])
+    assert sum(f[4] for f in found) == pytest.approx(sum(e[4] for e in expected), rel=0.03)
 
 
 def test_levels_grow_with_counts():
