@@ -37,6 +37,11 @@ _END = b"\n"
 _FACTORS = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 _ONE = np.uint64(1)
 
+#: Words with up to five bits set, of which a key and level pick one.
+_MASKS = np.bitwise_or.reduce(_ONE << np.random.default_rng(11).integers(0, 64, (5, 1 << 15), dtype=np.uint64))
+#: Keys looked up together; so few that they stay in the processor's cache.
+_KEYS_AT_ONCE = 1 << 15
+
 
 def _mixed(x: np.ndarray) -> np.ndarray:
     """64-bit values whose bits all depend on all bits of ``x``."""
@@ -72,12 +77,9 @@ def range_of(keys: np.ndarray, n_ranges: int) -> np.ndarray:
 
 
 def _places(keys: np.ndarray, level: int, n_words: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
-    """For keys and a level: one of each range's 64-bit words, and the five bits to look at there."""
+    """For keys and a level: one of each range's 64-bit words, and the bits to look at there."""
     x = _mixed(keys + np.array([level], np.uint64) * _FACTORS[0])
-    bits = np.zeros(len(x), np.uint64)
-    for i in range(5):
-        bits |= _ONE << (x >> np.uint64(6 * i) & np.uint64(63))
-    return ((x >> np.uint64(32)) * np.asarray(n_words, np.uint64) >> np.uint64(32)).astype(np.int64), bits
+    return ((x >> np.uint64(32)) * np.asarray(n_words, np.uint64) >> np.uint64(32)).astype(np.int64), _MASKS[x & np.uint64(len(_MASKS) - 1)]
 
 
 def filter_range(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -91,30 +93,30 @@ def filter_range(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 
 class CountFilter:
-    """Some ranges of the filter, put together for lookups."""
-
-    def __init__(self, ranges: dict[int, bytes], n_ranges: int):
-        self.n_ranges = n_ranges
-        self.sizes = np.zeros(n_ranges, np.int64)
-        self.starts = np.zeros(n_ranges, np.int64)
-        end = 0
-        for r, held in ranges.items():
-            self.starts[r], self.sizes[r] = end, len(held) // 8
-            end += len(held) // 8
-        self.words = np.frombuffer(b"".join(ranges.values()), np.uint64)
+    """Some ranges of the filter, put together for lookups; ``sizes`` gives each range's 64-bit words, 0 for those left out."""
+
+    def __init__(self, ranges: Iterator[tuple[int, bytes]], sizes: np.ndarray):
+        self.sizes = sizes
+        self.starts = np.cumsum(sizes) - sizes
+        self.words = np.zeros(int(sizes.sum()), np.uint64)
+        for r, held in ranges:
+            self.words[self.starts[r] : self.starts[r] + sizes[r]] = np.frombuffer(held, np.uint64)
 
     def levels(self, keys: np.ndarray) -> np.ndarray:
         """The level of each key's count; 0 for keys that were not counted, or belong to another range."""
+        return np.concatenate([self._levels(keys[i : i + _KEYS_AT_ONCE]) for i in range(0, max(len(keys), 1), _KEYS_AT_ONCE)])
+
+    def _levels(self, keys: np.ndarray) -> np.ndarray:
         found = np.zeros(len(keys), np.uint8)
-        own = range_of(keys, self.n_ranges)
+        own = range_of(keys, len(self.sizes))
         at = np.flatnonzero(self.sizes[own])
-        starts, sizes = self.starts[own[at]], self.sizes[own[at]]
+        keys, starts, sizes = keys[at], self.starts[own[at]], self.sizes[own[at]]
         level = 0
         while len(at):
             level += 1
-            word, bits = _places(keys[at], level, sizes)
-            hit = self.words[starts + word] & bits == bits
-            at, starts, sizes = at[hit], starts[hit], sizes[hit]
+            word, bits = _places(keys, level, sizes)
+            hit = np.flatnonzero(self.words[starts + word] & bits == bits)
+            at, keys, starts, sizes = at[hit], keys[hit], starts[hit], sizes[hit]
             found[at] = level
         return found
 
@@ -193,16 +195,50 @@ def _frequent(counts: DataFrame) -> tuple[np.ndarray, np.ndarray, int]:
 
 
 def _segments(counted: DataFrame, n_ranges: int) -> Iterator[CountFilter]:
-    """The filter in parts of up to ``FILTER_BYTES``, or one range."""
-    held, size = {}, 0
-    sizes = counted.select("range", F.length("filter").alias("n")).orderBy("range").collect()
-    for i, row in enumerate(sizes):
-        held[row.range] = None
-        size += row.n
-        if i + 1 == len(sizes) or size + sizes[i + 1].n > FILTER_BYTES:
-            found = counted.where(F.col("range").between(min(held), max(held))).select("range", "filter").toArrow()
-            yield CountFilter(dict(zip(found["range"].to_pylist(), found["filter"].to_pylist())), n_ranges)
-            held, size = {}, 0
+    """The filter in parts of up to ``FILTER_BYTES``, or one range; ranges reach the driver one by one."""
+    sizes = np.zeros(n_ranges, np.int64)
+    for row in counted.select("range", F.length("filter").alias("n")).collect():
+        sizes[row.range] = row.n // 8
+    part = (np.cumsum(sizes) - 1) * 8 // FILTER_BYTES
+    for p in np.unique(part):
+        own = np.flatnonzero(part == p)
+        found = counted.where(F.col("range").between(int(own[0]), int(own[-1]))).select("range", "filter")
+        yield CountFilter(((r.range, r.filter) for r in found.toLocalIterator()), np.where(part == p, sizes, 0))
+
+
+class Vocabulary(dict):
+    """Numbers the words that a task meets, and looks each one up once."""
+
+    def __init__(self, counts: CountFilter, frequent: tuple[np.ndarray, np.ndarray, int]):
+        self.counts, self.frequent, self.new = counts, frequent, []
+        self.keys_, self.levels_, self.exact_ = np.empty(0, np.uint64), np.empty(0, np.uint8), np.empty(0, np.int64)
+
+    def __missing__(self, word: bytes) -> int:
+        self.new.append(word)
+        self[word] = number = len(self)
+        return number
+
+    def read(self, texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Keys, levels and, where listed as frequent, exact counts of the texts' tokens, and each text's number of them."""
+        if len(self) > FREQUENT_WORDS:
+            self.__init__(self.counts, self.frequent)
+            self.clear()
+        numbers = []
+        for text in texts:
+            words = words_of(text or b"") + [_END]
+            numbers.append(np.fromiter(map(self.__getitem__, words), np.int32, len(words)))
+        if self.new:
+            keys = np.fromiter(map(xxhash.xxh3_64_intdigest, self.new), np.uint64, len(self.new)) & ~_ONE
+            listed, often, _ = self.frequent
+            exact = np.zeros(len(keys), np.int64)
+            if len(listed):
+                at = np.minimum(np.searchsorted(listed, keys), len(listed) - 1)
+                exact = np.where(listed[at] == keys, often[at], 0)
+            self.keys_, self.exact_ = np.append(self.keys_, keys), np.append(self.exact_, exact)
+            self.levels_ = np.append(self.levels_, self.counts.levels(keys))
+            self.new = []
+        at = np.concatenate(numbers)
+        return self.keys_[at], self.levels_[at], self.exact_[at], np.array([len(n) for n in numbers], np.int64)
 
 
 def model_scores(docs: DataFrame, is_training: Column) -> DataFrame:
@@ -230,7 +266,7 @@ def model_scores(docs: DataFrame, is_training: Column) -> DataFrame:
     # Levels of words and pairs that earlier parts of the filter gave; one part is enough for most corpora.
     state = texts.select("doc_id", "text", F.lit(None).cast("binary").alias("levels"))
     segments = _segments(counted, n_ranges)
-    segment = next(segments, CountFilter({}, n_ranges))
+    segment = next(segments, CountFilter(iter(()), np.zeros(n_ranges, np.int64)))
     while (later := next(segments, None)) is not None:
         earlier, state = state, cut_lineage(_noted(state, spark.sparkContext.broadcast(segment)))
         if hasattr(earlier, "_written_to"):
@@ -239,9 +275,9 @@ def model_scores(docs: DataFrame, is_training: Column) -> DataFrame:
     scored = cut_lineage(_scored(state, spark.sparkContext.broadcast(segment), frequent, n_tokens, n_words).withColumn("row", F.monotonically_increasing_id()))
 
     # Exact counts of rarer words, which are too many to send to every worker.
-    rare = scored.select("row", F.explode("rare").alias("word")).groupBy("row", "word").agg(F.count("*").alias("times"))
+    rare = scored.select("row", F.explode("rare").alias("word"))
     rare = rare.join(words.where(F.col("n") < frequent.value[2]), "word").groupBy("row")
-    rare = rare.agg(F.sum("times").alias("rare_known"), F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("rare_score"))
+    rare = rare.agg(F.count("*").alias("rare_known"), F.sum(F.log10(F.col("n") + 1)).alias("rare_score"))
     return scored.join(rare, "row", "left").select(
         "doc_id",
         "n_tokens",
@@ -252,25 +288,26 @@ def model_scores(docs: DataFrame, is_training: Column) -> DataFrame:
     )
 
 
-def _levels(counts: CountFilter, words: np.ndarray, earlier: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Levels of the words and of their pairs, with those that earlier parts of the filter gave."""
-    different, where = np.unique(words, return_inverse=True)
-    both = np.stack([counts.levels(different)[where], counts.levels(pair_keys(words))])
+def _combined(word: np.ndarray, pair: np.ndarray, earlier: pa.Array) -> np.ndarray:
+    """Levels of tokens and of their pairs, with those that earlier parts of the filter gave."""
+    both = np.stack([word, pair])
     if earlier.null_count < len(earlier):
         known = [np.frombuffer(x.as_py(), np.uint8).reshape(2, -1) for x in earlier]
         both = np.maximum(both, np.concatenate(known, axis=1))
-    return both[0], both[1]
+    return both
 
 
 def _noted(state: DataFrame, counts) -> DataFrame:
     """``state`` with the levels that one part of the filter gives."""
 
     def note(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vocabulary = Vocabulary(counts.value, (np.empty(0, np.uint64), np.empty(0, np.int64), 0))
         for batch in batches:
-            words, sizes = word_keys(batch.column(1).to_pylist())
-            both = np.stack(_levels(counts.value, words, batch.column(2)))
-            parts = np.split(both, np.cumsum(sizes)[:-1], axis=1) if len(sizes) else []
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array([p.tobytes() for p in parts], pa.binary())], ["doc_id", "text", "levels"])
+            if batch.num_rows:
+                keys, word, _, sizes = vocabulary.read(batch.column(1).to_pylist())
+                both = _combined(word, counts.value.levels(pair_keys(keys)), batch.column(2))
+                parts = np.split(both, np.cumsum(sizes)[:-1], axis=1)
+                yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array([p.tobytes() for p in parts], pa.binary())], ["doc_id", "text", "levels"])
 
     return state.mapInArrow(note, state.schema)
 
@@ -279,25 +316,22 @@ def _scored(state: DataFrame, counts, frequent, n_tokens: int, n_words: int) ->
     """Each text's model score, and its base score but for the words in ``rare``."""
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        listed, often, _ = frequent.value
+        vocabulary = Vocabulary(counts.value, frequent.value)
         for batch in batches:
             if not batch.num_rows:
                 continue
-            words, sizes = word_keys(batch.column(1).to_pylist())
+            keys, word, exact, sizes = vocabulary.read(batch.column(1).to_pylist())
+            word, pair = _combined(word, counts.value.levels(pair_keys(keys)), batch.column(2))
             starts = np.cumsum(sizes) - sizes
-            word, pair = _levels(counts.value, words, batch.column(2))
             # What stands before a text's first word is an end, as at the end of the text before it.
-            previous = np.concatenate([[0], word[:-1]]).astype(np.uint8)
-            previous[starts] = word[starts + sizes - 1]
+            previous = np.append(word[-1:], word[:-1])
             model = np.add.reduceat(log_probabilities(word, previous, pair, n_tokens, n_words), starts)
-            at = np.minimum(np.searchsorted(listed, words), max(len(listed) - 1, 0))
-            exact = np.where(listed[at] == words, often[at], 0) if len(listed) else np.zeros(len(words), np.int64)
             base = np.add.reduceat(np.log10(exact + 1), starts) - sizes * np.log10(n_tokens + n_words + 1)
             # A word that the filter lacks was never counted; any other may have been.
             rare = (exact == 0) & (word > 0)
-            offsets = np.concatenate([[0], np.cumsum(np.add.reduceat(rare, starts, dtype=np.int64))])
+            offsets = np.append(0, np.cumsum(np.add.reduceat(rare, starts, dtype=np.int64)))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes), pa.array(np.add.reduceat(exact > 0, starts, dtype=np.int64)), pa.array(base), pa.array(model), pa.LargeListArray.from_arrays(offsets, words[rare].view(np.int64)).cast(pa.list_(pa.int64()))],
+                [batch.column(0), pa.array(sizes), pa.array(np.add.reduceat(exact > 0, starts, dtype=np.int64)), pa.array(base), pa.array(model), pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), keys[rare].view(np.int64))],
                 ["doc_id", "n_tokens", "n_known", "base_score", "score", "rare"],
             )
 

@@ -132,7 +132,8 @@ def test_model_matches_exact_counts(spark, monkeypatch, filter_bytes):
 def test_levels_grow_with_counts():
     counts = np.array([1, 2, 3, 4, 9, 100, 5000, 10**9])
     keys = language_model.word_keys([b"a b c d e f g h"])[0][:8]
-    held = language_model.CountFilter({0: language_model.filter_range(keys, counts).tobytes()}, 1)
+    only = language_model.filter_range(keys, counts)
+    held = language_model.CountFilter(iter([(0, only.tobytes())]), np.array([len(only)]))
     middle = language_model._MIDDLE[held.levels(keys)]
     assert np.all(np.abs(middle - counts) <= 0.25 * counts) and list(middle[:2]) == [1, 2]
     strange = language_model.word_keys([b" ".join(b"x%d" % i for i in range(20_000))])[0]
