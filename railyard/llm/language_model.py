@@ -188,7 +188,7 @@ def _frequent(counts: DataFrame) -> tuple[np.ndarray, np.ndarray, int]:
         if total > FREQUENT_WORDS:
             break
         least = row["level"]
-    found = counts.where(F.col("n") >= 1 << least).toPandas()
+    found = counts.where(F.col("n") >= 1 << least).toArrow()
     keys = found["word"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(keys)
     return keys[order], found["n"].to_numpy(np.int64)[order], 1 << least
