@@ -189,9 +189,9 @@ def _frequent(counts: DataFrame) -> tuple[np.ndarray, np.ndarray, int]:
             break
         least = row["level"]
     found = counts.where(F.col("n") >= 1 << least).toArrow()
-    keys = found["word"].to_numpy(np.int64).view(np.uint64)
+    keys = found["word"].to_numpy().view(np.uint64)
     order = np.argsort(keys)
-    return keys[order], found["n"].to_numpy(np.int64)[order], 1 << least
+    return keys[order], found["n"].to_numpy()[order], 1 << least
 
 
 def _segments(counted: DataFrame, n_ranges: int) -> Iterator[CountFilter]:
