@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,7 +32,8 @@ RANGE_BYTES, FILTER_BYTES = 1 << 24, 1 << 28
 FREQUENT_WORDS = 1 << 20
 #: A word's number of different followers is taken as so many times the root of its count.
 SPREAD = 20
-_WORDS_AT_ONCE = 1 << 22
+#: Words counted, text bytes scored, and different words remembered at once by a task.
+_WORDS_AT_ONCE, _BYTES_AT_ONCE, _REMEMBERED = 1 << 22, 1 << 22, 1 << 18
 #: Stands for the end of a text, and before its first word.
 _END = b"\n"
 _FACTORS = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
@@ -220,7 +222,7 @@ class Vocabulary(dict):
 
     def read(self, texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Keys, levels and, where listed as frequent, exact counts of the texts' tokens, and each text's number of them."""
-        if len(self) > FREQUENT_WORDS:
+        if len(self) > _REMEMBERED:
             self.__init__(self.counts, self.frequent)
             self.clear()
         numbers = []
@@ -288,6 +290,14 @@ def model_scores(docs: DataFrame, is_training: Column) -> DataFrame:
     )
 
 
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows in smaller batches, of about ``_BYTES_AT_ONCE`` of text or one text."""
+    for batch in batches:
+        part = np.cumsum(pc.binary_length(batch.column(1)).fill_null(0).to_numpy().astype(np.int64)) // _BYTES_AT_ONCE
+        cuts = np.flatnonzero(np.diff(part, prepend=-1)).tolist()
+        yield from (batch.slice(a, b - a) for a, b in zip(cuts, [*cuts[1:], batch.num_rows]))
+
+
 def _combined(word: np.ndarray, pair: np.ndarray, earlier: pa.Array) -> np.ndarray:
     """Levels of tokens and of their pairs, with those that earlier parts of the filter gave."""
     both = np.stack([word, pair])
@@ -302,12 +312,11 @@ def _noted(state: DataFrame, counts) -> DataFrame:
 
     def note(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = Vocabulary(counts.value, (np.empty(0, np.uint64), np.empty(0, np.int64), 0))
-        for batch in batches:
-            if batch.num_rows:
-                keys, word, _, sizes = vocabulary.read(batch.column(1).to_pylist())
-                both = _combined(word, counts.value.levels(pair_keys(keys)), batch.column(2))
-                parts = np.split(both, np.cumsum(sizes)[:-1], axis=1)
-                yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array([p.tobytes() for p in parts], pa.binary())], ["doc_id", "text", "levels"])
+        for batch in _slices(batches):
+            keys, word, _, sizes = vocabulary.read(batch.column(1).to_pylist())
+            both = _combined(word, counts.value.levels(pair_keys(keys)), batch.column(2))
+            parts = np.split(both, np.cumsum(sizes)[:-1], axis=1)
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array([p.tobytes() for p in parts], pa.binary())], ["doc_id", "text", "levels"])
 
     return state.mapInArrow(note, state.schema)
 
@@ -317,9 +326,7 @@ def _scored(state: DataFrame, counts, frequent, n_tokens: int, n_words: int) ->
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = Vocabulary(counts.value, frequent.value)
-        for batch in batches:
-            if not batch.num_rows:
-                continue
+        for batch in _slices(batches):
             keys, word, exact, sizes = vocabulary.read(batch.column(1).to_pylist())
             word, pair = _combined(word, counts.value.levels(pair_keys(keys)), batch.column(2))
             starts = np.cumsum(sizes) - sizes
