@@ -5,6 +5,8 @@ All of these stay inside the JVM (whole-stage codegen); none calls Python.
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, functions as F
 
 # White space as Python's str.split() sees it: Unicode White_Space plus the
@@ -16,7 +18,7 @@ WS_CLASS = (
 WS_RUN = WS_CLASS + "+"
 
 # A valid time of day: HH:MM:SS, hours 00-23, minutes and seconds 00-59.
-VALID_TIME = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
+VALID_TIME = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
 
 
 def col_(c) -> Column:
@@ -33,6 +35,23 @@ def normalize_text(c) -> Column:
     return collapse_ws(F.coalesce(col_(c), F.lit("")))
 
 
+@cache
+def _foldings() -> tuple[dict[str, str], dict[str, str]]:
+    """Characters that Unicode case folding changes: to one character, and to several."""
+    folded = {c: c.casefold() for c in map(chr, range(0x20000)) if c.casefold() != c}
+    return {c: f for c, f in folded.items() if len(f) == 1}, {c: f for c, f in folded.items() if len(f) > 1}
+
+
+def fold_case(c) -> Column:
+    """Text under full Unicode case folding, so that ``Straße`` and ``STRASSE`` compare equal."""
+    to_one, to_many = _foldings()
+    one = F.translate(col_(c), "".join(to_one), "".join(to_one.values()))
+    many = one
+    for letter, folded in to_many.items():
+        many = F.replace(many, F.lit(letter), F.lit(folded))
+    return F.when(one.rlike(f"[{''.join(to_many)}]"), many).otherwise(one)
+
+
 def trim_ws(c) -> Column:
     """Trim Unicode white space at both ends, keeping inner white space."""
     return F.regexp_replace(col_(c), f"^{WS_RUN}|{WS_RUN}$", "")

@@ -24,6 +24,7 @@ from railyard.operators import graph as G
 from railyard.operators import journal as J
 from railyard.operators import outcomes as O
 from railyard.operators import planning as P
+from railyard.operators import rule_changes as RC
 from railyard.operators import stations as ST
 from railyard.operators import stops as S
 from railyard.operators import timetable as TT
@@ -98,6 +99,11 @@ def project_routes(spark, base_dir):
     return X.project_routes(t.route_responses, t.station_list)
 
 
+def extraction_rule_changes(spark, base_dir):
+    t = _t(spark, base_dir)
+    return RC.extraction_rule_changes(t.route_responses, t.station_list)
+
+
 def usable_pages(spark, base_dir):
     t = _t(spark, base_dir)
     return S.usable_pages(t.route_responses, S.parsed_details(t.detail_pages))
@@ -120,10 +126,6 @@ def approx_busy_pairs(spark, base_dir, phi=0.01):
     return A.approx_busy_pairs(_t(spark, base_dir).route_responses, phi)
 
 
-def near_duplicate_pages(spark, base_dir):
-    return A.near_duplicate_pages(_t(spark, base_dir).route_responses)
-
-
 def crawl_coverage(spark, base_dir):
     t = _t(spark, base_dir)
     return A.crawl_coverage(t.route_responses, t.station_list)

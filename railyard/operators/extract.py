@@ -18,9 +18,16 @@ from railyard.functions.text import collapse_ws, train_key
 from railyard.operators.outcomes import with_outcome
 from railyard.schemas import ROUTE_COLUMNS
 
-# Train marker: 'Train No:' in any case, optional white space, digits.
-MARKER = r"(?i)Train No:\s*([0-9]+)"
-MARKER_SPLIT = r"(?i)Train No:\s*[0-9]+"
+# What stands before a train's number, in any case; then optional white space and digits.
+MARKER_TEXT = "Train No:"
+
+
+def marker_pattern(text: str = MARKER_TEXT) -> str:
+    """Pattern of a train marker; its group is the number."""
+    return rf"(?i){text}\s*([0-9]+)"
+
+
+MARKER = marker_pattern()
 HEAD_CHARS = 1200
 TAIL_CHARS = 600
 
@@ -30,15 +37,18 @@ ENDS_AT_RX = r"(?is)Train ends at\s+([A-Z \-()/&.]+?)\s+at\s+([0-9]{2}:[0-9]{2}:
 # Timetable row: NAME TIME TIME NAME TIME NAME TIME REST.  A name starts with
 # a letter and holds letters, spaces, digit words and - ( ) ' / & . ; it
 # cannot hold ':' so a time never becomes part of it.
-_NAME = r"([A-Za-z][A-Za-z0-9 \-()'/&.]*?)"
+NAME = r"([A-Za-z][A-Za-z0-9 \-()'/&.]*?)"
 _TIME = r"([0-9]{2}:[0-9]{2}:[0-9]{2})"
-_ROW_BODY = rf"{_NAME}\s+{_TIME}\s+{_TIME}\s+{_NAME}\s+{_TIME}\s+{_NAME}\s+{_TIME}\s+(.+)$"
-ROW_RX = rf"(?is){_ROW_BODY}"
+
+
+def _row_body(name: str) -> str:
+    return rf"{name}\s+{_TIME}\s+{_TIME}\s+{name}\s+{_TIME}\s+{name}\s+{_TIME}\s+(.+)$"
+
+
 # The same leftmost match, found in one pass: a match never starts right after
 # a letter (starting one character earlier would match too), so only word
 # starts are tried; the whole head is rewritten into the eight groups joined by
 # NUL, a character visible page text does not hold.
-_ROW_PACKED_RX = rf"(?is)^.*?(?<![A-Za-z]){_ROW_BODY}"
 _ROW_PACKED_TO = "\u0000" + "\u0000".join(f"${i}" for i in range(1, 9))
 
 # Train types, matched in any case without word boundaries.
@@ -132,30 +142,34 @@ def page_fares(pages: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- markers
 
 
-def explode_mentions(pages: DataFrame, *keep: str) -> DataFrame:
+def explode_mentions(pages: DataFrame, *keep: str, marker: str = MARKER, beside: dict[str, Column] | None = None) -> DataFrame:
     """One row per train marker: train_pos, train_no, its head and its tail.
 
     The head is the text since the previous marker (at most 1,200 characters,
     kept from the end); the tail runs to the next marker (at most 600).
+    ``beside`` names further arrays of text with one element for each marker.
     """
+    beside = beside or {}
     split_up = pages.select(
         "response_id", *keep,
-        F.regexp_extract_all(F.col("text"), F.lit(MARKER), 1).alias("_nos"),
-        F.split(F.col("text"), MARKER_SPLIT, -1).alias("_pieces"),
+        F.regexp_extract_all(F.col("text"), F.lit(marker), 1).alias("_nos"),
+        F.split(F.col("text"), marker, -1).alias("_pieces"),
+        *[c.alias(name) for name, c in beside.items()],
     )
     n = F.size("_nos")
     keys = F.transform("_nos", train_key)
     # True where this train's key (number without leading zeros) first occurs on the page.
     first = F.transform(keys, lambda k, i: F.array_position(keys, k) == i + 1)
     zipped = F.arrays_zip(
-        F.col("_nos"), F.slice("_pieces", 1, n), F.slice("_pieces", 2, n), first
-    ).cast("array<struct<train_no:string,head:string,tail:string,first_of_key:boolean>>")
+        F.col("_nos"), F.slice("_pieces", 1, n), F.slice("_pieces", 2, n), first, *beside
+    ).cast(f"array<struct<train_no:string,head:string,tail:string,first_of_key:boolean{''.join(f',{b}:string' for b in beside)}>>")
     return split_up.select("response_id", *keep, F.posexplode(zipped).alias("train_pos", "m")).select(
         "response_id", *keep, "train_pos",
         F.col("m.train_no").alias("train_no"),
         F.col("m.first_of_key").alias("first_of_key"),
         F.right(F.col("m.head"), F.lit(HEAD_CHARS)).alias("head"),
         F.left(F.col("m.tail"), F.lit(TAIL_CHARS)).alias("tail"),
+        *[F.col(f"m.{name}") for name in beside],
     )
 
 
@@ -183,15 +197,17 @@ def _same_name_suffix(n1: Column, start_name: Column) -> Column:
     return start_name.isNotNull() & (F.length(b) > 0) & F.endswith(a, b)
 
 
-def packed_row(head: Column) -> Column:
+def packed_row(head: Column, name: str = NAME) -> Column:
     """Groups of the leftmost timetable row of ``head`` as an array, null when none matches.
 
-    A head holding NUL itself takes the plain per-group route.
+    ``name`` is the pattern of a station name.  A head holding NUL itself
+    takes the plain per-group route.
     """
-    packed = F.split(F.regexp_replace(head, _ROW_PACKED_RX, _ROW_PACKED_TO), "\u0000", -1)
-    plain = F.array(*[F.regexp_extract(head, ROW_RX, i) for i in range(1, 9)])
+    packed = F.split(F.regexp_replace(head, rf"(?is)^.*?(?<![A-Za-z]){_row_body(name)}", _ROW_PACKED_TO), "\u0000", -1)
+    row_rx = f"(?is){_row_body(name)}"
+    plain = F.array(*[F.regexp_extract(head, row_rx, i) for i in range(1, 9)])
     fast = F.when(F.size(packed) == 9, F.slice(packed, 2, 8))
-    slow = F.when(head.rlike(ROW_RX), F.array(F.lit(""), *[plain[i] for i in range(8)]))
+    slow = F.when(head.rlike(row_rx), F.array(F.lit(""), *[plain[i] for i in range(8)]))
     return F.when(head.contains("\u0000"), F.slice(slow, 2, 8)).otherwise(fast)
 
 
@@ -224,12 +240,12 @@ def type_fields(rest: Column) -> list[Column]:
     ]
 
 
-def frequency_fields(rest_wo_type: Column) -> list[Column]:
+def frequency_fields(rest_wo_type: Column, phrases: list[str] = FREQUENCY_PHRASES) -> list[Column]:
     s = collapse_ws(rest_wo_type)
     low = F.lower(s)
     freq = F.lit(None).cast("string")
     after = s
-    for phrase in reversed(FREQUENCY_PHRASES):
+    for phrase in reversed(phrases):
         hit = low.startswith(phrase.lower())
         freq = F.when(hit, F.lit(phrase)).otherwise(freq)
         after = F.when(hit, F.substring(s, len(phrase) + 1, 1 << 30)).otherwise(after)
@@ -273,12 +289,17 @@ def route_mentions(responses: DataFrame, stations: DataFrame, *keep: str) -> Dat
     pages = pages.select("*", *fare_columns(F.col("text")))
     fare_names = [n for _, n in FARE_CLASSES] + ["total_distance_km"]
     m = explode_mentions(pages, "start_id", "end_id", *keep, *fare_names)
-    m = with_pair_names(m, stations)
+    return mention_fields(m, stations).drop("head", "tail")
+
+
+def mention_fields(mentions: DataFrame, stations: DataFrame) -> DataFrame:
+    """``explode_mentions`` rows with names and all fields read from their heads and tails."""
+    m = with_pair_names(mentions, stations)
     m = m.withColumn("_row", packed_row(F.col("head")))
     m = m.select("*", *tail_fields(F.col("tail")), *row_fields(F.col("head"), F.col("start_station_name"))).drop("_row")
     m = m.select("*", *type_fields(F.col("rest")))
     m = m.select("*", *frequency_fields(F.col("rest_wo_type")))
-    return m.withColumn("train_pos", F.col("train_pos").cast("int")).drop("head", "tail")
+    return m.withColumn("train_pos", F.col("train_pos").cast("int"))
 
 
 def timetable_fields(mentions: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, functions as F
 
 from railyard.functions.pageudfs import cards_udf, table_udf
-from railyard.functions.text import collapse_ws
+from railyard.functions.text import collapse_ws, fold_case
 from railyard.operators.extract import decode_body, usable_result_flag, with_page_text
 from railyard.operators.outcomes import as_timestamp, with_outcome
 from railyard.schemas import STOP_LIST
@@ -231,7 +231,7 @@ def link_detail_pages(cards: DataFrame, parsed_detail: DataFrame, as_of, usable_
 
 def fold_name(c) -> Column:
     """Name key: white space collapsed, trimmed, case folded."""
-    return F.lower(F.upper(collapse_ws(c)))
+    return fold_case(collapse_ws(c))
 
 
 def _name_matches(stations: DataFrame) -> DataFrame:

@@ -5,7 +5,9 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from railyard import jobs, schemas
 from railyard.operators import extract as X
+from railyard.operators import rule_changes as RC
 from railyard.operators.outcomes import with_outcome
 from railyard.sources import Tables
 from tests import bruteforce as B
@@ -68,8 +70,6 @@ def test_project_routes_matches_rules(spark, scale):
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_page_fares_one_row_per_ok_response(spark, scale):
-    from railyard import jobs
-
     t = Tables(spark, scale_dir(scale))
     ok = with_outcome(t.route_responses).filter(F.col("parse")).select("response_id", "body").collect()
     got = {r.response_id: r for r in jobs.page_fares(spark, scale_dir(scale)).collect()}
@@ -82,3 +82,42 @@ def test_page_fares_one_row_per_ok_response(spark, scale):
             g = got[r.response_id]
             assert (g.price_1st_rs, g.price_2nd_rs, g.price_3rd_rs, g.total_distance_km) == (
                 f["price_1st_rs"], f["price_2nd_rs"], f["price_3rd_rs"], f["total_distance_km"])
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_earlier_rules_and_what_they_read_differently(spark, scale):
+    t = Tables(spark, scale_dir(scale))
+    starts = {r.station_id: r.station_name for r in X.station_names(t.station_list).collect()}
+    expected = {}
+    for r in with_outcome(t.route_responses).filter("parse AND body IS NOT NULL").select("response_id", "start_id", "body").collect():
+        text = B.page_text(B.decode(bytes(r.body)))
+        name = starts.get(r.start_id)
+        for old, new in zip(B.routes(text, name, earlier=True), B.routes(text, name)):
+            old, new = old | B.fares(text, earlier=True), new | B.fares(text)
+            expected[r.response_id, old["train_pos"]] = [old[c] for c in FIELDS] + [sorted(c for c in FIELDS if old[c] != new[c])]
+    got = {(r.response_id, r.train_pos): [r[c] for c in FIELDS] + [r.changed_columns] for r in jobs.extraction_rule_changes(spark, scale_dir(scale)).collect()}
+    assert set(got) == set(expected)
+    bad = [(k, got[k], e) for k, e in expected.items() if got[k] != e]
+    assert not bad, f"{len(bad)} rows differ, e.g. {bad[:2]}"
+    assert any(e[-1] for e in expected.values())
+
+
+def test_earlier_rules_on_a_page_with_two_trains(spark):
+    page = (
+        "Direct Trains A HALT 02 08:00:00 08:05:00 B TOWN 09:00:00 C CITY 10:00:00 Daily RIVER Train No: 0042 "
+        "Available Classes: 2nd Class , 3rd Class Train ends at C CITY at 10:00:00 "
+        "X FORT 11:00:00 11:05:00 Y BAY 12:00:00 Z BAY 13:00:00 Weekdays HILL Train No: 7 "
+        "Ticket Prices 1st Class 1,200.00 2nd Class 3rd Class 90 Total Distance: 1,200 km"
+    )
+    rows = [(1, "u", 1, 2, 0, 200, False, False, None, 0.1, None, None, f"<p>{page}</p>".encode())]
+    responses = spark.createDataFrame(rows, schemas.ROUTE_RESPONSES)
+    stations = spark.createDataFrame([(1, "FORT", 0)], schemas.STATION_LIST)
+    first, second = RC.extraction_rule_changes(responses, stations).orderBy("train_pos").collect()
+    # The name with a digit word hides the first train's row from the earlier rules.
+    assert (first.your_station, first.price_1st_rs, first.price_2nd_rs, first.price_3rd_rs, first.total_distance_km) == (None, 1.0, 3.0, 90.0, None)
+    assert "your_station" in first.changed_columns and "train_no" not in first.changed_columns
+    assert (second.your_station, second.dest_station, second.train_name) == ("X FORT", "Y BAY", "HILL")
+    assert second.changed_columns == ["price_1st_rs", "total_distance_km", "your_station"]
+    # Narrower windows and other phrases are parameters.
+    narrow = RC.extraction_rule_changes(responses, stations, phrases=["Week"], head_chars=40, tail_chars=10).orderBy("train_pos").collect()
+    assert narrow[0].available_classes is None and narrow[1].your_station is None

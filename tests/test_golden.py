@@ -254,46 +254,6 @@ def test_retry_streaks(spark):
     assert set(r.start_id for r in J.retry_candidates(J.scan_journal(j), 3).collect()) == {1}
 
 
-def test_near_duplicates_group_copies(spark):
-    from railyard.operators import archive as A
-
-    base = "<p>Direct Trains:</p>" + "".join(f"<p>ROW {i} A 0{i % 9}:00:00 B</p><p>Train No: {100 + i}</p>" for i in range(30))
-    other = "<p>Something else entirely with many different words " + " ".join(f"w{i}" for i in range(200)) + "</p>"
-    pages = [(1, 1, 2, base, {}), (2, 1, 2, base, {}), (3, 5, 6, base.replace("ROW 3 ", "ROW 33 "), {}),
-             (4, 7, 8, other, {})]
-    groups = {r.response_id: (r.group_id, r.group_size) for r in A.near_duplicate_pages(responses(spark, pages)).collect()}
-    assert groups[1] == groups[2] == groups[3] == (1, 3)
-    assert groups[4] == (4, 1)
-
-
-def test_near_duplicates_match_all_pairs(spark):
-    import random
-    from itertools import combinations
-
-    from railyard.operators import archive as A
-
-    rng = random.Random(5)
-    texts = []
-    for _ in range(6):
-        base = [f"w{rng.randrange(10_000)}" for _ in range(150)]
-        for _ in range(12):
-            at = set(rng.sample(range(150), rng.randint(2, 7)))
-            texts.append(" ".join(f"n{rng.randrange(10_000)}" if i in at else w for i, w in enumerate(base)))
-    rng.shuffle(texts)
-    sets = [{tuple(w[i:i + 3]) for i in range(len(w) - 2)} for w in map(str.split, texts)]
-    alike = {(a, b): len(sets[a] & sets[b]) / len(sets[a] | sets[b]) for a, b in combinations(range(len(texts)), 2)}
-    group = list(range(len(texts)))
-    for (a, b), similarity in alike.items():
-        if similarity >= 0.8:
-            old, new = max(group[a], group[b]), min(group[a], group[b])
-            group = [new if g == old else g for g in group]
-    pages = [(i, 1, 2, f"<p>{t}</p>", {}) for i, t in enumerate(texts)]
-    got = {r.response_id: r for r in A.near_duplicate_pages(responses(spark, pages)).collect()}
-    assert [got[i].group_id for i in range(len(texts))] == group
-    assert all(got[i].group_size == group.count(g) for i, g in enumerate(group))
-    assert all(abs(got[i].similarity - alike.get((g, i), 1.0)) < 1e-9 for i, g in enumerate(group))
-
-
 def test_refresh_newest_capture_wins(spark):
     cols = schemas.ROUTE_COLUMNS
 

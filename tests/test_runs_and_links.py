@@ -104,13 +104,13 @@ def test_timetable_changes(spark, scale):
                 for k in set(trains) | set(ptrains):
                     a, b = ptrains.get(k), trains.get(k)
                     if a is None:
-                        expected[(r.response_id, b["train_no"])] = ("added", ())
+                        expected[(r.response_id, k)] = ("added", ())
                     elif b is None:
-                        expected[(r.response_id, a["train_no"])] = ("removed", ())
+                        expected[(r.response_id, k)] = ("removed", ())
                     else:
                         diff = tuple(sorted(c for c in compared if a.get(c) != b.get(c)))
                         if diff:
-                            expected[(r.response_id, b["train_no"])] = ("changed", diff)
+                            expected[(r.response_id, k)] = ("changed", diff)
             prev = (r.response_id, trains)
     got = {(r.response_id, r.train_no): (r.change, tuple(r.changed_columns))
            for r in jobs.timetable_changes(spark, scale_dir(scale)).collect()}
