@@ -20,7 +20,9 @@ from railyard import schemas
 from railyard.operators import archive as A
 from railyard.operators import dedup as D
 from railyard.operators import extract as X
+from railyard.operators import feed as FD
 from railyard.operators import graph as G
+from railyard.operators import history as H
 from railyard.operators import journal as J
 from railyard.operators import outcomes as O
 from railyard.operators import planning as P
@@ -30,7 +32,8 @@ from railyard.operators import stops as S
 from railyard.operators import timetable as TT
 from railyard.plans import routes as R
 from railyard.plans import stops as PS
-from railyard.session import work_dir
+from railyard.session import scratch_dir, work_dir
+from railyard.sources import shard_folders as SF
 from railyard.sources.tables import Tables, table_path
 from railyard.streaming import jobs as SJ
 from railyard.streaming.common import run_to_completion, stream_source
@@ -99,6 +102,13 @@ def project_routes(spark, base_dir):
     return X.project_routes(t.route_responses, t.station_list)
 
 
+def scan_page_archive(spark, base_dir, shards=None, since=None, until=None, path=None):
+    """Archive the earlier run's pages under ``path`` (default: a folder for this application) and read back the chosen ones."""
+    path = path or scratch_dir(spark, "page_archive")
+    SF.write_page_archive(_t(spark, base_dir).route_responses, path)
+    return SF.scan_page_archive(spark, path, shards, since, until)
+
+
 def extraction_rule_changes(spark, base_dir):
     t = _t(spark, base_dir)
     return RC.extraction_rule_changes(t.route_responses, t.station_list)
@@ -247,6 +257,10 @@ def merge_summary(spark, base_dir, pattern=None):
     return D.merge_summary(_t(spark, base_dir).shard_rows, pattern)
 
 
+def route_history(spark, base_dir, runs=H.RUNS, pattern=None):
+    return H.route_history(_t(spark, base_dir).shard_rows, runs, pattern)
+
+
 def refresh_routes(spark, base_dir, since="2026-05-01T00:00:00", as_of=AS_OF):
     t = _t(spark, base_dir)
     base = D.merge_routes(t.shard_rows)
@@ -363,6 +377,13 @@ def stop_times_board(spark, base_dir, as_of=AS_OF):
     return S.stop_times_board(latest_stop_list(spark, base_dir, as_of), _t(spark, base_dir).station_list)
 
 
+def timetable_feed(spark, base_dir, as_of=AS_OF, path=None):
+    """Write the whole feed under ``path`` (default: a folder for this application) and read back its stop times."""
+    t = _t(spark, base_dir)
+    feed = FD.timetable_feed(latest_stop_list(spark, base_dir, as_of), t.station_list, D.merged_view(t.shard_rows), as_of)
+    return FD.read_stop_times(spark, FD.publish_feed(feed, path or scratch_dir(spark, "timetable_feed")))
+
+
 def all_stops(spark, base_dir, as_of=AS_OF):
     return S.all_stops(_parsed_details(spark, base_dir), as_of)
 

@@ -241,6 +241,13 @@ def _name_matches(stations: DataFrame) -> DataFrame:
     )
 
 
+def station_by_name(stops: DataFrame, stations: DataFrame) -> DataFrame:
+    """``stops`` with the id of the one station that bears each stop's name, and how many do."""
+    named = stops.withColumn("_k", fold_name("station")).join(_name_matches(stations), "_k", "left")
+    n = F.coalesce("n_matches", F.lit(0))
+    return named.select(*stops.columns, F.when(n == 1, F.col("_sid")).alias("station_id"), n.cast("int").alias("n_matches"))
+
+
 def stop_times_board(latest: DataFrame, stations: DataFrame) -> DataFrame:
     """Every call of every train, from the trains' latest stop lists, with the station's id where its name has one.
 
@@ -248,20 +255,17 @@ def stop_times_board(latest: DataFrame, stations: DataFrame) -> DataFrame:
     matches no station or several stay, with a null id.
     """
     calls = latest.filter(F.col("train_no").isNotNull()).select("train_no", F.inline("stops"))
-    named = calls.withColumn("_k", fold_name("station")).join(_name_matches(stations), "_k", "left")
-    station_id = F.when(F.col("n_matches") == 1, F.col("_sid")).alias("station_id")
-    return named.select(station_id, "station", "train_no", "stop_seq", "arrival", "departure")
+    return station_by_name(calls, stations).select("station_id", "station", "train_no", "stop_seq", "arrival", "departure")
 
 
 def resolve_stop_stations(stops: DataFrame, stations: DataFrame) -> DataFrame:
     """Each distinct station text of the stop table mapped to a station id when unique."""
     texts = stops.groupBy("station").agg(F.count(F.lit(1)).alias("n_stops"))
-    j = texts.withColumn("_k", fold_name("station")).join(_name_matches(stations), "_k", "left")
-    n = F.coalesce(F.col("n_matches"), F.lit(0)).cast("int")
-    return j.select(
+    n = F.col("n_matches")
+    return station_by_name(texts, stations).select(
         "station",
-        F.when(n == 1, F.col("_sid")).alias("station_id"),
-        n.alias("n_matches"),
+        "station_id",
+        "n_matches",
         F.when(n == 1, "unique").when(n == 0, "none").otherwise("ambiguous").alias("status"),
         "n_stops",
     )

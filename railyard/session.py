@@ -31,6 +31,15 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(checkpoint_root(spark), "railyard", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def scratch_dir(spark: SparkSession, name: str) -> str:
+    """A ``work_dir`` that goes when the application ends."""
+    path = work_dir(spark, name)
+    target, fs = _file_system(spark, path)
+    fs.mkdirs(target)
+    fs.deleteOnExit(target)
+    return path
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` as a table in the shared checkpoint folder and read it back.
 

@@ -124,15 +124,6 @@ def append_rows(df: DataFrame, path: str, fmt: str = "csv") -> int:
     return int(obs.get["n"])
 
 
-def write_by_shard(df: DataFrame, path: str, shards: int, fmt: str = "csv") -> None:
-    """Lay rows out in one folder per ``shard_<i>_of_<N>`` (column ``shard`` holds i)."""
-    tagged = df.withColumn("shard", F.format_string(f"shard_%d_of_{int(shards)}", F.col("shard")))
-    writer = tagged.write.mode("append").partitionBy("shard")
-    if fmt == "csv":
-        writer = writer.options(**CSV_WRITE_OPTIONS)
-    writer.format(fmt).save(path)
-
-
 def write_stops_by_train(stops: DataFrame, path: str) -> None:
     """One CSV folder per train; a new capture replaces only the trains it holds."""
     (

@@ -37,16 +37,3 @@ class Tables:
         if name in schemas.TABLES:
             return read_table(self.spark, self.base_dir, name)
         raise AttributeError(name)
-
-
-def scan_html_files(spark: SparkSession, pattern: str) -> DataFrame:
-    """Captured pages stored as files: path, modification time as fetched_at, and the bytes as body.
-
-    Partition folders in the path (for example ``tier=2/``) become columns,
-    so filters on them prune whole folders.
-    """
-    files = spark.read.format("binaryFile").load(pattern)
-    keep = [c for c in files.columns if c not in ("path", "modificationTime", "length", "content")]
-    return files.select(
-        "path", *keep, files["modificationTime"].alias("fetched_at"), files["content"].alias("body")
-    )
