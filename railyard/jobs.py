@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from railyard import schemas
 from railyard.operators import archive as A
+from railyard.operators import connections as C
 from railyard.operators import dedup as D
 from railyard.operators import extract as X
 from railyard.operators import feed as FD
@@ -128,6 +129,10 @@ def timetable_changes(spark, base_dir):
     return A.timetable_changes(t.route_responses, t.station_list)
 
 
+def recrawl_priority(spark, base_dir, as_of=AS_OF):
+    return A.recrawl_priority(_t(spark, base_dir).route_responses, as_of)
+
+
 def fare_changes(spark, base_dir):
     return A.fare_changes(_t(spark, base_dir).route_responses)
 
@@ -243,6 +248,11 @@ def plan_requests(spark, base_dir, shards=1, shard_index=0, as_of=AS_OF):
     return P.plan_requests(t.station_list, J.scan_journal(t.crawl_journal), shards, shard_index, as_of)
 
 
+def plan_followup(spark, base_dir, as_of=AS_OF, shards=SHARDS, done_sources=O.OK_SOURCES):
+    t = _t(spark, base_dir)
+    return P.plan_followup(t.station_list, J.scan_journal(t.crawl_journal), as_of, shards, done_sources)
+
+
 # ------------------------------------------------------------ merge and route analytics
 
 def union_shards(spark, base_dir):
@@ -282,6 +292,14 @@ def journey_times(spark, base_dir):
     return TT.journey_times(_merged(spark, base_dir))
 
 
+def one_change_journeys(spark, base_dir):
+    return C.one_change_journeys(_merged(spark, base_dir))
+
+
+def check_route_times(spark, base_dir, as_of=AS_OF):
+    return S.check_route_times(_merged(spark, base_dir), latest_stop_list(spark, base_dir, as_of), _t(spark, base_dir).station_list)
+
+
 def fastest_train(spark, base_dir):
     return TT.fastest_train(_merged(spark, base_dir))
 

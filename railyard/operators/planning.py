@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, functions as F
 
 from railyard.operators.extract import station_names
-from railyard.operators.outcomes import PAIR, as_timestamp
+from railyard.operators.outcomes import FAIL_SOURCES, OK_SOURCES, PAIR, as_timestamp
 
 SEARCH_URL = "https://timetable.example.net/schedule/searchTrain.action"
 # Fixed request parameters of a timetable search: language, locale and start time.
@@ -133,6 +133,25 @@ def plan_requests(stations: DataFrame, scanned_journal: DataFrame, shards: int,
     )
 
 
+def plan_followup(stations: DataFrame, scanned_journal: DataFrame, as_of, shards: int = 16,
+                  done_sources=OK_SOURCES, ttl_days: float = 7) -> DataFrame:
+    """All pairs without a journal line of ``done_sources`` later than ``as_of - ttl``, so that failed requests are tried again.
+
+    ``failures`` counts a pair's failed attempts since its last done line.
+    """
+    check_shard(shards, None)
+    cutoff = as_timestamp(as_of) - F.expr(f"INTERVAL {int(ttl_days * 86400)} SECONDS")
+    lines = scanned_journal.where(F.col("logged_ts").isNotNull())
+    done = lines.where(F.col("source").isin(*done_sources)).groupBy(*PAIR).agg(F.max("logged_ts").alias("last_done_ts"))
+    failed = lines.where(F.col("source").isin(*FAIL_SOURCES)).groupBy(*PAIR, "logged_ts").agg(F.count(F.lit(1)).alias("n")).join(done, PAIR, "left")
+    failed = failed.where(F.col("last_done_ts").isNull() | (F.col("logged_ts") > F.col("last_done_ts"))).groupBy(*PAIR).agg(F.sum("n").alias("failures"))
+    due = number_pairs(stations, shards).join(done, PAIR, "left").where(F.col("last_done_ts").isNull() | (F.col("last_done_ts") <= cutoff))
+    return due.join(failed, PAIR, "left").select(
+        "pair_idx", "shard", *PAIR, "last_done_ts", F.coalesce("failures", F.lit(0)).cast("long").alias("failures"),
+        request_url(F.col("start_id"), F.col("end_id")).alias("url"),
+    )
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 _RANKS_SQL = """ranks AS (SELECT station_id, row_number() OVER (ORDER BY min(station_pos), station_id) - 1 AS rk
@@ -173,3 +192,15 @@ FROM numbered p
 LEFT JOIN names s ON s.station_id = p.start_id LEFT JOIN names e ON e.station_id = p.end_id
 WHERE NOT EXISTS (SELECT 1 FROM recent r WHERE r.start_id = p.start_id AND r.end_id = p.end_id)
 """
+
+PLAN_FOLLOWUP_SQL = f"""
+WITH {_RANKS_SQL},
+scan AS (SELECT start_id, end_id, source, try_strptime(logged_at, '%Y-%m-%dT%H:%M:%S') AS ts FROM crawl_journal
+         WHERE regexp_full_match(logged_at, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')),
+done AS (SELECT start_id, end_id, max(ts) AS last_done_ts FROM scan WHERE source IN ('net', 'cache-new', 'cache-old') GROUP BY ALL)
+SELECT p.pair_idx, p.pair_idx % 16 AS shard, p.start_id, p.end_id, d.last_done_ts,
+       (SELECT count(*) FROM scan s WHERE s.start_id = p.start_id AND s.end_id = p.end_id AND s.source IN ('timeout', 'http', 'error')
+        AND s.ts > coalesce(d.last_done_ts, TIMESTAMP '0001-01-01')) AS failures
+FROM numbered p LEFT JOIN done d USING (start_id, end_id)
+WHERE d.last_done_ts IS NULL OR d.last_done_ts <= TIMESTAMP '2026-07-01 00:00:00' - INTERVAL 7 DAY
+"""

@@ -271,6 +271,38 @@ def resolve_stop_stations(stops: DataFrame, stations: DataFrame) -> DataFrame:
     )
 
 
+def check_route_times(merged: DataFrame, latest: DataFrame, stations: DataFrame) -> DataFrame:
+    """Every merged route row beside its train's own stop list: whether the list shows the ride, and at the same times.
+
+    A ride is a stop at the start station with a later one at the end station;
+    a train that calls somewhere twice can have several.  ``listed_departure``
+    and ``listed_arrival`` come from the ride that agrees with the row, else
+    from the first one.
+    """
+    calls = station_by_name(latest.where(F.col("train_no").isNotNull()).select("train_no", F.inline_outer("stops")), stations)
+    lists = calls.groupBy("train_no").agg(F.sort_array(F.collect_list(F.struct("stop_seq", "station_id", "arrival", "departure"))).alias("_list"))
+    rows = merged.select("start_station_id", "end_station_id", "train_no", "start_departure_time", "dest_time").join(lists, "train_no", "left")
+
+    ends = F.filter("_list", lambda s: s["station_id"] == F.col("end_station_id"))
+    rows = rows.withColumn("_ends", ends).withColumn("_last", F.array_max(F.transform("_ends", lambda s: s["stop_seq"])))
+    starts = F.filter("_list", lambda s: (s["station_id"] == F.col("start_station_id")) & (s["stop_seq"] < F.col("_last")))
+    rows = rows.withColumn("_starts", starts).withColumn("_from", F.get("_starts", F.lit(0)))
+    rows = rows.withColumn("_to", F.get(F.filter("_ends", lambda s: s["stop_seq"] > F.col("_from.stop_seq")), F.lit(0)))
+    left = F.array_min(F.transform(F.filter("_starts", lambda s: s["departure"] == F.col("start_departure_time")), lambda s: s["stop_seq"]))
+    reached = F.array_max(F.transform(F.filter("_ends", lambda s: s["arrival"] == F.col("dest_time")), lambda s: s["stop_seq"]))
+    status = (
+        F.when(F.col("_list").isNull(), "no_list").when(F.col("_from").isNull(), "no_ride")
+        .when(F.col("start_departure_time").isNull() | F.col("dest_time").isNull(), "no_time")
+        .when(left < reached, "agrees").otherwise("differs")
+    )
+    agrees = F.col("status") == "agrees"
+    return rows.withColumn("status", status).select(
+        "start_station_id", "end_station_id", "train_no", "status",
+        F.when(agrees, F.col("start_departure_time")).otherwise(F.col("_from.departure")).alias("listed_departure"),
+        F.when(agrees, F.col("dest_time")).otherwise(F.col("_to.arrival")).alias("listed_arrival"),
+    )
+
+
 def train_segments(latest: DataFrame, resolved: DataFrame) -> DataFrame:
     """Consecutive hops of each train's latest stop list with running minutes."""
     from railyard.functions.text import minute_of_day

@@ -34,7 +34,7 @@ def work_dir(spark: SparkSession, name: str) -> str:
 def scratch_dir(spark: SparkSession, name: str) -> str:
     """A ``work_dir`` that goes when the application ends."""
     path = work_dir(spark, name)
-    target, fs = _file_system(spark, path)
+    target, fs = file_system(spark, path)
     fs.mkdirs(target)
     fs.deleteOnExit(target)
     return path
@@ -51,7 +51,7 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     path = f"{checkpoint_root(spark)}/railyard/tables/{uuid.uuid4().hex}"
     df.write.parquet(path)
-    target, fs = _file_system(spark, path)
+    target, fs = file_system(spark, path)
     fs.deleteOnExit(target)
     table = spark.read.schema(df.schema).parquet(path)
     table._written_to = path
@@ -60,11 +60,11 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 
 def drop_table(table: DataFrame) -> None:
     """Remove the files of a table that ``cut_lineage`` returned; nothing may read it afterwards."""
-    target, fs = _file_system(table.sparkSession, table._written_to)
+    target, fs = file_system(table.sparkSession, table._written_to)
     fs.delete(target, True)
 
 
-def _file_system(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
     target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return target, target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 

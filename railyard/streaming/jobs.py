@@ -25,9 +25,9 @@ from railyard.functions.text import parse_journal_time, train_key
 from railyard.operators.dedup import keep_first
 from railyard.operators.extract import route_columns, route_mentions
 from railyard.operators.outcomes import with_outcome
-from railyard.operators.stops import nest_stops, parsed_details
+from railyard.operators.stops import latest_stop_list, nest_stops
 from railyard.schemas import ROUTE_COLUMNS, ROUTE_FIELDS
-from railyard.streaming.common import read_batches, write_batch
+from railyard.streaming.common import drop_buckets, newest_buckets, read_batches, read_buckets, write_batch, write_buckets
 
 ROUTE_KEY = ["_train_key", "start_station_id", "end_station_id"]
 
@@ -236,15 +236,41 @@ def read_stream_progress(spark: SparkSession, out_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- stream_latest_stops
 
+STOP_BUCKETS = 64
+
+
+def stops_batch(batch: DataFrame, batch_id: int, out_dir: str, made: set[tuple[int, int]]) -> None:
+    """Upsert the trains of one micro-batch into the stop table.
+
+    The table is cut into buckets of trains.  A batch reads only the buckets
+    that its trains fall into and writes each of them anew beside the old one,
+    which stays until a later batch has replaced it again.  A replayed batch
+    starts from the same old buckets and so changes nothing.  ``made`` keeps
+    the bucket versions that this run wrote.
+    """
+    spark = batch.sparkSession
+    new = latest_stop_list(nest_stops(parsed_details_stream(batch)))
+    new = new.withColumn("bucket", F.pmod(F.xxhash64("train_no"), F.lit(STOP_BUCKETS)).cast("int")).persist()
+    try:
+        touched = [r[0] for r in new.select("bucket").distinct().collect()]
+        if not touched:
+            return
+        before = newest_buckets(spark, out_dir, before=batch_id)
+        old = read_buckets(spark, out_dir, {b: v for b, v in before.items() if b in touched}, STOPS_OUT)
+        both = new.unionByName(old).withColumn("n_stops", F.size("stops"))
+        merged = latest_stop_list(both).withColumn("bucket", F.pmod(F.xxhash64("train_no"), F.lit(STOP_BUCKETS)).cast("int"))
+        write_buckets(merged, out_dir, batch_id)
+        made |= {(b, batch_id) for b in touched}
+        drop_buckets(spark, out_dir, {b: before[b] for b in touched if b in before}, made)
+    finally:
+        new.unpersist()
+
 
 def start_stream_latest_stops(detail_stream: DataFrame, out_dir: str, checkpoint: str):
-    """Each train's newest non-empty stop list, kept in aggregation state and upserted per batch."""
-    nested = nest_stops(parsed_details_stream(detail_stream)).filter(F.col("n_stops") > 0)
-    best = F.max_by(F.struct("page_id", "fetched_at", "stops"), F.struct("fetched_at", "page_id"))
-    agg = nested.groupBy("train_no").agg(best.alias("b")).select("train_no", "b.page_id", "b.fetched_at", "b.stops")
+    """Keep each train's newest non-empty stop list in a table with one row per train."""
+    made: set[tuple[int, int]] = set()
     return (
-        agg.writeStream.outputMode("update")
-        .foreachBatch(lambda df, bid: write_batch(df, out_dir, bid))
+        detail_stream.writeStream.foreachBatch(lambda df, bid: stops_batch(df, bid, out_dir, made))
         .option("checkpointLocation", checkpoint)
     )
 
@@ -259,6 +285,4 @@ def parsed_details_stream(detail_stream: DataFrame) -> DataFrame:
 
 
 def read_stream_latest_stops(spark: SparkSession, out_dir: str) -> DataFrame:
-    df = read_batches(spark, out_dir, STOPS_OUT)
-    best = F.max_by(F.struct("page_id", "fetched_at", "stops"), F.struct("fetched_at", "page_id"))
-    return df.groupBy("train_no").agg(best.alias("b")).select("train_no", "b.page_id", "b.fetched_at", "b.stops")
+    return read_buckets(spark, out_dir, newest_buckets(spark, out_dir), STOPS_OUT).drop("bucket")

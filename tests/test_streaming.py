@@ -79,6 +79,22 @@ def test_stream_latest_stops_equals_batch(spark):
     assert rows_of_spark(got, cols) == rows_of_spark(expected, cols)
 
 
+def test_replayed_and_late_captures_change_nothing(spark):
+    details = Tables(spark, scale_dir(SCALE)).detail_pages
+    _, _, out, _ = fresh_dirs()
+    made = set()
+    batches = [details.where(F.col("page_id") % 3 == i) for i in (2, 0, 1)]
+    for i, batch in enumerate([*batches, batches[0]]):
+        SJ.stops_batch(batch, i, out, made)
+    cols = ["train_no", "page_id", "fetched_at", "stops"]
+    expected = rows_of_spark(S.latest_stop_list(S.nest_stops(S.parsed_details(details))), cols)
+    assert rows_of_spark(SJ.read_stream_latest_stops(spark, out), cols) == expected
+    SJ.stops_batch(batches[0], 3, out, made)
+    assert rows_of_spark(SJ.read_stream_latest_stops(spark, out), cols) == expected
+    # A bucket's current version and the one before it are all that is kept.
+    assert max(len(os.listdir(os.path.join(out, b))) for b in os.listdir(out) if b.startswith("bucket=")) <= 2
+
+
 def test_stream_resume_gate_equals_batch(spark):
     t = Tables(spark, scale_dir(SCALE))
     # Lines arrive in file order, not event-time order, so late lines revise earlier decisions.
