@@ -2,7 +2,7 @@
 
 * ``stream_routes``       responses -> route rows (keep-first per key) + journal, exactly once
 * ``stream_dedup``        shard rows -> first row per route key, keyed state
-* ``stream_resume_gate``  journal lines -> run/skip decision per line, keyed state per pair
+* ``stream_resume_gate``  journal lines -> run/skip decision per line, last times per pair
 * ``stream_progress``     journal lines -> per-minute counters per journal file
 * ``stream_latest_stops`` detail captures -> each train's current stop list
 
@@ -17,13 +17,14 @@ import os
 from typing import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from railyard import schemas
 from railyard.functions.text import parse_journal_time, train_key
 from railyard.operators.dedup import keep_first
 from railyard.operators.extract import route_columns, route_mentions
+from railyard.operators.ordered import previous_row
 from railyard.operators.outcomes import with_outcome
 from railyard.operators.stops import latest_stop_list, nest_stops
 from railyard.schemas import ROUTE_COLUMNS, ROUTE_FIELDS
@@ -147,50 +148,77 @@ def read_stream_dedup(spark: SparkSession, out_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- stream_resume_gate
 
-GATE_OUT = "journal_file string, line_no long, start_id int, end_id int, logged_us long, decision string"
+GATE_OUT = "journal_file string, line_no long, start_id int, end_id int, logged_ts timestamp, decision string"
+LAST_TIMES = "start_id int, end_id int, last_ts timestamp"
+PAIR = ["start_id", "end_id"]
+PAIR_BUCKETS = 64
 
 
-def _gate(ttl: int):
-    def decide(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        """Decide a pair's new lines in order of time; the state holds the pair's last time in microseconds."""
-        last = state.get[0] if state.exists else None
-        new = pd.concat(list(pdfs), ignore_index=True).sort_values(["logged_us", "journal_file", "line_no"], kind="mergesort")
-        times = new["logged_us"].tolist()
-        before = [last, *times[:-1]]
-        new["decision"] = ["skip" if b is not None and t - b < ttl else "run" for t, b in zip(times, before)]
-        state.update((max(times[-1], times[-1] if last is None else last),))
-        yield new[["journal_file", "line_no", "start_id", "end_id", "logged_us", "decision"]]
+def _pair_bucket():
+    return F.pmod(F.xxhash64(*PAIR), F.lit(PAIR_BUCKETS)).cast("int").alias("bucket")
 
-    return decide
+
+def _recent(before: Column, ttl_seconds: int) -> Column:
+    """Whether a pair was tried so short a time before a line that the line's request is skipped."""
+    age = F.unix_micros("logged_ts") - F.unix_micros(before)
+    return F.coalesce((age >= 0) & (age < ttl_seconds * 1_000_000), F.lit(False))
+
+
+def _with_line_before(lines: DataFrame) -> DataFrame:
+    """``lines`` with ``prev_logged_ts``, the time of the pair's line before; a busy pair is spread over tasks by day."""
+    tied = lines.withColumn("_tie", F.struct("journal_file", "line_no"))
+    return previous_row(tied, PAIR, "logged_ts", "_tie", ["logged_ts"]).drop("_tie")
+
+
+def gate_batch(batch: DataFrame, batch_id: int, out_dir: str, ttl_seconds: int, made: set[tuple[int, int]]) -> None:
+    """Decide the lines of one micro-batch from each other and from the pairs' last times, then bring those up to date.
+
+    The last times are a table in buckets of pairs, of which a batch rewrites
+    those that it touches.  A time goes once it is ``ttl_seconds`` older than
+    the batch's newest line that isn't dated in the future.
+    """
+    spark = batch.sparkSession
+    lines = batch.select("journal_file", "line_no", *PAIR, parse_journal_time("logged_at").alias("logged_ts"))
+    lines = lines.where("logged_ts IS NOT NULL").dropDuplicates(["journal_file", "line_no"]).persist()
+    try:
+        latest = lines.groupBy(*PAIR, _pair_bucket()).agg(F.max("logged_ts").alias("last_ts"))
+        touched = [r[0] for r in latest.select("bucket").distinct().collect()]
+        state_dir = os.path.join(out_dir, "last_times")
+        before = newest_buckets(spark, state_dir, before=batch_id)
+        known = read_buckets(spark, state_dir, {b: v for b, v in before.items() if b in touched}, LAST_TIMES)
+        decided = _with_line_before(lines).join(known.drop("bucket"), PAIR, "left")
+        skip = _recent(F.col("prev_logged_ts"), ttl_seconds) | _recent(F.col("last_ts"), ttl_seconds)
+        write_batch(decided.select("journal_file", "line_no", *PAIR, "logged_ts", F.when(skip, "skip").otherwise("run").alias("decision")), os.path.join(out_dir, "lines"), batch_id)
+
+        now = lines.where(F.col("logged_ts") <= F.current_timestamp()).agg(F.max("logged_ts").alias("_now"))
+        times = latest.unionByName(known).groupBy(*PAIR, "bucket").agg(F.max("last_ts").alias("last_ts")).crossJoin(F.broadcast(now))
+        old = F.col("last_ts") <= F.col("_now") - F.expr(f"INTERVAL {ttl_seconds} SECONDS")
+        write_buckets(times.where(~F.coalesce(old, F.lit(False))).drop("_now"), state_dir, batch_id)
+        made |= {(b, batch_id) for b in touched}
+        drop_buckets(spark, state_dir, {b: before[b] for b in touched if b in before}, made)
+    finally:
+        lines.unpersist()
 
 
 def start_stream_resume_gate(journal_stream: DataFrame, out_dir: str, checkpoint: str, ttl_days: float = 7):
-    """Run/skip per journal line as it arrives, keyed by pair.
+    """Run/skip per journal line as it arrives.
 
-    Each pair's state is one number, so all state is bounded by the number of
-    station pairs.  A late line is judged against the newest time seen;
-    ``read_stream_resume_gate`` settles it and its successor.
+    A line that arrives late can change its own decision and its successor's;
+    ``read_stream_resume_gate`` settles both.
     """
-    lines = journal_stream.select(
-        "journal_file", "line_no", "start_id", "end_id", F.unix_micros(parse_journal_time("logged_at")).alias("logged_us")
-    ).filter(F.col("logged_us").isNotNull())
-    decided = lines.groupBy("start_id", "end_id").applyInPandasWithState(
-        _gate(int(ttl_days * 86_400_000_000)), GATE_OUT, "last long", "append", GroupStateTimeout.NoTimeout
-    )
+    made: set[tuple[int, int]] = set()
     return (
-        decided.writeStream.foreachBatch(lambda df, bid: write_batch(df, out_dir, bid))
+        journal_stream.writeStream.foreachBatch(lambda df, bid: gate_batch(df, bid, out_dir, int(ttl_days * 86400), made))
         .option("checkpointLocation", checkpoint)
     )
 
 
 def read_stream_resume_gate(spark: SparkSession, out_dir: str, ttl_days: float = 7) -> DataFrame:
     """The settled decision of every line: ``skip`` if the pair's previous line is less than ``ttl_days`` older."""
-    lines = read_batches(spark, out_dir, GATE_OUT).dropDuplicates(["journal_file", "line_no"])
-    before = F.lag("logged_us").over(Window.partitionBy("start_id", "end_id").orderBy("logged_us", "journal_file", "line_no"))
-    recent = F.col("logged_us") - before < int(ttl_days * 86_400_000_000)
-    return lines.withColumn("recent", recent).select(
-        "journal_file", "line_no", "start_id", "end_id", F.timestamp_micros("logged_us").alias("logged_ts"),
-        F.when(F.col("recent"), "skip").otherwise("run").alias("decision"),
+    lines = read_batches(spark, os.path.join(out_dir, "lines"), GATE_OUT).dropDuplicates(["journal_file", "line_no"])
+    skip = _recent(F.col("prev_logged_ts"), int(ttl_days * 86400))
+    return _with_line_before(lines).select(
+        "journal_file", "line_no", *PAIR, "logged_ts", F.when(skip, "skip").otherwise("run").alias("decision"),
     )
 
 

@@ -112,6 +112,27 @@ def test_stream_resume_gate_equals_batch(spark):
     assert rows_of_spark(got, cols) == rows_of_spark(expected, cols)
 
 
+def test_gate_forgets_old_times_and_settles_late_lines(spark):
+    _, _, out, _ = fresh_dirs()
+    made = set()
+
+    def arrive(batch_id, *lines):
+        rows = [("j.csv", n, f"2026-05-{day:02d}T00:00:00", pair, 9, 0, "net") for n, day, pair in lines]
+        SJ.gate_batch(spark.createDataFrame(rows, schemas.CRAWL_JOURNAL), batch_id, out, 7 * 86400, made)
+        state = SJ.read_buckets(spark, f"{out}/last_times", SJ.newest_buckets(spark, f"{out}/last_times"), SJ.LAST_TIMES)
+        live = SJ.read_batches(spark, f"{out}/lines", SJ.GATE_OUT).where(F.col("batch_id") == batch_id)
+        return {r.start_id: r.last_ts.day for r in state.collect()}, {r.line_no: r.decision for r in live.collect()}
+
+    assert arrive(0, (1, 1, 1), (2, 2, 1), (3, 3, 2)) == ({1: 2, 2: 3}, {1: "run", 2: "skip", 3: "run"})
+    assert arrive(1, (4, 9, 1), (5, 10, 2)) == ({1: 9, 2: 10}, {4: "run", 5: "run"})
+    assert arrive(1, (4, 9, 1), (5, 10, 2)) == ({1: 9, 2: 10}, {4: "run", 5: "run"})
+    state, decisions = arrive(2, (6, 20, 1), (7, 8, 2))
+    assert state[1] == 20 and decisions == {6: "run", 7: "run"}
+    settled = {r.line_no: r.decision for r in SJ.read_stream_resume_gate(spark, out).collect()}
+    # Line 7 came late: it is recent after line 3, and so is line 5 after it.
+    assert settled == {1: "run", 2: "skip", 3: "run", 4: "run", 5: "skip", 6: "run", 7: "skip"}
+
+
 def test_stream_progress_equals_batch(spark):
     t = Tables(spark, scale_dir(SCALE))
     out = run_twice(spark, t.crawl_journal, ["journal_file", "line_no"], schemas.CRAWL_JOURNAL,
