@@ -1,7 +1,9 @@
 """Exact Jaccard join of texts on word shingles, through a token-group matrix.
 
-Every distinct shingle set belongs to one group, named by its two least
-shingle hashes under different orders, so similar texts mostly share a group.
+Every distinct shingle set belongs to one group.  Sets that share their least
+shingle hash, under one of two orders, are first compared with one of them; all
+that are linked through such comparisons form a group, whose members need no
+comparison with one another.  Other sets' groups are named by both hashes.
 A text visits a group only if they share one of the text's rarest tokens, few
 enough that every partner must have one of them, and the sizes allow a link.
 The matrix marks each group's tokens in bitmaps: tokens of the visitor whose
@@ -86,8 +88,9 @@ def _frequent_tokens(texts: DataFrame, k: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _signatures(texts: DataFrame, k: int, percent: int) -> DataFrame:
-    """``id, n_shingles, set_id, home, prefix, bits`` per text.
+    """``id, n_shingles, set_id, least, prefix, bits`` per text.
 
+    ``least`` holds the set's least shingle hashes under two orders.
     ``prefix`` holds the set's rarest tokens and ``bits`` its bitmap, for the
     first text of each set in a partition; null for its copies there.
     """
@@ -97,16 +100,16 @@ def _signatures(texts: DataFrame, k: int, percent: int) -> DataFrame:
         tokens, counts = common.value
         seen: set[int] = set()
         for batch in batches:
-            sizes, ids, homes, prefixes, bits = [], [], [], [], []
+            sizes, ids, leasts, prefixes, bits = [], [], [], [], []
             for text in batch.column(1):
                 own = shingle_set(text.as_py(), k)
                 sizes.append(len(own))
                 if not len(own):
-                    ids.append(None), homes.append(None), prefixes.append(None), bits.append(None)
+                    ids.append(None), leasts.append(None), prefixes.append(None), bits.append(None)
                     continue
                 ids.append(key := set_id(own))
                 other = own * np.uint64(0xD6E8FEB86659FD93)
-                homes.append(int((own[0] ^ (other.min() >> np.uint64(1))).view(np.int64)))
+                leasts.append(np.array([own[0], other.min()]).view(np.int64))
                 if key in seen:
                     prefixes.append(None), bits.append(None)
                     continue
@@ -119,49 +122,69 @@ def _signatures(texts: DataFrame, k: int, percent: int) -> DataFrame:
                 first = np.argsort(often, kind="stable")[: prefix_length(len(own), percent)]
                 prefixes.append(own[first].view(np.int64))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()), pa.array(homes, pa.int64()), pa.array(prefixes, pa.list_(pa.int64())), pa.array(bits, pa.binary())],
-                ["id", "n_shingles", "set_id", "home", "prefix", "bits"],
+                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()), pa.array(leasts, pa.list_(pa.int64())), pa.array(prefixes, pa.list_(pa.int64())), pa.array(bits, pa.binary())],
+                ["id", "n_shingles", "set_id", "least", "prefix", "bits"],
             )
 
-    return texts.select("id", "text").mapInArrow(signed, "id long, n_shingles long, set_id long, home long, prefix array<long>, bits binary")
+    return texts.select("id", "text").mapInArrow(signed, "id long, n_shingles long, set_id long, least array<long>, prefix array<long>, bits binary")
 
 
-def _visits(signatures: DataFrame, percent: int) -> DataFrame:
-    """``group, set_id, member, n_sets``: which sets meet in which groups, for groups where two or more do."""
+def _pivot_visits(signatures: DataFrame) -> DataFrame:
+    """Visits in which sets meet one of those with the same least hash: the pivot, a group's only member."""
+    least = signatures.where("prefix is not null").select("set_id", F.posexplode("least").alias("order", "hash")).distinct()
+    pivots = least.groupBy("order", "hash").agg(F.min("set_id").alias("group"), F.count("*").alias("n")).where("n > 1")
+    met = least.join(pivots, ["order", "hash"]).select("group", "set_id").distinct()
+    return _crowded(cut_lineage(met.select("*", (F.col("group") == F.col("set_id")).alias("member"), (F.col("group") != F.col("set_id")).alias("visitor"))))
+
+
+def _visits(signatures: DataFrame, joined: DataFrame, percent: int) -> DataFrame:
+    """``group, set_id, member, visitor``: which sets meet in which groups, for groups where two or more do.
+
+    Visitors are compared with members.  ``joined`` gives the component of
+    sets that are linked already; its members are no visitors at home.
+    """
     first = signatures.where("prefix is not null")
     rows = first.select("set_id", F.posexplode("prefix").alias("rank", "token"))
     shared = rows.groupBy("token").count().where("count > 1").select("token")
     hits = cut_lineage(rows.join(shared, "token", "left_semi").distinct())
-    sizes = first.select("set_id", "home", F.col("n_shingles").alias("n")).distinct()
+    sizes = first.select("set_id", F.xxhash64("least").alias("own"), F.col("n_shingles").alias("n")).distinct()
+    sizes = sizes.join(joined, F.col("set_id") == F.col("node"), "left").select("set_id", F.coalesce("component", "own").alias("home"), F.col("component").isNull().alias("alone"), "n")
     # A linked pair's first common token leaves each set as many tokens, itself included, as the two must share.
     sized = hits.join(sizes, "set_id").withColumn("rest", F.col("n") - F.col("rank"))
     matrix = sized.groupBy("token", F.col("home").alias("group")).agg(F.min("n").alias("least"), F.max("n").alias("most"), F.max("rest").alias("most_rest"))
     fits = (F.col("most") * 100 >= F.col("n") * percent) & linked(F.least("rest", "most_rest"), F.col("n"), F.col("least"), percent)
     # A pair in two groups meets in the lower-numbered one; a member is always at home.
-    visits = sized.join(matrix, "token").where((F.col("group") == F.col("home")) | fits & (F.col("group") < F.col("home")))
-    visits = cut_lineage(visits.select("group", "set_id", (F.col("group") == F.col("home")).alias("member")).distinct())
+    at_home = F.col("group") == F.col("home")
+    visits = sized.join(matrix, "token").where(at_home | fits & (F.col("group") < F.col("home")))
+    visits = cut_lineage(visits.select("group", "set_id", at_home.alias("member"), (~at_home | F.col("alone")).alias("visitor")).distinct())
     drop_table(hits)
     return _crowded(visits)
 
 
 def _crowded(visits: DataFrame) -> DataFrame:
-    """Visits of groups where two sets or more meet, with their number."""
-    return visits.join(visits.groupBy("group").agg(F.count("*").alias("n_sets")).where("n_sets > 1"), "group")
+    """Visits of groups where a visitor meets another set, with the numbers of members and visitors."""
+    numbers = visits.groupBy("group").agg(F.count("*").alias("n_sets"), F.count_if("member").alias("n_members"), F.count_if("visitor").alias("n_visitors"))
+    return visits.join(numbers.where("n_sets > 1 and n_members > 0 and n_visitors > 0").drop("n_sets"), "group")
 
 
 def _blocks(visits: DataFrame) -> DataFrame:
     """``visits`` dealt to blocks ``group, i, j``, in which members of part ``i`` meet visitors of part ``j``.
 
-    A group with up to ``BLOCK`` sets is one block; a larger one is cut into
-    parts, and each set goes to the blocks of its part.
+    A part has up to about ``BLOCK`` sets, and each set goes to the blocks of
+    its part.
     """
-    parts = F.ceil(F.col("n_sets") / BLOCK).cast("int")
-    own = visits.withColumn("parts", parts).withColumn("part", F.pmod(F.xxhash64("set_id"), F.col("parts")).cast("int"))
-    every = F.sequence(F.lit(0), F.col("parts") - 1)
-    column = F.transform(every, lambda i: F.struct(i.alias("i"), F.col("part").alias("j")))
-    row = F.transform(every, lambda j: F.struct(F.col("part").alias("i"), j.alias("j")))
-    places = F.when(F.col("member"), F.array_union(row, column)).otherwise(column)
-    return own.withColumn("place", F.explode(places)).select("*", "place.i", "place.j").drop("place", "parts", "n_sets")
+
+    def parts(role: str, n: str):
+        count = F.ceil(F.col(n) / BLOCK).cast("int")
+        return count, F.when(F.col(role), F.pmod(F.xxhash64("set_id"), count).cast("int"))
+
+    rows, row = parts("member", "n_members")
+    columns, column = parts("visitor", "n_visitors")
+    own = visits.select("group", "set_id", row.alias("row"), column.alias("column"), rows.alias("rows"), columns.alias("columns"))
+    nowhere = F.array().cast("array<struct<i:int,j:int>>")
+    as_member = F.when(F.col("row").isNotNull(), F.transform(F.sequence(F.lit(0), F.col("columns") - 1), lambda j: F.struct(F.col("row").alias("i"), j.alias("j")))).otherwise(nowhere)
+    as_visitor = F.when(F.col("column").isNotNull(), F.transform(F.sequence(F.lit(0), F.col("rows") - 1), lambda i: F.struct(i.alias("i"), F.col("column").alias("j")))).otherwise(nowhere)
+    return own.withColumn("place", F.explode(F.array_union(as_member, as_visitor))).select("group", "set_id", "row", "column", "place.i", "place.j")
 
 
 def _in_tasks(visits: DataFrame, columns: DataFrame, work, schema: str) -> DataFrame:
@@ -178,11 +201,10 @@ def _in_tasks(visits: DataFrame, columns: DataFrame, work, schema: str) -> DataF
         keys = rows[["group", "i", "j"]].to_numpy(np.int64)
         order = np.lexsort(keys.T)
         edges = np.flatnonzero(np.any(np.diff(keys[order], axis=0), axis=1)) + 1
-        part = rows["part"].to_numpy()
-        member = rows["member"].to_numpy(bool) & (part == keys[:, 1])
-        visitor = part == keys[:, 2]
+        # Null for sets that are no members, or no visitors, of the group.
+        member, visitor = rows["row"].to_numpy(float) == keys[:, 1], rows["column"].to_numpy(float) == keys[:, 2]
         blocks = ((at[member[at]], at[visitor[at]]) for at in np.split(order, edges))
-        return work(rows, [(m, v) for m, v in blocks if len(m) and len(v) and len(m) + len(v) > 2])
+        return work(rows, [(m, v) for m, v in blocks if len(m) and len(v) and (len(m) + len(v) > 2 or m[0] != v[0])])
 
     # A stated number of partitions keeps small but slow work spread.
     return held.repartition(n_buckets, "bucket").groupBy("bucket").applyInPandas(unpacked, schema)
@@ -228,18 +250,19 @@ def _qualified(visits: DataFrame, signatures: DataFrame, percent: int) -> DataFr
     marks = signatures.where("bits is not null").groupBy("set_id").agg(F.first("n_shingles").alias("n"), F.first("bits").alias("bits"))
 
     def bounded(rows: pd.DataFrame, blocks: list[tuple[np.ndarray, np.ndarray]]) -> pd.DataFrame:
-        found = np.zeros(len(rows), bool)
+        member, visitor = np.zeros(len(rows), bool), np.zeros(len(rows), bool)
         bits = [np.frombuffer(b, np.uint64) for b in rows["bits"]]
         sizes, ids = rows["n"].to_numpy(), rows["set_id"].to_numpy()
         for members, visitors in blocks:
             possible = may_link([bits[x] for x in members], [bits[x] for x in visitors], sizes[members], sizes[visitors], percent)
             possible &= ids[visitors][:, None] != ids[members][None]
-            found[visitors[possible.any(axis=1)]] = True
-            found[members[possible.any(axis=0)]] = True
-        return rows.loc[found, ["group", "set_id", "member"]]
+            visitor[visitors[possible.any(axis=1)]] = True
+            member[members[possible.any(axis=0)]] = True
+        found = rows.assign(member=member, visitor=visitor)
+        return found.loc[member | visitor, ["group", "set_id", "member", "visitor"]]
 
-    found = _in_tasks(visits, marks, bounded, "group long, set_id long, member boolean")
-    return _crowded(cut_lineage(found.distinct()))
+    found = _in_tasks(visits, marks, bounded, "group long, set_id long, member boolean, visitor boolean")
+    return _crowded(cut_lineage(found.groupBy("group", "set_id").agg(F.max("member").alias("member"), F.max("visitor").alias("visitor"))))
 
 
 def _sets(texts: DataFrame, wanted: DataFrame, k: int) -> DataFrame:
@@ -318,10 +341,19 @@ def jaccard_groups(docs: DataFrame, k: int = 5, percent: int = 80, id_col: str =
     pairs would be taken as equal.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("text"))
-    signatures = cut_lineage(_signatures(texts, k, percent))
-    visits = _qualified(_visits(signatures, percent), signatures, percent)
-    links = _links(visits, _sets(texts, visits.select("set_id").distinct(), k), percent)
-    found = connected_components(links)
+    marked = cut_lineage(_signatures(texts, k, percent))
+
+    def compared(visits: DataFrame) -> DataFrame:
+        visits = _qualified(visits, marked, percent)
+        return cut_lineage(_links(visits, _sets(texts, visits.select("set_id").distinct(), k), percent))
+
+    near = compared(_pivot_visits(marked))
+    joined = connected_components(near)
+    joined = joined.unionAll(joined.select("component", "component").distinct())
+    links = compared(_visits(marked, joined, percent))
+    found = connected_components(near.unionAll(links))
+    signatures = cut_lineage(marked.select("id", "n_shingles", "set_id"))
+    drop_table(marked)
     least = signatures.where("set_id is not null").groupBy("set_id").agg(F.min("id").alias("id"))
     owners = least.join(found, F.col("set_id") == F.col("node"), "left").select("set_id", "id", F.coalesce("component", "set_id").alias("component"))
     named = owners.groupBy("component").agg(F.min("id").alias("component_id"))
