@@ -118,6 +118,26 @@ def test_repeated_passages_resist_shifts(spark):
         assert cut in passage and len(cut.split()) == r.n_words >= 25
 
 
+def test_passages_stand_in_the_named_document(spark):
+    texts, planted = [], {}
+    for i in range(120):
+        own, other = words(300 + i, 120), words(500 + i, 90)
+        n = 25 + i % 26
+        texts += [" ".join(own), " ".join([*other[:40], *own[30 : 30 + n], *other[40:]])]
+        planted[2 * i + 1] = (" ".join(own[30 : 30 + n]), 2 * i)
+    texts += [None, "", "again " * 60, "é " + texts[0]]
+    docs = corpus(spark, texts).withColumn("start", F.lit("clash"))
+    found = substring_dedup.repeated_passages(docs).collect()
+    for r in found:
+        passage = texts[r.doc_id].encode()[r.start : r.start + r.n_bytes]
+        assert passage in texts[r.first_doc_id].encode() and len(passage.split()) == r.n_words >= 25 and r.first_doc_id <= r.doc_id
+    got = {r.doc_id: (texts[r.doc_id].encode()[r.start : r.start + r.n_bytes].decode(), r.first_doc_id) for r in found}
+    # A neighbouring word can happen to agree as well, so the passage may be longer than planted.
+    hits = sum(d in got and text in got[d][0] and first == got[d][1] for d, (text, first) in planted.items())
+    assert hits >= 0.97 * len(planted) and got[243][1] == 0
+    assert substring_dedup.repeated_passages(docs.limit(0)).count() == 0
+
+
 def test_toxicity_on_held_out_documents(spark):
     base = scale_dir("sf0.01")
     labels = spark.read.parquet(f"{base}/labels.parquet").select("doc_id", "toxic")
