@@ -119,10 +119,10 @@ def repeated_passages(docs: DataFrame, min_words: int = 25) -> DataFrame:
     rows that repeat an id, only the least text counts.
     """
     texts = docs.where("doc_id is not null and text <> ''").groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(F.min(F.col("text").cast("binary")).alias("text"))
-    # Dealt by digest once, for the first places and for the join with them.
+    # Both uses read the same columns, so that Spark cuts and deals the chunks only once.
     chunks = _chunks(texts).repartition("digest")
-    first = chunks.groupBy("digest").agg(F.count("*").alias("places"), F.min(F.struct("doc_id", "start")).alias("first")).where("places > 1")
-    repeats = chunks.join(first, "digest").where(F.struct("doc_id", "start") > F.col("first"))
+    first = chunks.groupBy("digest").agg(F.count("*").alias("places"), F.min(F.struct("doc_id", "start", "words")).alias("first")).where("places > 1")
+    repeats = chunks.join(first, "digest").where(F.struct("doc_id", "start", "words") > F.col("first"))
     seeds = repeats.groupBy("doc_id", F.col("first.doc_id").alias("first_doc_id"), (F.col("start") - F.col("first.start")).alias("shift")).agg(
         F.sum("words").alias("words"), F.sort_array(F.collect_list("start")).alias("places")
     )
