@@ -1,22 +1,21 @@
-"""Removal of boilerplate lines: lines that many different sites show in different texts."""
+"""Removal of boilerplate lines: lines that many different sites show beside different text."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from railyard.llm.ngram_join import jaccard_groups
 from railyard.llm.tables import table
-from railyard.session import cut_lineage
+from railyard.session import cut_lineage, drop_table
 
 #: log2 of the sketch's registers: a relative error of 1.6 per cent; small counts are nearly exact.
 SKETCH_LG_K = 12
 #: Estimates within this share of the threshold are counted exactly: six standard errors.
 NEAR = 0.1
-#: Texts whose lengths differ by more than this factor are no copies of each other.
-COPY_LENGTHS = 1.25
-#: Every other bit of a long.
-EVEN_BITS = 0x5555555555555555
+#: How many lines above and below a line are looked at for text of its own page.
+AROUND = 3
+#: Weights of surroundings are whole numbers of this fraction, so that sums don't depend on their order.
+WHOLE = 1_000_000
 
 
 def _let(value: Column, use) -> Column:
@@ -24,64 +23,79 @@ def _let(value: Column, use) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
+def _split_lines(docs: DataFrame) -> DataFrame:
+    """``id, text_hash, site, pos, words`` for every line that isn't blank; ``words`` is the trimmed line."""
+    texts = docs.select(F.col("doc_id").alias("id"), F.xxhash64("text").alias("text_hash"), F.col("source").alias("site"), F.split("text", "\n").alias("parts"))
+    lines = texts.select("id", "text_hash", "site", F.posexplode("parts").alias("pos", "words"))
+    return lines.withColumn("words", F.trim("words")).where("words <> ''")
+
+
 def _lines(docs: DataFrame) -> DataFrame:
-    """``id, text_hash, length_class, site, pos, line`` for every line that isn't blank."""
-    length_class = F.least(F.floor(F.log(COPY_LENGTHS, F.length("text"))), F.lit(62)).cast("int")
-    texts = docs.select(
-        F.col("doc_id").alias("id"), F.xxhash64("text").alias("text_hash"), length_class.alias("length_class"), F.col("source").alias("site"), F.split("text", "\n").alias("parts")
-    )
-    lines = texts.select("id", "text_hash", "length_class", "site", F.posexplode("parts").alias("pos", "line"))
-    return lines.where("trim(line) <> ''").withColumn("line", F.xxhash64(F.trim("line")))
+    """``id, text_hash, site, pos, line`` for every line that isn't blank; ``line`` is a hash."""
+    return _split_lines(docs).select("id", "text_hash", "site", "pos", F.xxhash64("words").alias("line"))
 
 
 def _widespread(lines: DataFrame, min_sites: int) -> DataFrame:
-    """``line, lengths``: lines of at least ``min_sites`` sites, and how many clearly different lengths their texts have.
+    """``line``: lines of at least ``min_sites`` sites.
 
     One HyperLogLog sketch of sites per line is merged by aggregation.  Where
     its estimate is near the threshold, the sites are counted exactly.
     """
-    classes = F.bit_or(F.expr("shiftleft(1L, length_class)"))
-    sites = lines.groupBy("line").agg(F.hll_sketch_estimate(F.hll_sketch_agg("site", F.lit(SKETCH_LG_K))).alias("sites"), classes.alias("classes"))
-    # Lengths in neighbouring classes may be close, so only every other class counts.
-    lengths = F.greatest(F.bit_count(F.col("classes").bitwiseAND(F.lit(EVEN_BITS))), F.bit_count(F.col("classes").bitwiseAND(F.lit(EVEN_BITS << 1 & (1 << 63) - 1))))
-    candidates = cut_lineage(sites.where(F.col("sites") >= min_sites * (1 - NEAR)).select("line", "sites", lengths.alias("lengths")))
-    clear = candidates.where(F.col("sites") > min_sites * (1 + NEAR)).select("line", "lengths")
-    near = candidates.where(F.col("sites") <= min_sites * (1 + NEAR)).select("line", "lengths")
-    exact = lines.join(near, "line").select("line", "lengths", "site").distinct().groupBy("line", "lengths").agg(F.count("site").alias("sites"))
-    return clear.unionAll(exact.where(F.col("sites") >= min_sites).select("line", "lengths"))
+    sites = lines.groupBy("line").agg(F.hll_sketch_estimate(F.hll_sketch_agg("site", F.lit(SKETCH_LG_K))).alias("sites"))
+    candidates = cut_lineage(sites.where(F.col("sites") >= min_sites * (1 - NEAR)))
+    clear = candidates.where(F.col("sites") > min_sites * (1 + NEAR)).select("line")
+    near = candidates.where(F.col("sites") <= min_sites * (1 + NEAR)).select("line")
+    exact = lines.join(near, "line", "left_semi").select("line", "site").distinct().groupBy("line").agg(F.count("site").alias("sites"))
+    return clear.unionAll(exact.where(F.col("sites") >= min_sites).select("line"))
+
+
+def _surroundings(docs: DataFrame, widespread: DataFrame) -> DataFrame:
+    """``line, p0 .. p3``: the different surroundings in which each widespread line stands.
+
+    They are four short pieces of the nearest line that isn't widespread
+    itself, from its beginning and its end.  They are null where the line
+    stands within a longer run of widespread lines, as in a copied article,
+    or has no other text near.
+    """
+    start, end = F.substring_index("words", " ", 6), F.substring_index("words", " ", -6)
+    pieces = [F.substring_index(start, " ", 3), F.substring_index(start, " ", -3), F.substring_index(end, " ", 3), F.substring_index(end, " ", -3)]
+    lines = _split_lines(docs).select("text_hash", "pos", F.xxhash64("words").alias("line"), F.struct(*[F.hash(p).alias(f"p{i}") for i, p in enumerate(pieces)]).alias("own"))
+    # Equal texts count once; grouping by position too keeps a text with many copies from filling one task.
+    lines = lines.groupBy("text_hash", "pos").agg(F.first("line").alias("line"), F.first("own").alias("own"))
+    lines = lines.join(widespread.select("line", F.lit(True).alias("spread")), "line", "left").withColumn("own", F.when(F.col("spread").isNull(), F.col("own")))
+    in_text = Window.partitionBy("text_hash").orderBy("pos")
+    above, below = in_text.rowsBetween(-AROUND, -1), in_text.rowsBetween(1, AROUND)
+    lines = lines.select(
+        "line", "spread",
+        F.last("own", ignorenulls=True).over(above).alias("above"), F.count("line").over(above).alias("n_above"),
+        F.first("own", ignorenulls=True).over(below).alias("below"), F.count("line").over(below).alias("n_below"),
+    ).where("spread")
+    within = (F.col("above").isNull() & (F.col("n_above") == AROUND)) | (F.col("below").isNull() & (F.col("n_below") == AROUND))
+    near = lines.select("line", F.when(~within, F.coalesce("above", "below")).alias("near"))
+    return near.select("line", "near.*").distinct()
 
 
 def spread_lines(docs: DataFrame, min_sites: int = 10) -> DataFrame:
-    """``line``: hashes of the trimmed lines that at least ``min_sites`` distinct ``source`` values show, in as many different texts.
-
-    Versions of one text count once, so the lines of an article that many
-    sites copied are not boilerplate, while a notice under different articles
-    is.  Texts are versions of each other if their five-word shingles are 80
-    per cent alike, or if what remains of them without widespread lines is
-    half alike in three-word shingles, as after edits all over an article.
-    Only lines whose texts don't differ by their lengths already need that
-    comparison.  A null source is no site; blank lines are no lines.
+    """``line``: hashes of the trimmed lines that at least ``min_sites`` distinct ``source`` values show, in as many different surroundings.
+
+    A notice stands beside other text on every page, while the lines of an
+    article that many sites copied stand beside each other, so only the notice
+    is boilerplate.  Surroundings that share a piece are versions of one
+    another, as after edits: each counts as one over the number that share its
+    most frequent piece.  A run of more than ``AROUND`` widespread lines is
+    copied text and never boilerplate by itself.  A null source is no site;
+    blank lines are no lines; null texts and empty tables have none.
     """
-    lines = _lines(docs)
-    found = cut_lineage(_widespread(lines, min_sites))
-    clear = found.where(F.col("lengths") >= min_sites).select("line")
-    doubtful = found.where(F.col("lengths") < min_sites).select("line")
-    if doubtful.isEmpty():
-        return clear
-    shown = cut_lineage(lines.join(doubtful, "line", "left_semi").select("line", "id", "text_hash").distinct())
-    texts = docs.select("doc_id", "source", "text", F.xxhash64("text").alias("own_hash"))
-    same_row = F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("own_hash") == F.col("text_hash"))
-    texts = cut_lineage(texts.join(shown.select("id", "text_hash").distinct(), same_row, "left_semi"))
-
-    def versions(of: DataFrame, k: int, percent: int, name: str) -> DataFrame:
-        groups = jaccard_groups(of, k, percent, id_col="own_hash")
-        return groups.select(F.col("doc_id").alias("text_hash"), F.col("component_id").alias(name)).distinct()
-
-    whole = versions(texts, 5, 80, "whole")
-    rest = versions(cut_lineage(_without_lines(texts, found.select("line"))), 3, 50, "rest")
-    different = shown.select("line", "text_hash").distinct().join(whole, "text_hash").join(rest, "text_hash")
-    different = different.groupBy("line").agg(F.least(F.count_distinct("whole"), F.count_distinct("rest")).alias("texts"))
-    return clear.unionAll(different.where(F.col("texts") >= min_sites).select("line"))
+    widespread = cut_lineage(_widespread(_lines(docs), min_sites))
+    found = _surroundings(docs, widespread)
+    pieces = [c for c in found.columns if c != "line"]
+    for piece in pieces:
+        found = found.withColumn(f"n_{piece}", F.count(F.lit(1)).over(Window.partitionBy("line", piece)))
+    weight = F.floor(F.lit(WHOLE) / F.greatest(*[f"n_{piece}" for piece in pieces]))
+    different = found.groupBy("line").agg(F.sum(weight).alias("different"))
+    boilerplate = cut_lineage(different.where(F.col("different") >= min_sites * WHOLE).select("line"))
+    drop_table(widespread)
+    return boilerplate
 
 
 def _without_lines(docs: DataFrame, gone: DataFrame) -> DataFrame:
@@ -115,9 +129,9 @@ def remove_spread_lines(docs: DataFrame, min_sites: int = 10) -> DataFrame:
     null.  Rows that repeat an id are each treated by their own text.
     ``n_chars``, where there is such a column, keeps describing the text.
     """
-    return _without_lines(docs, cut_lineage(spread_lines(docs, min_sites)))
+    return _without_lines(docs, spread_lines(docs, min_sites))
 
 
 def site_wide_lines(spark, sf_dir: str) -> DataFrame:
-    """All documents without the lines that ten or more sites show in different texts."""
+    """All documents without the lines that ten or more sites show beside different text."""
     return remove_spread_lines(table(spark, sf_dir, "documents"))
