@@ -23,17 +23,22 @@ from railyard.operators import dedup as D
 from railyard.operators import extract as X
 from railyard.operators import feed as FD
 from railyard.operators import graph as G
+from railyard.operators import health as HE
 from railyard.operators import history as H
 from railyard.operators import journal as J
+from railyard.operators import outages as OU
 from railyard.operators import outcomes as O
 from railyard.operators import planning as P
+from railyard.operators import reshard as RS
+from railyard.operators import rides as RI
 from railyard.operators import rule_changes as RC
 from railyard.operators import stations as ST
 from railyard.operators import stops as S
 from railyard.operators import timetable as TT
+from railyard.operators import trains as TR
 from railyard.plans import routes as R
 from railyard.plans import stops as PS
-from railyard.session import scratch_dir, work_dir
+from railyard.session import cut_lineage, scratch_dir, work_dir
 from railyard.sources import shard_folders as SF
 from railyard.sources.tables import Tables, table_path
 from railyard.streaming import jobs as SJ
@@ -61,6 +66,21 @@ def resolve_responses(spark, base_dir, as_of=AS_OF, lifetime_days=14, offline=Fa
     return O.resolve_responses(_t(spark, base_dir).route_responses, as_of, lifetime_days, offline)
 
 
+def site_outages(spark, base_dir, k=3):
+    return OU.site_outages(_t(spark, base_dir).route_responses, k)
+
+
+def extraction_health(spark, base_dir, max_drop=0.1):
+    t = _t(spark, base_dir)
+    return HE.extraction_health(t.route_responses, t.station_list, max_drop)
+
+
+def reshard_crawl(spark, base_dir, shards=SHARDS, path=None):
+    """Write the crawl's files for ``shards`` shards under ``path`` (default: a folder for this application), and list where each line went."""
+    t = _t(spark, base_dir)
+    return RS.reshard_crawl(t.shard_rows, t.crawl_journal, t.station_list, path or scratch_dir(spark, "reshard_crawl"), shards)
+
+
 def decode_bodies(spark, base_dir):
     return X.decode_bodies(_t(spark, base_dir).route_responses)
 
@@ -336,6 +356,17 @@ def departure_quantiles(spark, base_dir):
     return TT.departure_quantiles(_merged(spark, base_dir))
 
 
+def train_directory(spark, base_dir, path=None):
+    """Write the directory as CSV under ``path`` (default: a folder for this application), and return it."""
+    directory = cut_lineage(TR.train_directory(_merged(spark, base_dir)))
+    TR.publish_directory(directory, path or f"{scratch_dir(spark, 'train_directory')}/trains")
+    return directory
+
+
+def stops_from_routes(spark, base_dir):
+    return TR.stops_from_routes(_merged(spark, base_dir))
+
+
 def fare_from_distance(spark, base_dir):
     return TT.fare_from_distance(_merged(spark, base_dir))
 
@@ -411,18 +442,29 @@ def resolve_stop_stations(spark, base_dir):
     return S.resolve_stop_stations(S.all_stops(S.parsed_details(t.detail_pages)), t.station_list)
 
 
+def _segments(latest, stations):
+    texts = latest.select(F.inline("stops")).select("station").distinct()
+    return S.train_segments(latest, S.station_by_name(texts, stations))
+
+
 def train_segments(spark, base_dir, as_of=AS_OF):
+    return _segments(cut_lineage(latest_stop_list(spark, base_dir, as_of)), _t(spark, base_dir).station_list)
+
+
+def line_map(spark, base_dir, as_of=AS_OF):
     t = _t(spark, base_dir)
-    parsed = S.parsed_details(t.detail_pages)
-    latest = S.latest_stop_list(S.nest_stops(parsed), as_of)
-    resolved = S.resolve_stop_stations(S.all_stops(parsed), t.station_list)
-    return S.train_segments(latest, resolved)
+    latest = cut_lineage(latest_stop_list(spark, base_dir, as_of))
+    return RI.line_map(RI.calls_in_order(latest, t.station_list), _segments(latest, t.station_list), D.merged_view(t.shard_rows))
+
+
+def missing_routes(spark, base_dir, as_of=AS_OF):
+    t = _t(spark, base_dir)
+    lists = cut_lineage(RI.calls_in_order(latest_stop_list(spark, base_dir, as_of), t.station_list))
+    return RI.missing_routes(lists, t.shard_rows, t.route_responses, as_of)
 
 
 def earliest_arrival(spark, base_dir, source=None, start_minute=360, as_of=AS_OF):
     """Journeys from ``source`` (default: the station with most departures) at ``start_minute``."""
-    from railyard.session import cut_lineage
-
     seg = cut_lineage(train_segments(spark, base_dir, as_of))
     if source is None:
         row = (
