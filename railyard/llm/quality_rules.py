@@ -1,21 +1,24 @@
 """Quality filters whose cutoffs carry a guarantee against rejecting good documents.
 
-For each language and measure, the strictest cutoff is chosen at which the
-share of good documents rejected is provably small: an exact binomial bound on
-a labelled holdout, at a confidence divided among all cutoffs tried.
+For each language, cutoffs are chosen at which the share of good documents
+that fail any of them is provably small: an exact binomial bound on a labelled
+holdout, at a confidence divided among all sequences of tests.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from itertools import combinations, takewhile
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from railyard.llm.tables import table
 from railyard.session import cut_lineage
 
-#: At most this share of a language's good documents may fail one measure.
+#: At most this share of a language's good documents may fail any cutoff.
 MAX_FALSE_REJECTION = 0.02
 #: All guarantees hold together with this confidence.
 CONFIDENCE = 0.95
@@ -85,29 +88,76 @@ def _rates(m: str = "m") -> dict[str, Column]:
 
 def upper_bound_holds(failures: int, trials: int, rate: float, error: float) -> bool:
     """Whether ``failures`` of ``trials`` prove a failure rate below ``rate``: P(X <= failures) at that rate is at most ``error``."""
-    log_terms = [
-        math.lgamma(trials + 1) - math.lgamma(k + 1) - math.lgamma(trials - k + 1) + k * math.log(rate) + (trials - k) * math.log1p(-rate)
-        for k in range(failures + 1)
-    ]
-    most = max(log_terms)
-    return most + math.log(sum(math.exp(t - most) for t in log_terms)) <= math.log(error)
-
-
-def choose_cutoffs(good: DataFrame, max_rejection: float = MAX_FALSE_REJECTION, confidence: float = CONFIDENCE) -> dict[str, dict[str, int]]:
-    """For each language, the proven cutoffs by measure, from good documents with ``lang`` and ``m``.
-
-    A language with too few good documents for a proof has no cutoffs.
+    log_terms: list[float] = []
+    most = -math.inf
+    for k in range(failures, -1, -1):
+        term = math.lgamma(trials + 1) - math.lgamma(k + 1) - math.lgamma(trials - k + 1) + k * math.log(rate) + (trials - k) * math.log1p(-rate)
+        log_terms.append(term)
+        most = max(most, term)
+        # Below the expected number, terms only shrink; the rest no longer counts.
+        if k < rate * trials and term < most - 40:
+            break
+    return bool(log_terms) and most + math.log(sum(math.exp(t - most) for t in log_terms)) <= math.log(error)
+
+
+def most_failures(trials: int, rate: float, error: float) -> int:
+    """The largest number of failures that still proves a rate below ``rate``; -1 if none does."""
+    proven, unproven = -1, math.ceil(rate * trials) + 1
+    while unproven - proven > 1:
+        middle = (proven + unproven) // 2
+        if upper_bound_holds(middle, trials, rate, error):
+            proven = middle
+        else:
+            unproven = middle
+    return proven
+
+
+def _passing(docs: DataFrame) -> dict[str, np.ndarray]:
+    """For each language, how many documents pass each combination of cutoffs; the last place of an axis stands for no cutoff."""
+    levels = {name: sum((rate > c).cast("int") for c in CUTOFFS) for name, rate in _rates().items()}
+    rows = docs.where("lang is not null").groupBy("lang", *[level.alias(name) for name, level in levels.items()]).agg(F.count("*").alias("n"))
+    tables: dict[str, np.ndarray] = {}
+    for row in rows.collect():
+        counts = tables.setdefault(row.lang, np.zeros((len(CUTOFFS) + 1,) * len(levels), np.int64))
+        counts[tuple(row[name] for name in levels)] += row.n
+    for counts in tables.values():
+        for axis in range(counts.ndim):
+            np.cumsum(counts, axis, out=counts)
+    return tables
+
+
+def _tightening(left: np.ndarray, measures: tuple[int, ...]) -> Iterator[tuple[int, ...]]:
+    """Ever stricter combinations of cutoffs for some measures; each step leaves the fewest poor documents, ties go to the loosest measure."""
+    at = tuple(size - 1 for size in left.shape)
+    yield at
+    while any(at[m] for m in measures):
+        steps = [(at[:m] + (at[m] - 1,) + at[m + 1 :], m) for m in measures if at[m]]
+        at = min(steps, key=lambda step: (left[step[0]], -at[step[1]], step[1]))[0]
+        yield at
+
+
+def choose_cutoffs(good: DataFrame, poor: DataFrame | None = None, max_rejection: float = MAX_FALSE_REJECTION, confidence: float = CONFIDENCE) -> dict[str, dict[str, int]]:
+    """For each language, the cutoffs by measure that reject most poor documents among those proven safe for good ones.
+
+    Both tables have ``lang`` and ``m``.  The proof is for all measures
+    together: at most ``max_rejection`` of a language's good documents fail any
+    cutoff.  For each set of measures, the poor documents alone fix an order of
+    ever stricter cutoffs, which are tested up to the first that isn't proven;
+    so the error is divided among these sequences, not among all cutoffs.  A
+    language with too few good documents for a proof has no cutoffs.
     """
-    tests = [F.count_if(rate > c).alias(f"{name}_{c}") for name, rate in _rates().items() for c in CUTOFFS]
-    counts = good.where("lang is not null").groupBy("lang").agg(F.count("*").alias("n"), *tests).collect()
-    error = (1 - confidence) / max(1, len(counts) * len(tests))
+    passing = _passing(good)
+    rejected = {} if poor is None else _passing(poor)
     chosen: dict[str, dict[str, int]] = {}
-    for row in counts:
-        for name in _rates():
-            # A low failure count alone can prove the bound, so large ones needn't be summed.
-            proven = [c for c in CUTOFFS if row[f"{name}_{c}"] < max_rejection * row.n and upper_bound_holds(row[f"{name}_{c}"], row.n, max_rejection, error)]
-            if proven:
-                chosen.setdefault(row.lang, {})[name] = min(proven)
+    for lang, kept in passing.items():
+        left = rejected.get(lang, np.zeros_like(kept))
+        sets = [measures for size in range(1, kept.ndim + 1) for measures in combinations(range(kept.ndim), size)]
+        n = int(kept[(-1,) * kept.ndim])
+        allowed = most_failures(n, max_rejection, (1 - confidence) / (len(passing) * len(sets)))
+        proven = [at for measures in sets for at in takewhile(lambda at: n - kept[at] <= allowed, _tightening(left, measures))]
+        if proven:
+            best = min(proven, key=lambda at: (left[at], sum(at), at))
+            chosen[lang] = {name: CUTOFFS[i] for name, i in zip(_rates(), best) if i < len(CUTOFFS)}
     return chosen
 
 
@@ -131,9 +181,10 @@ def apply_rules(docs: DataFrame, cutoffs: dict[str, dict[str, int]]) -> DataFram
 
 
 def document_quality(spark, sf_dir: str) -> DataFrame:
-    """Measures and verdict for every document; cutoffs come from the documents labelled good."""
+    """Measures and verdict for every document; cutoffs come from the labelled documents."""
     docs = table(spark, sf_dir, "documents").select("doc_id", "text", "lang")
     rows = cut_lineage(measured(docs).drop("text"))
-    good = table(spark, sf_dir, "labels").where("quality = 1").select("doc_id")
-    judged = apply_rules(rows, choose_cutoffs(rows.join(good, "doc_id", "left_semi")))
+    labels = table(spark, sf_dir, "labels")
+    good, poor = (rows.join(labels.where(F.col("quality") == q), "doc_id", "left_semi") for q in (1, 0))
+    judged = apply_rules(rows, choose_cutoffs(good, poor))
     return judged.select("doc_id", "m.counts.n_words", "m.word_chars", "m.n_symbols", "m.n_dup_lines", "m.counts.n_repeat_words", "base_failed", "kept")

@@ -125,6 +125,17 @@ def test_quality_measures(spark):
         assert got[i].base_failed == (len(words) < 50 or 100 * len(repeated) > 50 * len(words))
 
 
+def test_measures_share_one_bound(spark):
+    # 3,000 good documents of which 1 per cent fail each measure, never two at once: no two cutoffs are safe together.
+    m = "struct<word_chars:long,n_symbols:long,n_dup_lines:long,counts:struct<n_words:long,n_repeat_words:long>>"
+    rows = [("en", (100, 90 * (i % 100 == 0), 90 * (i % 100 == 1), (100, 90 * (i % 100 == 2)))) for i in range(3000)]
+    good = spark.createDataFrame(rows, f"lang string, m {m}")
+    poor = spark.createDataFrame([("en", (100, 0, 0, (100, 90)))], good.schema)
+    assert quality_rules.choose_cutoffs(good, poor) == {"en": {"repeats": 1}}
+    assert quality_rules.choose_cutoffs(good.limit(0), poor) == {} and quality_rules.choose_cutoffs(good.limit(100)) == {}
+    assert quality_rules.most_failures(149, 0.02, 0.05) == 0 and quality_rules.most_failures(148, 0.02, 0.05) == -1
+
+
 def test_cutoffs_hold_their_bound():
     # P(X <= 0) = 0.98 ** n falls below 0.05 at n = 149.
     assert quality_rules.upper_bound_holds(0, 149, 0.02, 0.05) and not quality_rules.upper_bound_holds(0, 148, 0.02, 0.05)
@@ -139,7 +150,7 @@ def test_rules_spare_good_documents(spark):
     cutoffs = quality_rules.choose_cutoffs(m)
     assert set(cutoffs) == {"en"} and cutoffs["en"]["symbols"] >= 1
     kept = quality_rules.apply_rules(m, cutoffs).where("kept").count()
-    assert kept >= 3000 * (1 - 3 * quality_rules.MAX_FALSE_REJECTION)
+    assert kept >= 3000 * (1 - quality_rules.MAX_FALSE_REJECTION)
 
 
 def test_bpe_equals_the_tokenizer_library(spark):
