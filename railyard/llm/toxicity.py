@@ -26,8 +26,6 @@ from railyard.session import cut_lineage
 
 #: Most labelled documents that a model is fitted on; they are chosen by a hash of their id.
 MAX_LABELLED = 20_000
-#: Most terms in the lexicon.
-MAX_TERMS = 4_000
 #: Lengths of the word beginnings that may be terms, so that inflected forms share one.
 STEMS = (4, 5, 6, 7)
 
@@ -91,8 +89,7 @@ def learn_lexicon(labelled: DataFrame) -> dict[str, float]:
 
     A term counts once per document.  It needs support from at least three
     toxic documents and 0.5 per cent of them, and five times the share of
-    toxic documents that it has of others.
-    """
+  XX
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = (Counter(), Counter())
@@ -106,8 +103,8 @@ def learn_lexicon(labelled: DataFrame) -> dict[str, float]:
     n_clean, n_toxic = labelled.agg(F.count_if(F.col("label") == 0), F.count_if(F.col("label") == 1)).first()
     counts = labelled.select("text", "label").mapInArrow(counted, "term string, clean long, toxic long").groupBy("term").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
     odds = F.log((F.col("toxic") + 0.5) / (n_toxic + 1)) - F.log((F.col("clean") + 0.5) / (n_clean + 1))
-    found = counts.where(F.col("toxic") >= max(3, 0.005 * n_toxic)).select("term", odds.alias("odds"), "toxic").where(F.col("odds") >= math.log(5))
-    return {r.term: r.odds for r in found.orderBy(F.desc("toxic"), "term").limit(MAX_TERMS).collect()}
+    found = counts.where(F.col("toxic") >= max(3, 0.005 * n_toxic)).select("term", odds.alias("odds")).where(F.col("odds") >= math.log(5))
+    return {r.term: r.odds for r in found.collect()}
 
 
 def with_features(docs: DataFrame, lexicon: dict[str, float]) -> DataFrame:
