@@ -89,7 +89,9 @@ def learn_lexicon(labelled: DataFrame) -> dict[str, float]:
 
     A term counts once per document.  It needs support from at least three
     toxic documents and 0.5 per cent of them, and five times the share of
-  XX
+    toxic documents that it has of others.  The support bounds the lexicon: it
+    holds at most 200 times the terms of an average toxic document.
+    """
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = (Counter(), Counter())
