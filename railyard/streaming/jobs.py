@@ -14,11 +14,8 @@ caller can choose the trigger; ``run_*`` helpers drain the source with
 from __future__ import annotations
 
 import os
-from typing import Iterator
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from railyard import schemas
 from railyard.functions.text import parse_journal_time, train_key
@@ -112,32 +109,28 @@ def read_stream_routes(spark: SparkSession, out_dir: str) -> DataFrame:
 DEDUP_OUT = "start_station_id int, end_station_id int, train_no string, file_path string, line_no long"
 
 
-def _first_seen(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emit a route key's first row (smallest file_path, line_no) the first time it is seen."""
-    seen = state.exists
-    best = None
-    for pdf in pdfs:
-        if seen or pdf.empty:
-            continue
-        top = pdf.sort_values(["file_path", "line_no"], kind="mergesort").head(1)
-        if best is None or (top["file_path"].iat[0], top["line_no"].iat[0]) < (best["file_path"].iat[0], best["line_no"].iat[0]):
-            best = top
-    if seen or best is None:
-        return
-    state.update((True,))
-    yield best[["start_station_id", "end_station_id", "train_no", "file_path", "line_no"]]
+def first_seen(shard_stream: DataFrame) -> DataFrame:
+    """Each route key's first row (smallest file_path, line_no), in the micro-batch that brings the key first.
 
-
-def start_stream_dedup(shard_stream: DataFrame, out_dir: str, checkpoint: str):
-    keyed = shard_stream.select(
-        train_key("train_no").alias("_train_key"), "start_station_id", "end_station_id",
-        "train_no", "file_path", "line_no",
+    The state keeps a key's first row and the times of the earliest and latest
+    batch that held the key.  A batch's time is fixed in the checkpoint, so a
+    replay decides alike; the key is new when both times are the running
+    batch's, even if the clock was set back in between.
+    """
+    now = F.current_timestamp()
+    timed = shard_stream.select("*", train_key("train_no").alias("_train_key"), now.alias("_at"))
+    found = timed.groupBy(*ROUTE_KEY).agg(
+        F.min(F.struct("file_path", "line_no", "train_no")).alias("first"), F.min("_at").alias("_since"), F.max("_at").alias("_until")
     )
-    emitted = keyed.groupBy(*ROUTE_KEY).applyInPandasWithState(
-        _first_seen, DEDUP_OUT, "seen boolean", "append", GroupStateTimeout.NoTimeout
+    return found.where((F.col("_since") == now) & (F.col("_until") == now)).select(
+        "start_station_id", "end_station_id", "first.train_no", "first.file_path", "first.line_no"
     )
+
+
+def start_stream_dedup(shard_stream: DataFrame, out_dir: str, checkpoint: str):
     return (
-        emitted.writeStream.foreachBatch(lambda df, bid: write_batch(df, out_dir, bid))
+        first_seen(shard_stream).writeStream.outputMode("update")
+        .foreachBatch(lambda df, bid: write_batch(df, out_dir, bid))
         .option("checkpointLocation", checkpoint)
     )
 

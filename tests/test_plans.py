@@ -2,7 +2,14 @@
 
 from __future__ import annotations
 
-from railyard import jobs
+import datetime as dt
+
+from pyspark.sql import functions as F
+
+from railyard import jobs, schemas
+from railyard.functions import htmltree
+from railyard.operators import archive, extract, stops
+from railyard.streaming.jobs import first_seen
 from tests.conftest import scale_dir
 
 
@@ -37,3 +44,20 @@ def test_route_run_never_shuffles_page_bodies(spark):
 def test_journal_aggregates_partially(spark):
     plan = plan_of(jobs.compact_journal(spark, scale_dir("sf0.001")))
     assert "partial_max_by" in plan and "partial_count" in plan
+
+
+def one_response(spark):
+    """A stored page made up for the test, with one train card."""
+    html = b"<p>Direct Trains</p><div><b>Train No: 12</b> <a href='x?a=1&amp;b=2'>Details</a></div>"
+    row = dict.fromkeys(schemas.ROUTE_RESPONSES.names)
+    row |= dict(response_id=1, url="http://x.example/", start_id=1, end_id=2, tier=0, code=200, from_cache=False, timed_out=False,
+                elapsed=1.0, fetched_at=dt.datetime(2026, 1, 1), body=html)
+    return spark.createDataFrame([tuple(row[c] for c in schemas.ROUTE_RESPONSES.names)], schemas.ROUTE_RESPONSES)
+
+
+def test_first_seen_keys_need_no_python(spark):
+    rows = spark.sql("SELECT * FROM VALUES (1, 2, '07', 'b', 1L), (1, 2, '7', 'a', 9L), (1, 3, '7', 'a', 2L) "
+                     "AS t(start_station_id, end_station_id, train_no, file_path, line_no)")
+    found = first_seen(rows)
+    assert "Python" not in plan_of(found) and "Pandas" not in plan_of(found)
+    assert sorted(tuple(r) for r in found.collect()) == [(1, 2, "7", "a", 9), (1, 3, "7", "a", 2)]
