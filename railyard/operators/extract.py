@@ -206,7 +206,8 @@ def packed_row(head: Column, name: str = NAME) -> Column:
     packed = F.split(F.regexp_replace(head, rf"(?is)^.*?(?<![A-Za-z]){_row_body(name)}", _ROW_PACKED_TO), "\u0000", -1)
     row_rx = f"(?is){_row_body(name)}"
     plain = F.array(*[F.regexp_extract(head, row_rx, i) for i in range(1, 9)])
-    fast = F.when(F.size(packed) == 9, F.slice(packed, 2, 8))
+    # A lambda's argument is computed once, however often the lambda names it.
+    fast = F.get(F.transform(F.array(packed), lambda p: F.when(F.size(p) == 9, F.slice(p, 2, 8))), 0)
     slow = F.when(head.rlike(row_rx), F.array(F.lit(""), *[plain[i] for i in range(8)]))
     return F.when(head.contains("\u0000"), F.slice(slow, 2, 8)).otherwise(fast)
 
@@ -240,8 +241,8 @@ def type_fields(rest: Column) -> list[Column]:
     ]
 
 
-def frequency_fields(rest_wo_type: Column, phrases: list[str] = FREQUENCY_PHRASES) -> list[Column]:
-    s = collapse_ws(rest_wo_type)
+def frequency_fields(s: Column, phrases: list[str] = FREQUENCY_PHRASES) -> list[Column]:
+    """Running frequency and train name; ``s`` is the collapsed ``rest_wo_type``, as a column reference."""
     low = F.lower(s)
     freq = F.lit(None).cast("string")
     after = s
@@ -298,7 +299,8 @@ def mention_fields(mentions: DataFrame, stations: DataFrame) -> DataFrame:
     m = m.withColumn("_row", packed_row(F.col("head")))
     m = m.select("*", *tail_fields(F.col("tail")), *row_fields(F.col("head"), F.col("start_station_name"))).drop("_row")
     m = m.select("*", *type_fields(F.col("rest")))
-    m = m.select("*", *frequency_fields(F.col("rest_wo_type")))
+    m = m.withColumn("_rest", collapse_ws("rest_wo_type"))
+    m = m.select("*", *frequency_fields(F.col("_rest"))).drop("_rest")
     return m.withColumn("train_pos", F.col("train_pos").cast("int"))
 
 

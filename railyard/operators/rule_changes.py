@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from railyard.functions.text import collapse_ws
 from railyard.operators import extract as X
 from railyard.schemas import ROUTE_COLUMNS
 
@@ -75,7 +76,8 @@ def extraction_rule_changes(responses: DataFrame, stations: DataFrame, marker: s
     old = now.withColumn("_row", X.packed_row(F.col("old_head"), EARLIER_NAME))
     old = old.select("*", *X.tail_fields(F.col("old_tail")), *X.row_fields(F.col("old_head"), F.lit(None).cast("string"))).drop("_row")
     old = old.select("*", *X.type_fields(F.col("rest")))
-    old = old.select("*", *X.frequency_fields(F.col("rest_wo_type"), phrases))
+    old = old.withColumn("_rest", collapse_ws("rest_wo_type"))
+    old = old.select("*", *X.frequency_fields(F.col("_rest"), phrases))
     same = ["start_station_id", "end_station_id", "start_station_name", "end_station_name", "train_no"]
     read = {c: F.col(f"now.{c}") if c in same else F.col(f"old_{c}") if c in fares else F.col(c) for c in ROUTE_COLUMNS}
     changed = F.array_compact(F.array(*[F.when(~read[c].eqNullSafe(F.col(f"now.{c}")), F.lit(c)) for c in sorted(ROUTE_COLUMNS)]))

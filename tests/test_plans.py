@@ -61,3 +61,8 @@ def test_first_seen_keys_need_no_python(spark):
     found = first_seen(rows)
     assert "Python" not in plan_of(found) and "Pandas" not in plan_of(found)
     assert sorted(tuple(r) for r in found.collect()) == [(1, 2, "7", "a", 9), (1, 3, "7", "a", 2)]
+
+
+def test_timetable_row_is_matched_once(spark):
+    heads = one_response(spark).select(F.col("url").alias("head"))
+    assert plan_of(heads.select(extract.packed_row(F.col("head")).alias("row"))).count("regexp_replace(") == 1
