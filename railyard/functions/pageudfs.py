@@ -1,7 +1,9 @@
-"""Arrow-batched pandas UDFs over whole pages, wrapping ``htmltree``.
+"""UDFs over whole pages, wrapping ``htmltree``.
 
-Each UDF maps a batch of HTML strings to one nested value per page; Spark
-then explodes the arrays with JVM generators.  Only pages that need the
+Each UDF maps an HTML string to one nested value; Spark then explodes the
+arrays with JVM generators.  Cards and tables, which a crawl's many pages go
+through, are read by plain UDFs: their workers hold a hundred pages at a time,
+not the ten thousand of an Arrow batch.  Only pages that need the
 nested parse reach these functions (filters run before them).
 """
 
@@ -9,7 +11,7 @@ from __future__ import annotations
 
 import pandas as pd
 from pyspark.sql import types as T
-from pyspark.sql.functions import pandas_udf
+from pyspark.sql.functions import pandas_udf, udf
 
 from railyard.functions import htmltree
 
@@ -29,11 +31,9 @@ def options_udf(html: pd.Series) -> pd.Series:
     )
 
 
-@pandas_udf(CARDS)
-def cards_udf(html: pd.Series) -> pd.Series:
-    return html.map(
-        lambda h: [{"train_no": n, "href": a} for n, a in htmltree.train_cards(h)] if h is not None else []
-    )
+@udf(CARDS, useArrow=False)
+def cards_udf(html):
+    return htmltree.train_cards(html) if html is not None else []
 
 
 @pandas_udf(TABLE)

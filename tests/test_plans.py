@@ -66,3 +66,9 @@ def test_first_seen_keys_need_no_python(spark):
 def test_timetable_row_is_matched_once(spark):
     heads = one_response(spark).select(F.col("url").alias("head"))
     assert plan_of(heads.select(extract.packed_row(F.col("head")).alias("row"))).count("regexp_replace(") == 1
+
+
+def test_pages_reach_the_nested_parse_in_small_batches(spark):
+    cards = stops.train_cards(stops.card_pages(one_response(spark)).select("response_id", "html"))
+    assert "BatchEvalPython [cards_udf" in plan_of(cards) and "ArrowEvalPython [cards_udf" not in plan_of(cards)
+    assert [tuple(r) for r in cards.collect()] == [(1, 0, "12", "x?a=1&b=2")]
