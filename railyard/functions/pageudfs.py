@@ -36,11 +36,6 @@ def cards_udf(html):
     return htmltree.train_cards(html) if html is not None else []
 
 
-@pandas_udf(TABLE)
-def table_udf(html: pd.Series) -> pd.DataFrame:
-    usable, rows = [], []
-    for h in html:
-        u, r = htmltree.first_table_rows(h) if h is not None else (False, [])
-        usable.append(u)
-        rows.append(r)
-    return pd.DataFrame({"usable": usable, "rows": rows})
+@udf(TABLE, useArrow=False)
+def table_udf(html):
+    return htmltree.first_table_rows(html) if html is not None else (False, [])

@@ -72,3 +72,7 @@ def test_pages_reach_the_nested_parse_in_small_batches(spark):
     cards = stops.train_cards(stops.card_pages(one_response(spark)).select("response_id", "html"))
     assert "BatchEvalPython [cards_udf" in plan_of(cards) and "ArrowEvalPython [cards_udf" not in plan_of(cards)
     assert [tuple(r) for r in cards.collect()] == [(1, 0, "12", "x?a=1&b=2")]
+    pages = spark.createDataFrame([(1, "u", "<table><tr><td>Arrival Time<td>b</table>")], "page_id long, url string, html string")
+    tables = stops.parsed_details(pages.withColumn("fetched_at", F.lit(None).cast("timestamp")))
+    assert "BatchEvalPython [table_udf" in plan_of(tables)
+    assert [(r.usable, r.rows) for r in tables.collect()] == [(True, [["Arrival Time", "b"]])]
