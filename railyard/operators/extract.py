@@ -119,6 +119,17 @@ def usable_result_flag(text: Column) -> Column:
     return F.lower(text).contains("direct trains")
 
 
+def usable_results(pages: DataFrame) -> DataFrame:
+    """The ``pages`` whose ``text`` shows direct trains.
+
+    The flag comes from a generator, because Spark moves a plain filter below
+    the projections that make the text, and then runs them once for each time
+    that the text's definition names them.
+    """
+    flagged = pages.select("*", F.explode_outer(F.array(usable_result_flag(F.col("text")))).alias("_usable"))
+    return flagged.where("_usable").drop("_usable")
+
+
 # ---------------------------------------------------------------- fares
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from railyard.functions.pageudfs import cards_udf, table_udf
 from railyard.functions.text import collapse_ws, fold_case
-from railyard.operators.extract import decode_body, usable_result_flag, with_page_text
+from railyard.operators.extract import decode_body, usable_result_flag, usable_results, with_page_text
 from railyard.operators.outcomes import as_timestamp, with_outcome
 from railyard.schemas import STOP_LIST
 
@@ -135,7 +135,7 @@ def card_pages(responses: DataFrame, check_usable: bool = True) -> DataFrame:
     if not check_usable:
         return r.select("*", decode_body("body").alias("html")).drop("body")
     r = with_page_text(r.withColumn("_b", F.col("body")), body="_b")
-    return r.filter(usable_result_flag(F.col("text"))).select(
+    return usable_results(r).select(
         "response_id", "url", "start_id", "end_id", "fetched_at", decode_body("body").alias("html")
     )
 

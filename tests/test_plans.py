@@ -76,3 +76,8 @@ def test_pages_reach_the_nested_parse_in_small_batches(spark):
     tables = stops.parsed_details(pages.withColumn("fetched_at", F.lit(None).cast("timestamp")))
     assert "BatchEvalPython [table_udf" in plan_of(tables)
     assert [(r.usable, r.rows) for r in tables.collect()] == [(True, [["Arrival Time", "b"]])]
+
+
+def test_markup_is_stripped_once_to_choose_usable_pages(spark):
+    plan = plan_of(stops.card_pages(one_response(spark)))
+    assert plan.count("<(script|style)") == 1
