@@ -81,3 +81,10 @@ def test_pages_reach_the_nested_parse_in_small_batches(spark):
 def test_markup_is_stripped_once_to_choose_usable_pages(spark):
     plan = plan_of(stops.card_pages(one_response(spark)))
     assert plan.count("<(script|style)") == 1
+
+
+def test_recrawl_priority_reads_pages_once(spark, monkeypatch):
+    written, write = [], archive.cut_lineage
+    monkeypatch.setattr(archive, "cut_lineage", lambda df: written.append(plan_of(df)) or write(df))
+    assert archive.recrawl_priority(one_response(spark), "2026-07-01T00:00:00Z").count() == 1
+    assert sum(plan.count("ArrowEvalPython") for plan in written) == 1
