@@ -153,3 +153,11 @@ def test_toxicity_without_labels(spark):
     docs = corpus(spark, ["a b", None, ""])
     none = spark.createDataFrame([], "doc_id long, toxic int")
     assert toxicity.remove_toxic(docs, none).count() == 3
+
+
+def test_sets_with_a_rare_token_in_common_meet_one_pivot(spark):
+    # Fifty sets with different least hashes that share token 7: 49 comparisons, not one for each pair.
+    sets = spark.range(1, 51).selectExpr("id AS set_id", "array(1000 + id, 2000 + id) AS least", "array(7L, 3000 + id) AS prefix")
+    met = ngram_join._pivot_visits(sets).collect()
+    assert sorted(r.set_id for r in met if r.visitor) == list(range(2, 51))
+    assert [r.set_id for r in met if r.member] == [1]
