@@ -4,6 +4,7 @@ import random
 import re
 from itertools import combinations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -161,3 +162,21 @@ def test_sets_with_a_rare_token_in_common_meet_one_pivot(spark):
     met = ngram_join._pivot_visits(sets).collect()
     assert sorted(r.set_id for r in met if r.visitor) == list(range(2, 51))
     assert [r.set_id for r in met if r.member] == [1]
+
+
+def test_a_set_meets_only_its_closest_pivot(spark):
+    # Sets 3 to 20 share one token with set 1 and two with set 2.
+    prefix = "CASE id WHEN 1 THEN array(7L, 101L) WHEN 2 THEN array(8L, 9L) ELSE array(7L, 8L, 9L) END"
+    sets = spark.range(1, 21).selectExpr("id AS set_id", "array(1000 + id, 2000 + id) AS least", f"{prefix} AS prefix")
+    met = ngram_join._pivot_visits(sets).collect()
+    assert sorted((r.set_id, r.group) for r in met if r.visitor) == [(i, 2) for i in range(3, 21)]
+
+
+def test_links_in_a_crowd_match_set_intersections():
+    rng = random.Random(8)
+    common = range(1, 200)
+    sets = [np.array(sorted({*rng.sample(common, 170), *rng.sample(range(1000, 9000), i % 9)}), np.uint64) for i in range(120)]
+    members, visitors = sets[:70], sets[50:]
+    alike = {(v, m) for v, a in enumerate(visitors) for m, b in enumerate(members) if 100 * len({*a} & {*b}) >= 76 * len({*a} | {*b})}
+    found = set(ngram_join.open_group(members, visitors, 76))
+    assert found <= alike and {v for v, _ in found} == {v for v, _ in alike} and 0 < len(alike) < len(members) * len(visitors)
