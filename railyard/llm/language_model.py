@@ -32,8 +32,8 @@ RANGE_BYTES, FILTER_BYTES = 1 << 24, 1 << 28
 FREQUENT_WORDS = 1 << 20
 #: A word's number of different followers is taken as so many times the root of its count.
 SPREAD = 20
-#: Words counted, text bytes scored, and different words remembered at once by a task.
-_WORDS_AT_ONCE, _BYTES_AT_ONCE, _REMEMBERED = 1 << 22, 1 << 22, 1 << 18
+#: Words counted, text bytes read, and different words remembered at once by a task.
+_WORDS_AT_ONCE, _BYTES_AT_ONCE, _REMEMBERED = 1 << 20, 1 << 20, 1 << 17
 #: Stands for the end of a text, and before its first word.
 _END = b"\n"
 _FACTORS = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
@@ -152,7 +152,7 @@ def _counted(texts: DataFrame, n_ranges: int) -> DataFrame:
             parts = [(keys[cuts[r] : cuts[r + 1]].tobytes(), counts[cuts[r] : cuts[r + 1]].astype(np.int64).tobytes()) for r in used]
             return pa.RecordBatch.from_arrays([pa.array(used), *(pa.array(x, pa.binary()) for x in zip(*parts))], ["range", "keys", "counts"])
 
-        for batch in batches:
+        for batch in _slices(batches):
             words, _ = word_keys(batch.column(0).to_pylist())
             if len(words):
                 held += [words, pair_keys(words)]
@@ -293,7 +293,7 @@ def model_scores(docs: DataFrame, is_training: Column) -> DataFrame:
 def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The rows in smaller batches, of about ``_BYTES_AT_ONCE`` of text or one text."""
     for batch in batches:
-        part = np.cumsum(pc.binary_length(batch.column(1)).fill_null(0).to_numpy().astype(np.int64)) // _BYTES_AT_ONCE
+        part = np.cumsum(pc.binary_length(batch.column("text")).fill_null(0).to_numpy().astype(np.int64)) // _BYTES_AT_ONCE
         cuts = np.flatnonzero(np.diff(part, prepend=-1)).tolist()
         yield from (batch.slice(a, b - a) for a, b in zip(cuts, [*cuts[1:], batch.num_rows]))
 

@@ -6,6 +6,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -145,3 +146,24 @@ def test_model_of_empty_tables(spark):
     assert language_model.model_scores(docs.limit(0), F.lit(True)).count() == 0
     rows = language_model.model_scores(docs, F.lit(False)).collect()
     assert [(r.n_known, r.train_tokens, r.base_score, r.score) for r in rows] == [(0, 0, 0, 0)] * 2
+
+
+def test_words_are_counted_in_pieces_of_bounded_size(monkeypatch):
+    class Texts:
+        def mapInArrow(self, work, schema):
+            self.work = work
+            return self
+
+        def groupBy(self, *columns):
+            return self
+
+        applyInArrow = groupBy
+
+    monkeypatch.setattr(language_model, "cut_lineage", lambda table: table)
+    monkeypatch.setattr(language_model, "_WORDS_AT_ONCE", 1000)
+    monkeypatch.setattr(language_model, "_BYTES_AT_ONCE", 2000)
+    batch = pa.RecordBatch.from_pydict({"text": [b" ".join(b"w%d" % (i + j) for j in range(99)) for i in range(100)]})
+    pieces = list(language_model._counted(Texts(), 1).work(iter([batch])))
+    counts = [np.frombuffer(n, np.int64).sum() for piece in pieces for n in piece.column("counts").to_pylist()]
+    # Words and pairs, with an end for each text.
+    assert sum(counts) == 2 * 100 * 100 and max(counts) <= 2 * 1500
