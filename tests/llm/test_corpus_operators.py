@@ -172,6 +172,23 @@ def test_a_set_meets_only_its_closest_pivot(spark):
     assert sorted((r.set_id, r.group) for r in met if r.visitor) == [(i, 2) for i in range(3, 21)]
 
 
+def test_sets_meet_only_sets_of_like_size(spark):
+    # All share token 7; of these sizes, only neighbours from 90 to 109 and from 1000 can be 90 per cent alike.
+    sizes = {1: 10, 2: 90, 3: 99, 4: 109, 5: 500, 6: 1000, 7: 1000}
+    sets = spark.createDataFrame([(i, n, [7, 100 + i]) for i, n in sizes.items()], "set_id long, n_shingles long, prefix array<long>")
+    hits = ngram_join._hits(sets, 90).collect()
+    assert sorted((r.set_id, r.pivot, r["rank"]) for r in hits) == [(2, 2, 0), (3, 2, 0), (4, 2, 0), (6, 6, 0), (7, 6, 0)]
+    assert len({r.token for r in hits}) == 2
+
+
+def test_bitmaps_rule_out_sets_of_other_sizes_but_no_linked_ones():
+    rng = np.random.default_rng(5)
+    large = np.unique(rng.integers(0, 1 << 63, 5000, np.uint64))
+    sets = [large, large[:4600], large[:100], np.unique(rng.integers(0, 1 << 63, 120, np.uint64))]
+    bits, sizes = [ngram_join.bitmap(s) for s in sets], np.array([len(s) for s in sets])
+    assert ngram_join.may_link(bits, bits, sizes, sizes, 90).tolist() == [[True, True, False, False], [True, True, False, False], [False, False, True, False], [False, False, False, True]]
+
+
 def test_links_in_a_crowd_match_set_intersections():
     rng = random.Random(8)
     common = range(1, 200)
